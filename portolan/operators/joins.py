@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
                       bound: DataFrame | None = None) -> DataFrame:
     """Hint ``df`` for broadcast only when its row count is proven below ``max_rows``.
@@ -19,5 +24,4 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     it is counted instead of ``df``. Above the limit ``df`` is returned as it
     is and the planner picks a shuffle join.
     """
-    rows = (bound if bound is not None else df).limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(bound if bound is not None else df, max_rows) else df

@@ -125,3 +125,15 @@ SELECT path,
        file_year, file_month, versions - 1 AS superseded
 FROM catalog
 """
+
+
+def current_file_catalog_query(spark, source_dir: str) -> DataFrame:
+    """The current-version catalogue of the landing log stored under ``source_dir``."""
+    from portolan.sources.tables import read_source
+    return current_file_catalog(read_source(spark, source_dir, "landed_files"))
+
+
+def file_selection_report_query(spark, source_dir: str) -> DataFrame:
+    """Why each landed path under ``source_dir`` is or is not consolidated."""
+    from portolan.sources.tables import read_source
+    return file_selection_report(read_source(spark, source_dir, "landed_files"))

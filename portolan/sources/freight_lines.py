@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from portolan.functions.reference_sql import bom_sql, field_sql, strip_cr_sql, tokens_sql, unquote_sql
 from portolan.functions.text import csv_tokens, lenient_int, strip_line, token_at, unquote
 from portolan.operators.joins import checked_broadcast
 from portolan.schema import FIRST_YEAR, LAST_YEAR, RAW_SCHEMA, RECORD_COLUMNS
-from portolan.sources.catalog import current_file_catalog, monthly_files
+from portolan.sources.catalog import CURRENT_FILE_CATALOG_SQL, current_file_catalog, monthly_files
 
 
 def position_column(name: str) -> str:
@@ -110,32 +111,7 @@ def conformed_freight_rows(landed_files: DataFrame, freight_lines: DataFrame,
 # Reference SQL (DuckDB dialect) over ``landed_files`` and ``freight_lines``:
 # the conformed rows, used to test the DataFrame version. Other reports build
 # on it as a common table expression.
-def _lenient_sql(expr: str, sql_type: str) -> str:
-    return (f"TRY_CAST(NULLIF(regexp_extract({expr}, '^\\s*([+-]?[0-9]+)(\\.[0-9]*)?\\s*$', 1), '') "
-            f"AS {sql_type})")
-
-
-def _unquote_sql(expr: str) -> str:
-    return (f"CASE WHEN {expr} LIKE '\"%\"' AND length({expr}) >= 2 "
-            f"THEN replace(substr({expr}, 2, length({expr}) - 2), '\"\"', '\"') ELSE {expr} END")
-
-
-_STRIP_SQL = """CASE WHEN ends_with(b, chr(13)) THEN left(b, length(b) - 1) ELSE b END"""
-_BOM_SQL = """CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END"""
-_TOKENS_SQL = """regexp_extract_all(',' || clean, ',("[^"]*(?:""[^"]*)*"|[^,]*)', 1)"""
-
-_SQL_TYPES = {"int": "INTEGER", "bigint": "BIGINT"}
-
-
-def _field_sql(name: str, data_type: str) -> str:
-    raw = f"NULLIF({_unquote_sql(f'tokens[pos_{name}]')}, '')"
-    if data_type == "string":
-        return f"{raw} AS {name}"
-    return f"{_lenient_sql(raw, _SQL_TYPES[data_type])} AS {name}"
-
-
 def _bound_lines_sql() -> str:
-    from portolan.sources.catalog import CURRENT_FILE_CATALOG_SQL
     positions = ",\n           ".join(
         f"list_position(list_transform(header_names, lambda x: upper(x)), '{n.upper()}') AS pos_{n}"
         for n in RAW_SCHEMA.names)
@@ -143,13 +119,13 @@ def _bound_lines_sql() -> str:
 WITH catalog AS ({CURRENT_FILE_CATALOG_SQL}),
 files AS (SELECT generation, path, file_year, file_month, family FROM catalog WHERE monthly),
 cleaned AS (
-    SELECT generation, line_no, line, {_STRIP_SQL.replace('b', 'b0')} AS clean
-    FROM (SELECT generation, line_no, line, {_BOM_SQL} AS b0 FROM freight_lines)
+    SELECT generation, line_no, line, {strip_cr_sql('b0')} AS clean
+    FROM (SELECT generation, line_no, line, {bom_sql('line')} AS b0 FROM freight_lines)
 ),
-tokenised AS (SELECT *, {_TOKENS_SQL} AS tokens FROM cleaned),
+tokenised AS (SELECT *, {tokens_sql('clean')} AS tokens FROM cleaned),
 layouts AS (
     SELECT f.*, t.clean AS header,
-           list_transform(t.tokens, lambda x: {_unquote_sql('x')}) AS header_names,
+           list_transform(t.tokens, lambda x: {unquote_sql('x')}) AS header_names,
            len(t.tokens) AS header_fields
     FROM tokenised t JOIN files f ON f.generation = t.generation
     WHERE t.line_no = 1
@@ -166,7 +142,7 @@ WHERE t.line_no >= 2
 
 
 def _conformed_sql() -> str:
-    fields = ",\n       ".join(_field_sql(f.name, f.dataType.simpleString()) for f in RAW_SCHEMA.fields)
+    fields = ",\n       ".join(field_sql(f.name, f.dataType.simpleString()) for f in RAW_SCHEMA.fields)
     return f"""
 WITH bound AS ({_bound_lines_sql()}),
 typed AS (
@@ -183,3 +159,10 @@ FROM typed
 
 BOUND_DATA_LINES_SQL = _bound_lines_sql()
 CONFORMED_FREIGHT_ROWS_SQL = _conformed_sql()
+
+
+def conformed_freight_rows_query(spark, source_dir: str) -> DataFrame:
+    """Conformed rows of the landed lines stored under ``source_dir``."""
+    from portolan.sources.tables import read_source
+    return conformed_freight_rows(read_source(spark, source_dir, "landed_files"),
+                                  read_source(spark, source_dir, "freight_lines"))

@@ -33,3 +33,50 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path below the shared folder, for one run's work tables."""
     return f"{shared_dir(spark)}/portolan/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def write_periods(df: DataFrame, root: str, by: tuple[str, ...] = ("file_year", "file_month"),
+                  max_records_per_file: int | None = None) -> None:
+    """Store ``df`` as Parquet partitioned by ``by``, replacing only the periods present in ``df``.
+
+    Dynamic partition overwrite: every period that has rows in ``df`` is
+    replaced whole and all other stored periods are left untouched. The rows
+    keep their partitioning, so no shuffle is added before the write.
+    """
+    writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy(*by))
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    writer.parquet(root)
+
+
+def read_periods(spark: SparkSession, root: str, schema) -> DataFrame:
+    """Read every stored period below ``root`` as one table with the given schema.
+
+    Partition columns come from the ``key=value`` folders, typed by ``schema``;
+    an absent or empty root gives an empty table.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(root)
+    except Exception as error:  # no data files yet, only a success marker
+        if "UNABLE_TO_INFER_SCHEMA" in str(error) or "PATH_NOT_FOUND" in str(error):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def publish_table(df: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Replace a published table as a whole.
+
+    ``target`` is a catalog table name (written with ``saveAsTable``) or, when
+    it contains a ``/``, a path. Any format a ``DataFrameWriter`` knows works;
+    a warehouse connector is only a format name and its options here.
+    """
+    writer = df.write.format(fmt).mode("overwrite").options(**(options or {}))
+    if "/" in target:
+        writer.save(target)
+    else:
+        writer.saveAsTable(target)
