@@ -88,3 +88,43 @@ def header_layouts(layouts: DataFrame, freight_lines: DataFrame) -> DataFrame:
         F.max(period).alias("last_period"),
         F.coalesce(F.sum("data_lines"), F.lit(0)).cast("bigint").alias("data_lines"),
     )
+
+
+def _audit_sql():
+    from portolan.sources.catalog import CURRENT_FILE_CATALOG_SQL
+    from portolan.sources.freight_lines import CONFORMED_FREIGHT_ROWS_SQL, _layouts_sql
+    coverage = f"""
+WITH catalog AS ({CURRENT_FILE_CATALOG_SQL}),
+conformed AS ({CONFORMED_FREIGHT_ROWS_SQL}),
+calendar AS (SELECT CAST(m // 12 AS INTEGER) AS file_year, CAST(m % 12 + 1 AS INTEGER) AS file_month
+             FROM range(2014 * 12, 2023 * 12 + 12) t(m)),
+files AS (SELECT file_year, file_month, count(*) AS files FROM catalog WHERE monthly GROUP BY ALL),
+rows AS (SELECT file_year, file_month, count(*) AS data_rows FROM conformed GROUP BY ALL)
+SELECT c.file_year, c.file_month, coalesce(f.files, 0) AS files, coalesce(r.data_rows, 0) AS data_rows,
+       coalesce(f.files, 0) > 0 AS has_input
+FROM calendar c LEFT JOIN files f USING (file_year, file_month) LEFT JOIN rows r USING (file_year, file_month)
+"""
+    names = ", ".join(f"'{n}'" for n in RAW_SCHEMA.names)
+    drift = f"""
+WITH layouts AS ({_layouts_sql()})
+SELECT path, file_year, file_month,
+       list_filter([{names}], lambda n: NOT list_contains(list_transform(header_names, lambda h: upper(h)), upper(n)))
+         AS missing,
+       list_filter(header_names, lambda h: NOT list_contains([{names}], upper(h))) AS extra,
+       CAST(len(missing) AS INTEGER) AS n_missing, CAST(len(extra) AS INTEGER) AS n_extra
+FROM layouts
+"""
+    layouts = f"""
+WITH layouts AS ({_layouts_sql()}),
+counts AS (SELECT generation, count(*) AS data_lines FROM freight_lines WHERE line_no >= 2 GROUP BY generation)
+SELECT header, count(*) AS files, min(printf('%04d-%02d', file_year, file_month)) AS first_period,
+       max(printf('%04d-%02d', file_year, file_month)) AS last_period,
+       CAST(coalesce(sum(c.data_lines), 0) AS BIGINT) AS data_lines
+FROM layouts l LEFT JOIN counts c USING (generation)
+GROUP BY header
+"""
+    return coverage, drift, layouts
+
+
+# Reference SQL (DuckDB dialect) over ``landed_files`` and ``freight_lines``.
+PERIOD_COVERAGE_REPORT_SQL, SCHEMA_DRIFT_REPORT_SQL, HEADER_LAYOUTS_SQL = _audit_sql()

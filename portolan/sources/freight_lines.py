@@ -111,7 +111,7 @@ def conformed_freight_rows(landed_files: DataFrame, freight_lines: DataFrame,
 # Reference SQL (DuckDB dialect) over ``landed_files`` and ``freight_lines``:
 # the conformed rows, used to test the DataFrame version. Other reports build
 # on it as a common table expression.
-def _bound_lines_sql() -> str:
+def _layouts_sql() -> str:
     positions = ",\n           ".join(
         f"list_position(list_transform(header_names, lambda x: upper(x)), '{n.upper()}') AS pos_{n}"
         for n in RAW_SCHEMA.names)
@@ -120,24 +120,29 @@ WITH catalog AS ({CURRENT_FILE_CATALOG_SQL}),
 files AS (SELECT generation, path, file_year, file_month, family FROM catalog WHERE monthly),
 cleaned AS (
     SELECT generation, line_no, line, {strip_cr_sql('b0')} AS clean
-    FROM (SELECT generation, line_no, line, {bom_sql('line')} AS b0 FROM freight_lines)
+    FROM (SELECT generation, line_no, line, {bom_sql('line')} AS b0 FROM freight_lines WHERE line_no = 1)
 ),
-tokenised AS (SELECT *, {tokens_sql('clean')} AS tokens FROM cleaned),
 layouts AS (
     SELECT f.*, t.clean AS header,
-           list_transform(t.tokens, lambda x: {unquote_sql('x')}) AS header_names,
-           len(t.tokens) AS header_fields
-    FROM tokenised t JOIN files f ON f.generation = t.generation
-    WHERE t.line_no = 1
-),
-layout_positions AS (
-    SELECT *,
-           {positions}
-    FROM layouts
+           list_transform({tokens_sql('t.clean')}, lambda x: {unquote_sql('x')}) AS header_names,
+           len({tokens_sql('t.clean')}) AS header_fields
+    FROM cleaned t JOIN files f ON f.generation = t.generation
+)
+SELECT *,
+       {positions}
+FROM layouts
+"""
+
+
+def _bound_lines_sql() -> str:
+    return f"""
+WITH layout_positions AS ({_layouts_sql()}),
+cleaned AS (
+    SELECT generation, line_no, line, {strip_cr_sql('b0')} AS clean
+    FROM (SELECT generation, line_no, line, {bom_sql('line')} AS b0 FROM freight_lines WHERE line_no >= 2)
 )
-SELECT t.generation, t.line_no, t.line, t.tokens, p.*  EXCLUDE (generation)
-FROM tokenised t JOIN layout_positions p ON p.generation = t.generation
-WHERE t.line_no >= 2
+SELECT t.generation, t.line_no, t.line, {tokens_sql('t.clean')} AS tokens, p.* EXCLUDE (generation)
+FROM cleaned t JOIN layout_positions p ON p.generation = t.generation
 """
 
 
