@@ -158,3 +158,107 @@ def value_by_year_country_trade_type(spark: SparkSession, source_dir: str) -> Da
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Twenty rows of the reporting table for inspection."""
     return preview(reporting_table(spark, source_dir), 20)
+
+
+def unmatched_codes_of(facts: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Per coded column and code value: fact rows whose non-NULL code matches no code-sheet row.
+
+    The facts are first reduced to one row per (column, code) with map-side
+    partial aggregation; only that small table meets the lookup keys.
+    """
+    codes = F.array(*[
+        F.struct(F.lit(column).alias("column"), F.col(column).cast("string").alias("code"),
+                 key_expr().cast("string").alias("key"), F.lit(sheet).alias("sheet"))
+        for (sheet, key_expr, _, _), column in zip(DECODINGS, _CODED_COLUMNS)])
+    per_code = (facts.select(F.explode(codes).alias("c"), "VALUE")
+                .filter(F.col("c.code").isNotNull())
+                .groupBy("c.column", "c.code", "c.key", "c.sheet")
+                .agg(F.count(F.lit(1)).alias("rows"), F.sum("VALUE").alias("value")))
+    keys = lookups.select(
+        "sheet",
+        F.when(F.col("sheet").isin(*_TEXT_SHEETS), F.col("code_text"))
+        .otherwise(F.col("code_int").cast("string")).alias("key")).filter(F.col("key").isNotNull()).distinct()
+    unmatched = per_code.join(F.broadcast(keys), ["sheet", "key"], "left_anti")
+    return unmatched.groupBy("column", "code").agg(
+        F.sum("rows").cast("bigint").alias("rows"), F.sum("value").cast("bigint").alias("value"))
+
+
+_CODED_COLUMNS = ["TRDTYPE", "DISAGMOT", "COUNTRY", "DF", "CONTCODE", "DEPE", "COMMODITY2"]
+_TEXT_SHEETS = ["Container_Code_CONTCODE", "PORT_Codes"]
+
+
+def decode_reconciliation_of(facts: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Per file period: fact rows and value before decoding against the published rows and value."""
+    before = facts.groupBy("file_year", "file_month").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.coalesce(F.sum("VALUE"), F.lit(0)).cast("bigint").alias("fact_value"))
+    decoded = decode_all(facts.select("file_year", "file_month", *_CODED_COLUMNS, "VALUE"), lookups)
+    after = decoded.groupBy("file_year", "file_month").agg(
+        F.count(F.lit(1)).alias("published_rows"),
+        F.coalesce(F.sum("VALUE"), F.lit(0)).cast("bigint").alias("published_value"))
+    both = before.join(after, ["file_year", "file_month"], "left")
+    surplus = F.col("published_rows") - F.col("fact_rows")
+    return both.select(
+        "file_year", "file_month", "fact_rows", "fact_value", "published_rows", "published_value",
+        surplus.alias("surplus_rows"),
+        ((surplus == 0) & (F.col("published_value") == F.col("fact_value"))).alias("balanced"))
+
+
+def _facts_and_lookups(spark: SparkSession, source_dir: str):
+    from portolan.sources.freight_lines import conformed_freight_rows
+    facts = conformed_freight_rows(read_source(spark, source_dir, "landed_files"),
+                                   read_source(spark, source_dir, "freight_lines"))
+    return facts, load_code_sheets(read_source(spark, source_dir, "code_sheet_lines"))
+
+
+def unmatched_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose code has no code-sheet row, per coded column and code."""
+    return unmatched_codes_of(*_facts_and_lookups(spark, source_dir))
+
+
+def decode_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and value before and after decoding, per file period."""
+    return decode_reconciliation_of(*_facts_and_lookups(spark, source_dir))
+
+
+def _audit_sql():
+    from portolan.functions.reference_sql import lenient_sql
+    from portolan.plans.consolidate import CONSOLIDATE_MONTHLY_FILES_SQL
+    from portolan.sources.code_sheets import LOAD_CODE_SHEETS_SQL
+    tt = lenient_sql("TRDTYPE", "INTEGER")
+    checks = [
+        ("TRDTYPE", "TRDTYPE", tt, "Trade_type_code_TRDTYPE", "code_int"),
+        ("DISAGMOT", "CAST(DISAGMOT AS VARCHAR)", "DISAGMOT", "MODES", "code_int"),
+        ("COUNTRY", "CAST(COUNTRY AS VARCHAR)", "COUNTRY", "Country_Codes", "code_int"),
+        ("DF", "CAST(DF AS VARCHAR)", "DF", "Domestic_Foreign_Code_DF", "code_int"),
+        ("CONTCODE", "CONTCODE", "CONTCODE", "Container_Code_CONTCODE", "code_text"),
+        ("DEPE", "DEPE", "DEPE", "PORT_Codes", "code_text"),
+        ("COMMODITY2", "CAST(COMMODITY2 AS VARCHAR)", "COMMODITY2", "COMM_Codes", "code_int"),
+    ]
+    parts = "\nUNION ALL\n".join(
+        f"SELECT '{col}' AS \"column\", {code} AS code, VALUE FROM facts f WHERE {col} IS NOT NULL AND NOT EXISTS "
+        f"(SELECT 1 FROM lookups l WHERE l.sheet = '{sheet}' AND l.{lk} = {key})"
+        for col, code, key, sheet, lk in checks)
+    unmatched = f"""
+WITH facts AS ({CONSOLIDATE_MONTHLY_FILES_SQL}),
+lookups AS ({LOAD_CODE_SHEETS_SQL})
+SELECT "column", code, count(*) AS rows, CAST(sum(VALUE) AS BIGINT) AS value
+FROM ({parts}) GROUP BY ALL
+"""
+    reconciliation = f"""
+WITH facts AS ({CONSOLIDATE_MONTHLY_FILES_SQL}),
+published AS ({ENRICH_WITH_BATCHES_SQL}),
+b AS (SELECT file_year, file_month, count(*) AS fact_rows, CAST(coalesce(sum(VALUE), 0) AS BIGINT) AS fact_value
+      FROM facts GROUP BY ALL),
+a AS (SELECT file_year, file_month, count(*) AS published_rows,
+             CAST(coalesce(sum(VALUE), 0) AS BIGINT) AS published_value FROM published GROUP BY ALL)
+SELECT b.file_year, b.file_month, fact_rows, fact_value, published_rows, published_value,
+       published_rows - fact_rows AS surplus_rows,
+       published_rows = fact_rows AND published_value = fact_value AS balanced
+FROM b LEFT JOIN a USING (file_year, file_month)
+"""
+    return unmatched, reconciliation
+
+
+# Reference SQL (DuckDB dialect) over the three source tables.
+UNMATCHED_CODES_SQL, DECODE_RECONCILIATION_SQL = _audit_sql()

@@ -226,3 +226,66 @@ def period_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files and rows of each month of 2014 to 2023."""
     landed = read_source(spark, source_dir, "landed_files")
     return coverage_of(monthly_files(current_file_catalog(landed)), conformed(spark, source_dir))
+
+
+# Keyed canonical table.
+def _keyed(spark: SparkSession, source_dir: str) -> DataFrame:
+    from portolan.plans.consolidate import key_rows
+    return key_rows(conformed(spark, source_dir))
+
+
+def padded_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zero-padded month and period text of every canonical row."""
+    from portolan.operators.keyed import padded_year_month as padded
+    return padded(_keyed(spark, source_dir))
+
+
+def partition_row_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row numbers within each row's own year and month, ordered by INDEX as text."""
+    from portolan.operators.keyed import partition_row_numbers as numbered
+    return numbered(_keyed(spark, source_dir))
+
+
+def sample_rows_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A uniform random sample of 100 canonical rows per file period."""
+    from portolan.operators.keyed import sample_rows_per_month as sample
+    return sample(_keyed(spark, source_dir), k=100)
+
+
+# Sketches.
+def approx_distinct_commodities_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct chapters and partner regions per port and year."""
+    from portolan.operators.sketches import approx_distinct_commodities_by_port as sketch
+    return sketch(conformed(spark, source_dir))
+
+
+def approx_value_quantiles_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate percentiles of value per mode and year in one pass."""
+    from portolan.operators.sketches import approx_value_quantiles_by_mode as sketch
+    return sketch(conformed(spark, source_dir))
+
+
+def approx_heavy_hitter_ports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ports with at least one percent of a year's rows."""
+    from portolan.operators.sketches import approx_heavy_hitter_ports as sketch
+    return sketch(conformed(spark, source_dir))
+
+
+# Landing log.
+def file_revision_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines added and removed and value change of every revised file."""
+    from portolan.operators.landing import file_revision_diff as diff
+    return diff(read_source(spark, source_dir, "landed_files"), read_source(spark, source_dir, "freight_lines"))
+
+
+def landing_delay_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long after month end each month's files landed, and how often they were revised."""
+    from portolan.operators.landing import landing_delay_report as delays
+    return delays(read_source(spark, source_dir, "landed_files"))
+
+
+def family_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months of 2014-01 to 2023-05 lacking a current file of a family, or with an empty one."""
+    from portolan.operators.landing import family_completeness as completeness
+    return completeness(read_source(spark, source_dir, "landed_files"),
+                        read_source(spark, source_dir, "freight_lines"))

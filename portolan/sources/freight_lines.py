@@ -63,12 +63,28 @@ def bound_data_lines(landed_files: DataFrame, freight_lines: DataFrame,
     Adds ``tokens``: the raw CSV fields of the cleaned line.
     """
     files = monthly_files(current_file_catalog(landed_files, first_year, last_year))
+    return bind_lines(files, freight_lines, schema)
+
+
+def bind_lines(files: DataFrame, freight_lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
+    """Data lines of the given object versions (``generation``, ``path`` and period columns),
+    each joined to its own version's layout, with ``tokens`` added."""
     layouts = file_layouts(files, freight_lines, schema)
     data = freight_lines.filter(F.col("line_no") >= 2)
     bound = data.join(checked_broadcast(layouts, bound=files), "generation")
     return bound.withColumn("tokens", csv_tokens(strip_line("line")))
 
 
+def conform_bound(bound: DataFrame, schema: StructType = RAW_SCHEMA, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Conformed rows of bound data lines: file columns, the record columns and any ``keep`` columns."""
+    typed = bound.select("path", "file_year", "file_month", *keep, *conform_fields(bound, schema))
+    return typed.select(
+        "path", "file_year", "file_month", *keep,
+        *[year_month(F.col("YEAR"), F.col("MONTH")).alias(c) if c == "YEAR_MONTH" else F.col(c)
+          for c in RECORD_COLUMNS],
+    )
+
+
 def conform_fields(bound: DataFrame, schema: StructType = RAW_SCHEMA) -> list[F.Column]:
     """Typed canonical columns read from ``tokens`` at each file's positions.
 
@@ -99,13 +115,7 @@ def conformed_freight_rows(landed_files: DataFrame, freight_lines: DataFrame,
     Columns: path, file_year, file_month, then the fifteen record columns
     (``YEAR_MONTH`` derived). Repeated lines stay.
     """
-    bound = bound_data_lines(landed_files, freight_lines, first_year, last_year, schema)
-    typed = bound.select("path", "file_year", "file_month", *conform_fields(bound, schema))
-    return typed.select(
-        "path", "file_year", "file_month",
-        *[year_month(F.col("YEAR"), F.col("MONTH")).alias(c) if c == "YEAR_MONTH" else F.col(c)
-          for c in RECORD_COLUMNS],
-    )
+    return conform_bound(bound_data_lines(landed_files, freight_lines, first_year, last_year, schema), schema)
 
 
 # Reference SQL (DuckDB dialect) over ``landed_files`` and ``freight_lines``:
