@@ -169,14 +169,13 @@ def winning_members(entries: DataFrame) -> DataFrame:
     return won.select("path", "w.archive_name", "w.member", "w.n_bytes")
 
 
-def land_release_archives(release_archives: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """One row per landed path: the winning member's archive, name chain, size and UTF-8 text.
+def extract_members(release_archives: DataFrame, winners: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """Extract the members listed in ``winners`` (path, archive_name, member, n_bytes) as UTF-8 text.
 
-    The winners are chosen on metadata; the archives holding winners are then
-    expanded again, extracting only those members.
+    Only archives holding a listed member are expanded again, and only listed
+    members are read; the member list per archive is broadcast when small.
     """
     source = release_archives.select("archive_name", "fetched_at", "content")
-    winners = winning_members(expand_archives(source, max_depth))
     per_archive = winners.groupBy("archive_name").agg(F.collect_list("member").alias("wanted_members"))
     holding = source.join(checked_broadcast(per_archive), "archive_name")
     extracted = holding.mapInPandas(_expander(max_depth, "wanted_members"), ENTRY_SCHEMA).filter(
@@ -186,6 +185,16 @@ def land_release_archives(release_archives: DataFrame, max_depth: int = MAX_DEPT
                          F.decode("content", "UTF-8").alias("content"))
 
 
+def land_release_archives(release_archives: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+    """One row per landed path: the winning member's archive, name chain, size and UTF-8 text.
+
+    The winners are chosen on metadata; the archives holding winners are then
+    expanded again, extracting only those members.
+    """
+    winners = winning_members(expand_archives(release_archives, max_depth))
+    return extract_members(release_archives, winners, max_depth)
+
+
 def _writer(root: str):
     def write(batches):
         import posixpath

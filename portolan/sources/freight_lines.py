@@ -42,17 +42,28 @@ def file_layouts(files: DataFrame, freight_lines: DataFrame, schema: StructType
     headers = freight_lines.filter(F.col("line_no") == 1).select(
         "generation", strip_line("line").alias("header"))
     joined = headers.join(checked_broadcast(files), "generation")
+    return joined.select(*files.columns, *header_positions(schema))
+
+
+def header_positions(schema: StructType = RAW_SCHEMA) -> list[F.Column]:
+    """Columns describing a ``header`` column: its names, field count and each schema column's position."""
     tokens = csv_tokens(F.col("header"))
     names = F.transform(tokens, unquote)
     upper_names = F.transform(names, F.upper)
-    return joined.select(
-        *files.columns,
-        "header",
+    return [
+        F.col("header"),
         names.alias("header_names"),
         F.size(tokens).alias("header_fields"),
         *[F.array_position(upper_names, F.lit(name.upper())).cast("int").alias(position_column(name))
           for name in schema.names],
-    )
+    ]
+
+
+def version_layouts(freight_lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
+    """The layout of every object version that has a line 1 (generation and header positions)."""
+    headers = freight_lines.filter(F.col("line_no") == 1).select(
+        "generation", strip_line("line").alias("header"))
+    return headers.select("generation", *header_positions(schema))
 
 
 def bound_data_lines(landed_files: DataFrame, freight_lines: DataFrame,
