@@ -289,3 +289,28 @@ def family_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
     from portolan.operators.landing import family_completeness as completeness
     return completeness(read_source(spark, source_dir, "landed_files"),
                         read_source(spark, source_dir, "freight_lines"))
+
+
+# Similarity and models.
+def port_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five ports with the most similar commodity mix of each port."""
+    from portolan.operators.similarity import port_similarity as similar
+    return similar(conformed(spark, source_dir))
+
+
+def cluster_ports_by_mode_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clusters of ports with similar mode and commodity mix."""
+    from portolan.operators.models import cluster_ports_by_mode_mix as clusters
+    return clusters(conformed(spark, source_dir))
+
+
+def forecast_monthly_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twelve-month value forecast per partner country and mode."""
+    from portolan.operators.models import forecast_monthly_value as forecast
+    return forecast(conformed(spark, source_dir))
+
+
+def detect_trend_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months where a port's or a mode's value series shifts level."""
+    from portolan.operators.models import detect_trend_breaks as breaks
+    return breaks(conformed(spark, source_dir))
