@@ -46,7 +46,7 @@ def file_revision_diff(landed_files: DataFrame, freight_lines: DataFrame) -> Dat
         F.struct(F.col("old_generation").alias("generation"), F.lit("old").alias("side")),
         F.struct(F.col("new_generation").alias("generation"), F.lit("new").alias("side")))).alias("v")
     ).select("path", "v.generation", "v.side")
-    small = checked_broadcast(versions)
+    small = checked_broadcast(versions, bound=landed_files)
     lines = freight_lines.filter(F.col("line_no") >= 2).join(small, "generation")
     text = F.when(F.col("line").endswith("\r"), F.col("line").substr(F.lit(1), F.length("line") - 1)) \
         .otherwise(F.col("line"))
@@ -58,7 +58,7 @@ def file_revision_diff(landed_files: DataFrame, freight_lines: DataFrame) -> Dat
     files = versions.select("generation", "path", "side",
                             path_period(F.col("path"))["file_year"].alias("file_year"),
                             path_period(F.col("path"))["file_month"].alias("file_month"))
-    rows = conform_bound(bind_lines(files, freight_lines), keep=("side",))
+    rows = conform_bound(bind_lines(files, freight_lines, bound=landed_files), keep=("side",))
     values = rows.groupBy("path").agg(
         F.coalesce(F.sum(F.when(F.col("side") == "old", F.col("VALUE"))), F.lit(0)).cast("bigint").alias("old_value"),
         F.coalesce(F.sum(F.when(F.col("side") == "new", F.col("VALUE"))), F.lit(0)).cast("bigint").alias("new_value"))

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 BLOCK_PORTS = 2000
+# Similarities are rounded to this many decimals before ranking, so that equal
+# mixes tie exactly whatever the order of summation, and ties go to the lower code.
+DECIMALS = 12
 
 NEIGHBOUR_SCHEMA = StructType([
     StructField("DEPE", StringType()), StructField("neighbour", StringType()),
@@ -36,6 +39,8 @@ def port_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _top_k_in_block(k: int):
+    decimals = DECIMALS
+
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         queries = pdf[pdf["role"] == "q"]
         candidates = pdf[pdf["role"] == "c"]
@@ -51,7 +56,7 @@ def _top_k_in_block(k: int):
                     m[r, col[int(c)]] = w / norm
             return m
 
-        sims = dense(queries) @ dense(candidates).T
+        sims = np.round(dense(queries) @ dense(candidates).T, decimals)
         q_ports = queries["DEPE"].to_numpy()
         c_ports = candidates["DEPE"].to_numpy()
         order_of_codes = np.argsort(np.argsort(c_ports, kind="stable"), kind="stable")
@@ -98,7 +103,7 @@ cells AS (SELECT DEPE, COMMODITY2, CAST(coalesce(sum(VALUE), 0) AS DOUBLE) AS v
 norms AS (SELECT DEPE, sqrt(sum(v * v)) AS norm FROM cells GROUP BY DEPE),
 dots AS (SELECT a.DEPE, b.DEPE AS neighbour, sum(a.v * b.v) AS dot FROM cells a JOIN cells b
          ON a.COMMODITY2 = b.COMMODITY2 AND a.DEPE <> b.DEPE GROUP BY ALL),
-pairs AS (SELECT p.DEPE, q.DEPE AS neighbour, coalesce(d.dot, 0) / (p.norm * q.norm) AS similarity
+pairs AS (SELECT p.DEPE, q.DEPE AS neighbour, round(coalesce(d.dot, 0) / (p.norm * q.norm), {DECIMALS}) AS similarity
           FROM norms p JOIN norms q ON p.DEPE <> q.DEPE
           LEFT JOIN dots d ON d.DEPE = p.DEPE AND d.neighbour = q.DEPE)
 SELECT DEPE, CAST(rank AS INTEGER) AS rank, neighbour, similarity FROM (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from portolan.operators.audit import period_coverage_report, schema_drift_report
+from portolan.operators.joins import fits_broadcast
 from portolan.operators.numbering import number_rows
 from portolan.schema import (
     BATCH_COLUMNS,
@@ -53,9 +54,16 @@ def row_key(number: F.Column, month: F.Column, year: F.Column) -> F.Column:
     return F.concat_ws("_", number.cast("string"), month, year)
 
 
-def key_rows(conformed: DataFrame, max_batches: int | None = None,
+SPAN_MONTHS = (LAST_YEAR - FIRST_YEAR + 1) * 12
+
+
+def key_rows(conformed: DataFrame, max_batches: int | None = SPAN_MONTHS,
              partitions: int | None = None) -> DataFrame:
-    """Number each file period's rows 1..N and key them; canonical columns in stored order."""
+    """Number each file period's rows 1..N and key them; canonical columns in stored order.
+
+    ``max_batches`` bounds the number of file periods (by default the months of
+    the default span); ``None`` when no bound is known.
+    """
     numbered = number_rows(conformed, BATCH_COLUMNS, record_order(), name="_number",
                            partitions=partitions, max_batches=max_batches)
     return numbered.select(
@@ -85,10 +93,10 @@ def consolidate(landed_files: DataFrame, freight_lines: DataFrame, output_root:
     catalog = current_file_catalog(landed_files, first_year, last_year)
     files = monthly_files(catalog)
     conformed = conformed_freight_rows(landed_files, freight_lines, first_year, last_year)
-    max_batches = files.select(*BATCH_COLUMNS).distinct().count()
-    table = key_rows(conformed, max_batches=max_batches, partitions=partitions)
+    # Monthly files lie in the year span, so there are at most 12 batches per year.
+    table = key_rows(conformed, max_batches=(last_year - first_year + 1) * 12, partitions=partitions)
     coverage = period_coverage_report(files, conformed, first_year, last_year)
-    drift = schema_drift_report(file_layouts(files, freight_lines))
+    drift = schema_drift_report(file_layouts(files, freight_lines, broadcast_files=fits_broadcast(landed_files)))
     if output_root is not None:
         write_periods(table, output_root)
         table = read_periods(table.sparkSession, output_root, canonical_schema()).select(*CANONICAL_COLUMNS)

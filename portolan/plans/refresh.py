@@ -98,7 +98,7 @@ def keyed_months(landed_files: DataFrame, freight_lines: DataFrame, months: list
                  first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """Canonical rows of the given months, numbered over all current files of each month."""
     files = monthly_files(current_file_catalog(landed_files, first_year, last_year)).filter(months_filter(months))
-    rows = conform_bound(bind_lines(files, freight_lines))
+    rows = conform_bound(bind_lines(files, freight_lines, bound=landed_files))
     return key_rows(rows, max_batches=len(months))
 
 

@@ -13,6 +13,7 @@ from portolan.operators import breakdowns, quality, rankings, trends
 from portolan.operators.audit import header_layouts as header_layouts_of
 from portolan.operators.audit import period_coverage_report as coverage_of
 from portolan.operators.audit import schema_drift_report as drift_of
+from portolan.operators.joins import fits_broadcast
 from portolan.sources.catalog import current_file_catalog, monthly_files
 from portolan.sources.code_sheets import load_code_sheets
 from portolan.sources.freight_lines import bound_data_lines, conformed_freight_rows, file_layouts
@@ -32,8 +33,10 @@ def bound_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _layouts(spark: SparkSession, source_dir: str) -> DataFrame:
-    files = monthly_files(current_file_catalog(read_source(spark, source_dir, "landed_files")))
-    return file_layouts(files, read_source(spark, source_dir, "freight_lines"))
+    landed = read_source(spark, source_dir, "landed_files")
+    files = monthly_files(current_file_catalog(landed))
+    return file_layouts(files, read_source(spark, source_dir, "freight_lines"),
+                        broadcast_files=fits_broadcast(landed))
 
 
 # Series and shares.

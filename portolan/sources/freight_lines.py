@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType, StructType
 
 from portolan.functions.reference_sql import bom_sql, field_sql, strip_cr_sql, tokens_sql, unquote_sql
 from portolan.functions.text import csv_tokens, lenient_int, strip_line, token_at, unquote
-from portolan.operators.joins import checked_broadcast
+from portolan.operators.joins import fits_broadcast
 from portolan.schema import FIRST_YEAR, LAST_YEAR, RAW_SCHEMA, RECORD_COLUMNS
 from portolan.sources.catalog import CURRENT_FILE_CATALOG_SQL, current_file_catalog, monthly_files
 
@@ -30,7 +30,8 @@ def position_column(name: str) -> str:
     return f"pos_{name}"
 
 
-def file_layouts(files: DataFrame, freight_lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
+def file_layouts(files: DataFrame, freight_lines: DataFrame, schema: StructType = RAW_SCHEMA,
+                 broadcast_files: bool | None = None) -> DataFrame:
     """One row per file of ``files`` that has a line 1.
 
     Carries the file's columns, ``header`` (line 1 without byte-order mark and
@@ -41,7 +42,9 @@ def file_layouts(files: DataFrame, freight_lines: DataFrame, schema: StructType
     """
     headers = freight_lines.filter(F.col("line_no") == 1).select(
         "generation", strip_line("line").alias("header"))
-    joined = headers.join(checked_broadcast(files), "generation")
+    if broadcast_files is None:
+        broadcast_files = fits_broadcast(files)
+    joined = headers.join(F.broadcast(files) if broadcast_files else files, "generation")
     return joined.select(*files.columns, *header_positions(schema))
 
 
@@ -74,16 +77,23 @@ def bound_data_lines(landed_files: DataFrame, freight_lines: DataFrame,
     Adds ``tokens``: the raw CSV fields of the cleaned line.
     """
     files = monthly_files(current_file_catalog(landed_files, first_year, last_year))
-    return bind_lines(files, freight_lines, schema)
+    return bind_lines(files, freight_lines, schema, bound=landed_files)
 
 
-def bind_lines(files: DataFrame, freight_lines: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
+def bind_lines(files: DataFrame, freight_lines: DataFrame, schema: StructType = RAW_SCHEMA,
+               bound: DataFrame | None = None) -> DataFrame:
     """Data lines of the given object versions (``generation``, ``path`` and period columns),
-    each joined to its own version's layout, with ``tokens`` added."""
-    layouts = file_layouts(files, freight_lines, schema)
+    each joined to its own version's layout, with ``tokens`` added.
+
+    The per-file tables are broadcast when their row count, or that of
+    ``bound`` (a table with at least one row per file, such as the landing
+    log, whose count Parquet answers from file footers), is small enough.
+    """
+    small = fits_broadcast(bound if bound is not None else files)
+    layouts = file_layouts(files, freight_lines, schema, broadcast_files=small)
     data = freight_lines.filter(F.col("line_no") >= 2)
-    bound = data.join(checked_broadcast(layouts, bound=files), "generation")
-    return bound.withColumn("tokens", csv_tokens(strip_line("line")))
+    bound_lines = data.join(F.broadcast(layouts) if small else layouts, "generation")
+    return bound_lines.withColumn("tokens", csv_tokens(strip_line("line")))
 
 
 def conform_bound(bound: DataFrame, schema: StructType = RAW_SCHEMA, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -63,3 +63,16 @@ def duck001(sf001):
 @pytest.fixture(scope="session")
 def duck01(sf01):
     return duck_for(sf01)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_for(odd_dir)
