@@ -88,8 +88,8 @@ def _alerts_for_path(threshold: int):
 def late_file_alerts(landed: DataFrame, threshold_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Alerts for monthly file versions landing more than ``threshold_days`` after their month ended.
 
-    Works on a streaming or a static landing log. ``revision`` is kept per
-    path in streaming state: the earliest landing seen for the path.
+    ``landed`` is a streaming landing log. ``revision`` is kept per path in
+    streaming state: the earliest landing seen for the path.
     """
     versions = monthly_versions(landed).withColumn(
         "delay_days", whole_days(month_end(F.col("file_year"), F.col("file_month")), F.col("landed_at")))

@@ -15,7 +15,7 @@ from portolan.streaming.jobs import (
     stream_late_file_alerts_run,
     stream_monthly_totals_run,
 )
-from portolan.streaming.landing import late_file_alerts, read_stream
+from portolan.streaming.landing import read_stream
 
 
 def feed(spark, landed, parts: int = 3):
@@ -53,7 +53,7 @@ def test_late_alerts_mark_revisions(spark):
     landed, _ = landed_and_lines(spark)
     got = {r.generation: r for r in stream_late_file_alerts_run(
         spark, feed(spark, landed), tempfile.mkdtemp(prefix="portolan-work-")).collect()}
-    batch = {r.generation: r for r in late_file_alerts(landed).collect()}
-    assert set(got) == set(batch)
-    # The revision of January's second family landed 4 months after its month closed.
-    assert got[110].revision and got[110].delay_days > 90
+    # Only the revision of January's second family lands more than 90 days after its month closed
+    # (1 February to 1 June 2020); the other monthly versions land within 40 days.
+    assert set(got) == {110}
+    assert got[110].revision and got[110].delay_days == 121
