@@ -60,14 +60,28 @@ def token_at(tokens: Column, position: Column) -> Column:
     return F.nullif(unquote(F.get(tokens, position - 1)), F.lit(""))
 
 
+def digits_to_int(digits: Column | str, data_type: str = "bigint") -> Column:
+    """Cast text that is empty or an optionally signed run of ASCII digits to an integer type.
+
+    Empty text gives NULL without attempting a cast (a failed cast is costly);
+    digit text casts cleanly, and only a value out of the type's range takes
+    the slow path of ``try_cast`` to NULL.
+    """
+    return F.nullif(_col(digits), F.lit("")).try_cast(data_type)
+
+
 def lenient_int(text: Column | str, data_type: str = "bigint") -> Column:
     """Integer part of a numeric text, NULL for any other text or a value out of range.
 
     ``' 7 '`` gives 7, ``'12.7'`` 12, ``'-12.7'`` -12, ``'12.'`` 12; ``'.5'``,
     ``'1e3'``, ``'1,234'``, ``'N/A'`` and ``''`` give NULL.
     """
-    digits = F.regexp_extract(_col(text), LENIENT_INT_PATTERN, 1)
-    return digits.try_cast(data_type)
+    return digits_to_int(F.regexp_extract(_col(text), LENIENT_INT_PATTERN, 1), data_type)
+
+
+def csv_values(tokens: Column | str) -> Column:
+    """Field values of raw CSV tokens: unquoted, with empty fields as NULL (one pass per row)."""
+    return F.transform(_col(tokens), lambda t: F.nullif(unquote(t), F.lit("")))
 
 
 def has_integer_form(text: Column | str) -> Column:

@@ -13,13 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portolan.functions.text import has_integer_form, lenient_int, token_at
+from portolan.functions.text import LENIENT_INT_PATTERN, digits_to_int, lenient_int
 from portolan.operators.audit import month_index
 from portolan.operators.numbering import number_rows
 from portolan.operators.trends import safe_ratio
 from portolan.schema import INTEGER_COLUMNS, MEASURES, RAW_SCHEMA, RECORD_COLUMNS
 from portolan.sources.catalog import path_period
-from portolan.sources.freight_lines import position_column
+from portolan.sources.freight_lines import raw_fields
 
 INT32_MAX = 2147483647
 
@@ -66,18 +66,19 @@ def cast_failures(bound: DataFrame) -> DataFrame:
 
     ``reason`` is ``'range'`` for integer text out of the column's range, else ``'format'``.
     """
-    checks = []
-    for field in RAW_SCHEMA.fields:
-        if field.name not in INTEGER_COLUMNS:
-            continue
-        raw = token_at(F.col("tokens"), F.col(position_column(field.name)))
-        checks.append(F.struct(F.lit(field.name).alias("column"), raw.alias("raw"),
-                               lenient_int(raw, field.dataType.simpleString()).alias("value")))
-    fields = bound.select("path", "line_no", F.explode(F.array(*checks)).alias("f"))
+    integer = [f for f in RAW_SCHEMA.fields if f.name in INTEGER_COLUMNS]
+    raw = raw_fields(bound, keep=("path", "line_no")).select("path", "line_no", *[f.name for f in integer])
+    digits = raw.select("path", "line_no", *[f.name for f in integer], *[
+        F.regexp_extract(f.name, LENIENT_INT_PATTERN, 1).alias(f"_d_{f.name}") for f in integer])
+    checks = [F.struct(F.lit(f.name).alias("column"), F.col(f.name).alias("raw"),
+                       F.col(f"_d_{f.name}").alias("digits"),
+                       digits_to_int(f"_d_{f.name}", f.dataType.simpleString()).alias("value"))
+              for f in integer]
+    fields = digits.select("path", "line_no", F.explode(F.array(*checks)).alias("f"))
     failed = fields.filter(F.col("f.raw").isNotNull() & F.col("f.value").isNull())
     return failed.select(
         "path", "line_no", F.col("f.column").alias("column"), F.col("f.raw").alias("raw"),
-        F.when(has_integer_form(F.col("f.raw")), F.lit("range")).otherwise(F.lit("format")).alias("reason"))
+        F.when(F.col("f.digits") != "", F.lit("range")).otherwise(F.lit("format")).alias("reason"))
 
 
 def malformed_line_report(bound: DataFrame) -> DataFrame:

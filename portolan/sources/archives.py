@@ -27,6 +27,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from portolan.functions.text import digits_to_int
 from portolan.operators.joins import checked_broadcast
 
 MAX_DEPTH = 3
@@ -133,7 +134,7 @@ def corrupt_archive_report(release_archives: DataFrame, max_depth: int = MAX_DEP
 
 def landing_year(archive_name: F.Column) -> F.Column:
     """The year folder of an archive: the integer of the first four digits of its name."""
-    return F.regexp_extract(archive_name, r"([0-9]{4})", 1).try_cast("int")
+    return digits_to_int(F.regexp_extract(archive_name, r"([0-9]{4})", 1), "int")
 
 
 def landing_candidates(entries: DataFrame) -> DataFrame:

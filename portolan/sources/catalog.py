@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from portolan.functions.text import digits_to_int
 from portolan.schema import FIRST_YEAR, LAST_YEAR
 
 CATALOG_COLUMNS = ["path", "generation", "basename", "file_year", "file_month",
@@ -22,9 +23,9 @@ def path_period(path: F.Column) -> dict[str, F.Column]:
     basename = F.substring_index(path, "/", -1)
     return {
         "basename": basename,
-        "file_year": F.regexp_extract(path, r"^raw/csv/([0-9]+)/", 1).try_cast("int"),
-        "file_month": F.regexp_extract(basename, r"_([0-9]{2})", 1).try_cast("int"),
-        "family": F.regexp_extract(basename, r"^dot([0-9]+)", 1).try_cast("int"),
+        "file_year": digits_to_int(F.regexp_extract(path, r"^raw/csv/([0-9]+)/", 1), "int"),
+        "file_month": digits_to_int(F.regexp_extract(basename, r"_([0-9]{2})", 1), "int"),
+        "family": digits_to_int(F.regexp_extract(basename, r"^dot([0-9]+)", 1), "int"),
     }
 
 

@@ -20,10 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from portolan.functions.reference_sql import bom_sql, field_sql, strip_cr_sql, tokens_sql, unquote_sql
-from portolan.functions.text import csv_tokens, lenient_int, strip_line, token_at, unquote
+from portolan.functions.text import (
+    LENIENT_INT_PATTERN,
+    csv_tokens,
+    csv_values,
+    digits_to_int,
+    strip_line,
+    unquote,
+)
 from portolan.operators.joins import fits_broadcast
 from portolan.schema import FIRST_YEAR, LAST_YEAR, RAW_SCHEMA, RECORD_COLUMNS
 from portolan.sources.catalog import CURRENT_FILE_CATALOG_SQL, current_file_catalog, monthly_files
+from portolan.sources.tables import spread
 
 
 def position_column(name: str) -> str:
@@ -91,14 +99,14 @@ def bind_lines(files: DataFrame, freight_lines: DataFrame, schema: StructType =
     """
     small = fits_broadcast(bound if bound is not None else files)
     layouts = file_layouts(files, freight_lines, schema, broadcast_files=small)
-    data = freight_lines.filter(F.col("line_no") >= 2)
+    data = spread(freight_lines.filter(F.col("line_no") >= 2))
     bound_lines = data.join(F.broadcast(layouts) if small else layouts, "generation")
     return bound_lines.withColumn("tokens", csv_tokens(strip_line("line")))
 
 
 def conform_bound(bound: DataFrame, schema: StructType = RAW_SCHEMA, keep: tuple[str, ...] = ()) -> DataFrame:
     """Conformed rows of bound data lines: file columns, the record columns and any ``keep`` columns."""
-    typed = bound.select("path", "file_year", "file_month", *keep, *conform_fields(bound, schema))
+    typed = conform_fields(bound, schema, keep=("path", "file_year", "file_month", *keep))
     return typed.select(
         "path", "file_year", "file_month", *keep,
         *[year_month(F.col("YEAR"), F.col("MONTH")).alias(c) if c == "YEAR_MONTH" else F.col(c)
@@ -106,21 +114,31 @@ def conform_bound(bound: DataFrame, schema: StructType = RAW_SCHEMA, keep: tuple
     )
 
 
-def conform_fields(bound: DataFrame, schema: StructType = RAW_SCHEMA) -> list[F.Column]:
-    """Typed canonical columns read from ``tokens`` at each file's positions.
+def raw_fields(bound: DataFrame, schema: StructType = RAW_SCHEMA, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each schema column's field text at its file's position (NULL when absent or empty)."""
+    values = bound.select(*keep, csv_values("tokens").alias("_values"),
+                          *[position_column(f.name) for f in schema.fields])
+    return values.select(*keep, *[F.get("_values", F.col(position_column(f.name)) - 1).alias(f.name)
+                                  for f in schema.fields])
+
+
+def conform_fields(bound: DataFrame, schema: StructType = RAW_SCHEMA, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed schema columns read from ``tokens`` at each file's positions, after ``keep`` columns.
 
     Text columns keep the field as written; integer columns take the lenient
     integer part. Absent columns, empty fields and fields past the end of a
-    short line are NULL; fields past the header are never read.
+    short line are NULL; fields past the header are never read. The steps are
+    separate projections (values, fields, digits, casts), so every regular
+    expression runs once per field and the generated code stays small.
     """
-    out = []
-    for field in schema.fields:
-        raw = token_at(F.col("tokens"), F.col(position_column(field.name)))
-        if isinstance(field.dataType, StringType):
-            out.append(raw.alias(field.name))
-        else:
-            out.append(lenient_int(raw, field.dataType.simpleString()).alias(field.name))
-    return out
+    fields = raw_fields(bound, schema, keep)
+    integer = [f.name for f in schema.fields if not isinstance(f.dataType, StringType)]
+    digits = fields.select(*keep, *[
+        F.regexp_extract(f.name, LENIENT_INT_PATTERN, 1).alias(f.name) if f.name in integer else F.col(f.name)
+        for f in schema.fields])
+    return digits.select(*keep, *[
+        digits_to_int(f.name, f.dataType.simpleString()).alias(f.name) if f.name in integer else F.col(f.name)
+        for f in schema.fields])
 
 
 def year_month(year: F.Column, month: F.Column) -> F.Column:

@@ -80,3 +80,17 @@ def publish_table(df: DataFrame, target: str, fmt: str = "parquet", options: dic
         writer.save(target)
     else:
         writer.saveAsTable(target)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` partitions when its scan yields fewer.
+
+    A Parquet row group is read by one task, so a table stored as a few large
+    row groups would be parsed by a few cores. Large tables already split into
+    many more scan partitions than the cluster has cores, and are left as they
+    are (no shuffle); the default target is the cluster's default parallelism.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
