@@ -24,6 +24,9 @@ log = logging.getLogger("portolan")
 
 # How each coded fact column is decoded: sheet, fact key expression, lookup key
 # column, and lookup label columns with their output names.
+# The fact columns holding codes, in the order of DECODINGS.
+CODED_COLUMNS = ["TRDTYPE", "DISAGMOT", "COUNTRY", "DF", "CONTCODE", "DEPE", "COMMODITY2"]
+
 DECODINGS = [
     ("Trade_type_code_TRDTYPE", lambda: lenient_int("TRDTYPE", "int"), "code_int", {"label": "TRADETYPE"}),
     ("MODES", lambda: F.col("DISAGMOT"), "code_int", {"label": "TRANSPORT_MODE"}),
@@ -35,11 +38,13 @@ DECODINGS = [
 ]
 
 
-def decode_all(facts: DataFrame, lookups: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Facts with every coded column's labels appended (codes kept), one join per sheet."""
+def decode_all(facts: DataFrame, lookups: DataFrame, only: tuple[str, ...] | None = None) -> DataFrame:
+    """Facts with the labels of every coded column (or of the ``only`` columns) appended, codes kept."""
     small = fits_broadcast(lookups)
     out = facts
-    for sheet, key_expr, lookup_key, labels in DECODINGS:
+    for (sheet, key_expr, lookup_key, labels), column in zip(DECODINGS, CODED_COLUMNS):
+        if only is not None and column not in only:
+            continue
         out = decode(out, lookups.filter(F.col("sheet") == sheet), key_expr(), lookup_key, labels,
                      broadcast=small)
     return out
@@ -151,8 +156,19 @@ def reporting_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def value_by_year_country_trade_type(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Total trade value by year, partner country and trade type, with labels."""
-    return value_by_year_country_trade_type_from(reporting_table(spark, source_dir))
+    """Total trade value by year, partner country and trade type, with labels.
+
+    Row keys do not change the totals, so the decoded rows are aggregated
+    without numbering them first (one shuffle less than the keyed table).
+    """
+    from portolan.sources.freight_lines import conformed_freight_rows
+    facts = conformed_freight_rows(read_source(spark, source_dir, "landed_files"),
+                                   read_source(spark, source_dir, "freight_lines"))
+    lookups = load_code_sheets(read_source(spark, source_dir, "code_sheet_lines"))
+    # Every sheet is joined: a code listed twice multiplies the published rows, and they all count.
+    decoded = decode_all(facts.select("YEAR", *CODED_COLUMNS, "VALUE"), lookups)
+    return value_by_year_country_trade_type_from(
+        decoded.select("YEAR", F.col("_COUNTRY_LABEL").alias("COUNTRY"), "TRADETYPE", "VALUE"))
 
 
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -169,7 +185,7 @@ def unmatched_codes_of(facts: DataFrame, lookups: DataFrame) -> DataFrame:
     codes = F.array(*[
         F.struct(F.lit(column).alias("column"), F.col(column).cast("string").alias("code"),
                  key_expr().cast("string").alias("key"), F.lit(sheet).alias("sheet"))
-        for (sheet, key_expr, _, _), column in zip(DECODINGS, _CODED_COLUMNS)])
+        for (sheet, key_expr, _, _), column in zip(DECODINGS, CODED_COLUMNS)])
     per_code = (facts.select(F.explode(codes).alias("c"), "VALUE")
                 .filter(F.col("c.code").isNotNull())
                 .groupBy("c.column", "c.code", "c.key", "c.sheet")
@@ -183,7 +199,6 @@ def unmatched_codes_of(facts: DataFrame, lookups: DataFrame) -> DataFrame:
         F.sum("rows").cast("bigint").alias("rows"), F.sum("value").cast("bigint").alias("value"))
 
 
-_CODED_COLUMNS = ["TRDTYPE", "DISAGMOT", "COUNTRY", "DF", "CONTCODE", "DEPE", "COMMODITY2"]
 _TEXT_SHEETS = ["Container_Code_CONTCODE", "PORT_Codes"]
 
 
@@ -192,7 +207,7 @@ def decode_reconciliation_of(facts: DataFrame, lookups: DataFrame) -> DataFrame:
     before = facts.groupBy("file_year", "file_month").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.coalesce(F.sum("VALUE"), F.lit(0)).cast("bigint").alias("fact_value"))
-    decoded = decode_all(facts.select("file_year", "file_month", *_CODED_COLUMNS, "VALUE"), lookups)
+    decoded = decode_all(facts.select("file_year", "file_month", *CODED_COLUMNS, "VALUE"), lookups)
     after = decoded.groupBy("file_year", "file_month").agg(
         F.count(F.lit(1)).alias("published_rows"),
         F.coalesce(F.sum("VALUE"), F.lit(0)).cast("bigint").alias("published_value"))
