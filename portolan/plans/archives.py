@@ -43,3 +43,30 @@ def land_archives(release_archives: DataFrame, landing_root: str) -> DataFrame:
 def land_release_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the CSV members of the release archives under ``source_dir`` into a fresh folder."""
     return land_archives(read_source(spark, source_dir, "release_archives"), fresh_dir(spark, "landing"))
+
+
+def consolidate_landed(spark: SparkSession, landing_root: str, output_root: str,
+                       first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """Consolidate the CSV files stored below ``landing_root`` into the keyed canonical table.
+
+    Files are selected by the same name, year and month tests as landed lines,
+    read under their own headers (one scan per distinct header) and numbered
+    per file period; the table is written below ``output_root``.
+    """
+    from portolan.plans.consolidate import canonical_schema, key_rows
+    from portolan.schema import CANONICAL_COLUMNS
+    from portolan.schema import FIRST_YEAR, LAST_YEAR
+    from portolan.sources.csv_tree import conformed_csv_tree
+    from portolan.sources.tables import read_periods, write_periods
+    first_year = first_year or FIRST_YEAR
+    last_year = last_year or LAST_YEAR
+    rows = conformed_csv_tree(spark, landing_root, first_year, last_year)
+    write_periods(key_rows(rows, max_batches=(last_year - first_year + 1) * 12), output_root)
+    return read_periods(spark, output_root, canonical_schema()).select(*CANONICAL_COLUMNS)
+
+
+def consolidate_landed_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Release archives under ``source_dir`` landed as CSV files, then consolidated from those files."""
+    landing = fresh_dir(spark, "landing")
+    land_archives(read_source(spark, source_dir, "release_archives"), landing)
+    return consolidate_landed(spark, landing, fresh_dir(spark, "canonical"))

@@ -117,3 +117,27 @@ def test_landing_writes_winners_inside_the_landing_folder(spark, archives):
     assert not os.path.exists(os.path.join(root, "raw", "csv", "escape.csv"))
     assert sorted(os.listdir(os.path.join(root, "raw", "csv"))) == ["2020", "2021"]
     assert land_release_archives(archives).count() == 5
+
+
+def test_landed_files_consolidate_like_their_lines(spark, archives):
+    """Consolidating the landed CSV files equals consolidating the same members as a line table."""
+    from pyspark.sql import functions as F
+
+    from compare import spark_rows
+    from portolan.plans.archives import consolidate_landed
+    from portolan.plans.consolidate import key_rows
+    from portolan.sources.freight_lines import conformed_freight_rows
+
+    work = tempfile.mkdtemp(prefix="portolan-landed-")
+    landed = land_archives(archives, os.path.join(work, "landing"))
+    got = consolidate_landed(spark, os.path.join(work, "landing"), os.path.join(work, "canonical"),
+                             first_year=2020, last_year=2021)
+    parts = F.split("content", "\n")
+    lines = (landed.select("path", F.posexplode(parts).alias("i", "line"), F.size(parts).alias("n"))
+             .filter(~((F.col("i") == F.col("n") - 1) & (F.col("line") == "")))
+             .select(F.xxhash64("path").alias("generation"), (F.col("i") + 1).cast("int").alias("line_no"), "line"))
+    log = landed.select(F.xxhash64("path").alias("generation"), "path", F.lit("").alias("archive"),
+                        F.lit("").alias("member"), "n_bytes", F.current_timestamp().alias("landed_at"))
+    want = key_rows(conformed_freight_rows(log, lines, first_year=2020, last_year=2021))
+    assert spark_rows(got) == spark_rows(want)
+    assert got.count() == 4
