@@ -277,3 +277,49 @@ FROM b LEFT JOIN a USING (file_year, file_month)
 
 # Reference SQL (DuckDB dialect) over the three source tables.
 UNMATCHED_CODES_SQL, DECODE_RECONCILIATION_SQL = _audit_sql()
+
+
+def _decode_one(facts: DataFrame, lookups: DataFrame, column: str, output: dict[str, str]) -> DataFrame:
+    """Decode one coded column with its sheet, replacing the code by its labels."""
+    sheet, key_expr, lookup_key, labels = DECODINGS[CODED_COLUMNS.index(column)]
+    decoded = decode(facts, lookups.filter(F.col("sheet") == sheet), key_expr(), lookup_key, labels,
+                     broadcast=fits_broadcast(lookups))
+    renamed = decoded.drop(column)
+    for old, new in output.items():
+        renamed = renamed.withColumnRenamed(old, new)
+    return renamed
+
+
+def decode_trade_type(facts: DataFrame, lookups: DataFrame) -> DataFrame:
+    """TRDTYPE (its lenient integer part) to the trade-type label TRADETYPE."""
+    return _decode_one(facts, lookups, "TRDTYPE", {})
+
+
+def decode_transport_mode(facts: DataFrame, lookups: DataFrame) -> DataFrame:
+    """DISAGMOT to the mode label TRANSPORT_MODE."""
+    return _decode_one(facts, lookups, "DISAGMOT", {})
+
+
+def decode_country(facts: DataFrame, lookups: DataFrame) -> DataFrame:
+    """COUNTRY code to the country label, which takes the name COUNTRY."""
+    return _decode_one(facts, lookups, "COUNTRY", {"_COUNTRY_LABEL": "COUNTRY"})
+
+
+def decode_domestic_foreign(facts: DataFrame, lookups: DataFrame) -> DataFrame:
+    """DF to the origin label DOMESTIC_FOREIGN."""
+    return _decode_one(facts, lookups, "DF", {})
+
+
+def decode_container(facts: DataFrame, lookups: DataFrame) -> DataFrame:
+    """CONTCODE (exact text) to the label CONTAINERIZED."""
+    return _decode_one(facts, lookups, "CONTCODE", {})
+
+
+def decode_port(facts: DataFrame, lookups: DataFrame) -> DataFrame:
+    """DEPE (exact text) to the port name PORT and the port's US state USASTATE."""
+    return _decode_one(facts, lookups, "DEPE", {})
+
+
+def decode_commodity(facts: DataFrame, lookups: DataFrame) -> DataFrame:
+    """COMMODITY2 to the chapter description COMMODITY."""
+    return _decode_one(facts, lookups, "COMMODITY2", {})

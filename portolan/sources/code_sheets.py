@@ -159,3 +159,16 @@ def load_code_sheets_query(spark, source_dir: str) -> DataFrame:
 def lookup_key_audit_query(spark, source_dir: str) -> DataFrame:
     """Repeated codes of the code sheets stored under ``source_dir``."""
     return lookup_key_audit(load_code_sheets_query(spark, source_dir))
+
+
+def read_code_sheet(spark, path: str, sheet: str) -> DataFrame:
+    """One code sheet exported as a CSV file, as code-sheet lines (sheet, line_no, line).
+
+    The file is read whole (a sheet is a few hundred lines) and split into
+    numbered lines; ``load_code_sheets`` then skips the preamble and parses it.
+    """
+    text = spark.read.text(path, wholetext=True)
+    lines = text.select(F.posexplode(F.split(F.col("value"), "\n")).alias("i", "line"))
+    cleaned = lines.select(F.lit(sheet).alias("sheet"), (F.col("i") + 1).cast("int").alias("line_no"),
+                           F.regexp_replace("line", "\r$", "").alias("line"))
+    return cleaned.filter(F.col("line") != "")
