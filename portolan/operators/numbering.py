@@ -55,3 +55,19 @@ def number_rows(df: DataFrame, batch_by: list[str], order_by: list[Column], name
     joined = tagged.join(offsets, cond, "inner")
     numbered = joined.withColumn(name, F.col("_seq") - F.col("_first") + F.col("_offset") + 1)
     return numbered.select(*df.columns, name)
+
+
+# Rows per range partition when sizing the numbering from an input's row count:
+# a few hundred megabytes of canonical rows, which a task sorts with little spill.
+ROWS_PER_PARTITION = 2_000_000
+
+
+def partitions_for(rows_source: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Range partitions for numbering rows derived from ``rows_source``: one per
+    ``rows_per_partition`` rows, at least the session's shuffle partitions.
+
+    Pass an unfiltered Parquet table, whose count is read from file footers.
+    """
+    spark = rows_source.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(floor, -(-rows_source.count() // rows_per_partition))

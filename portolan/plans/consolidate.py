@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from portolan.operators.audit import period_coverage_report, schema_drift_report
 from portolan.operators.joins import fits_broadcast
-from portolan.operators.numbering import number_rows
+from portolan.operators.numbering import number_rows, partitions_for
 from portolan.schema import (
     BATCH_COLUMNS,
     CANONICAL_COLUMNS,
@@ -94,7 +94,8 @@ def consolidate(landed_files: DataFrame, freight_lines: DataFrame, output_root:
     files = monthly_files(catalog)
     conformed = conformed_freight_rows(landed_files, freight_lines, first_year, last_year)
     # Monthly files lie in the year span, so there are at most 12 batches per year.
-    table = key_rows(conformed, max_batches=(last_year - first_year + 1) * 12, partitions=partitions)
+    table = key_rows(conformed, max_batches=(last_year - first_year + 1) * 12,
+                     partitions=partitions or partitions_for(freight_lines))
     coverage = period_coverage_report(files, conformed, first_year, last_year)
     drift = schema_drift_report(file_layouts(files, freight_lines, broadcast_files=fits_broadcast(landed_files)))
     if output_root is not None:

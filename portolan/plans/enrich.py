@@ -148,10 +148,12 @@ def value_by_year_country_trade_type_from(published: DataFrame) -> DataFrame:
 
 def reporting_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The reporting table computed in one lazy plan (no intermediate writes)."""
+    from portolan.operators.numbering import partitions_for
     from portolan.plans.consolidate import key_rows
     from portolan.sources.freight_lines import conformed_freight_rows
-    facts = key_rows(conformed_freight_rows(read_source(spark, source_dir, "landed_files"),
-                                            read_source(spark, source_dir, "freight_lines")))
+    lines = read_source(spark, source_dir, "freight_lines")
+    facts = key_rows(conformed_freight_rows(read_source(spark, source_dir, "landed_files"), lines),
+                     partitions=partitions_for(lines))
     return enrich(facts, load_code_sheets(read_source(spark, source_dir, "code_sheet_lines")))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
+from portolan.operators.numbering import partitions_for
 from portolan.plans.consolidate import canonical_schema, consolidate, key_rows
 from portolan.plans.enrich import enrich_and_publish_table, enrich_with_batches
 from portolan.schema import BATCH_COLUMNS, CANONICAL_COLUMNS, FIRST_YEAR, LAST_YEAR, REPORTING_COLUMNS
@@ -99,7 +100,7 @@ def keyed_months(landed_files: DataFrame, freight_lines: DataFrame, months: list
     """Canonical rows of the given months, numbered over all current files of each month."""
     files = monthly_files(current_file_catalog(landed_files, first_year, last_year)).filter(months_filter(months))
     rows = conform_bound(bind_lines(files, freight_lines, bound=landed_files))
-    return key_rows(rows, max_batches=len(months))
+    return key_rows(rows, max_batches=len(months), partitions=partitions_for(freight_lines))
 
 
 def refresh_periods(landed_files: DataFrame, freight_lines: DataFrame, stored_root: str,

@@ -233,8 +233,10 @@ def period_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Keyed canonical table.
 def _keyed(spark: SparkSession, source_dir: str) -> DataFrame:
+    from portolan.operators.numbering import partitions_for
     from portolan.plans.consolidate import key_rows
-    return key_rows(conformed(spark, source_dir))
+    return key_rows(conformed(spark, source_dir),
+                    partitions=partitions_for(read_source(spark, source_dir, "freight_lines")))
 
 
 def padded_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
