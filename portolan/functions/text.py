@@ -83,12 +83,3 @@ def csv_values(tokens: Column | str) -> Column:
     """Field values of raw CSV tokens: unquoted, with empty fields as NULL (one pass per row)."""
     return F.transform(_col(tokens), lambda t: F.nullif(unquote(t), F.lit("")))
 
-
-def has_integer_form(text: Column | str) -> Column:
-    """True when the text matches the lenient integer rule, whatever its magnitude."""
-    return _col(text).rlike(LENIENT_INT_PATTERN)
-
-
-def field_count(line: Column | str) -> Column:
-    """Number of fields of a CSV line."""
-    return F.size(csv_tokens(line))

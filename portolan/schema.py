@@ -44,9 +44,6 @@ MEASURES = ["VALUE", "SHIPWT", "FREIGHT_CHARGES"]
 # period text, in output order.
 RECORD_COLUMNS = ["MONTH", "YEAR", "YEAR_MONTH"] + RAW_COLUMNS[2:]
 
-# File provenance carried by every conformed row.
-FILE_COLUMNS = ["path", "file_year", "file_month"]
-
 # Batches of the canonical table are the periods of the files.
 BATCH_COLUMNS = ["file_year", "file_month"]
 
@@ -64,8 +61,3 @@ REPORTING_COLUMNS = [
 # The span the scheduled run consolidates, inclusive.
 FIRST_YEAR = 2014
 LAST_YEAR = 2023
-
-
-def spark_type_name(field: StructField) -> str:
-    """SQL name of a field's type, as ``try_cast`` takes it."""
-    return field.dataType.simpleString()

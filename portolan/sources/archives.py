@@ -47,14 +47,6 @@ ENTRY_SCHEMA = StructType([
 ])
 
 
-def member_kind(name: str) -> str:
-    """``'csv'``, ``'zip'`` or ``'other'`` by the (case-sensitive) end of a member name."""
-    if name.endswith(".csv"):
-        return "csv"
-    if name.endswith(".zip"):
-        return "zip"
-    return "other"
-
 
 def _expander(max_depth: int, wanted_column: str | None):
     """The per-partition function of the expansion.

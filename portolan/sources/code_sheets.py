@@ -38,8 +38,6 @@ SHEET_SPEC_SCHEMA = StructType([
     StructField("match", StringType(), False),
 ])
 
-LOOKUP_COLUMNS = ["sheet", "line_no", "code_text", "code_int", "label", "label2"]
-
 
 def sheet_spec(spark, sheets=FREIGHT_SHEETS) -> DataFrame:
     """The sheet description as a small DataFrame."""
