@@ -179,3 +179,31 @@ LEFT JOIN lines l USING (file_year, file_month, family)
 
 # Reference SQL (DuckDB dialect) over ``landed_files`` and ``freight_lines``.
 FILE_REVISION_DIFF_SQL, LANDING_DELAY_REPORT_SQL, FAMILY_COMPLETENESS_SQL = _sql()
+
+
+def revision_impact_by_month(landed_files: DataFrame, freight_lines: DataFrame) -> DataFrame:
+    """Per file period: how many of its files were revised and how the revisions moved the data.
+
+    From the revision diff of every revised path (newest version against the one
+    before it): lines added and removed, VALUE before and after, and the change.
+    """
+    diffs = file_revision_diff(landed_files, freight_lines)
+    parts = path_period(F.col("path"))
+    per_month = diffs.groupBy(parts["file_year"].alias("file_year"), parts["file_month"].alias("file_month")).agg(
+        F.count(F.lit(1)).alias("revised_files"),
+        F.sum("added").cast("bigint").alias("lines_added"),
+        F.sum("removed").cast("bigint").alias("lines_removed"),
+        F.sum("old_value").cast("bigint").alias("old_value"),
+        F.sum("new_value").cast("bigint").alias("new_value"))
+    return per_month.withColumn("value_change", F.col("new_value") - F.col("old_value"))
+
+
+REVISION_IMPACT_BY_MONTH_SQL = f"""
+WITH diffs AS ({FILE_REVISION_DIFF_SQL})
+SELECT TRY_CAST(regexp_extract(path, '^raw/csv/([0-9]+)/', 1) AS INTEGER) AS file_year,
+       TRY_CAST(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '_([0-9]{{2}})', 1) AS INTEGER) AS file_month,
+       count(*) AS revised_files, CAST(sum(added) AS BIGINT) AS lines_added,
+       CAST(sum(removed) AS BIGINT) AS lines_removed, CAST(sum(old_value) AS BIGINT) AS old_value,
+       CAST(sum(new_value) AS BIGINT) AS new_value, CAST(sum(new_value) - sum(old_value) AS BIGINT) AS value_change
+FROM diffs GROUP BY ALL
+"""

@@ -319,3 +319,9 @@ def detect_trend_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months where a port's or a mode's value series shifts level."""
     from portolan.operators.models import detect_trend_breaks as breaks
     return breaks(conformed(spark, source_dir))
+
+
+def revision_impact_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: revised files, lines added and removed, and the value change the revisions made."""
+    from portolan.operators.landing import revision_impact_by_month as impact
+    return impact(read_source(spark, source_dir, "landed_files"), read_source(spark, source_dir, "freight_lines"))
