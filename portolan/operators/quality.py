@@ -143,13 +143,13 @@ def value_anomalies_by_port(rows: DataFrame, history: int = 12, threshold: float
     series = months.join(monthly, ["DEPE", "p"], "left").withColumn(
         "value", F.coalesce("value", F.lit(0)).cast("bigint"))
     past = Window.partitionBy("DEPE").orderBy("p").rowsBetween(-history, -1)
-    judged = series.select(
+    scored = series.select(
         "DEPE", "p", "value",
         F.count(F.lit(1)).over(past).alias("_n"),
         F.avg("value").over(past).alias("mean"),
         F.stddev_pop("value").over(past).alias("sd"))
     z = (F.col("value") - F.col("mean")) / F.col("sd")
-    flagged = judged.filter((F.col("_n") == history) & (F.col("sd") > 0)).withColumn("z", z).filter(
+    flagged = scored.filter((F.col("_n") == history) & (F.col("sd") > 0)).withColumn("z", z).filter(
         F.abs(F.col("z")) > threshold)
     return flagged.select("DEPE", (F.col("p") / 12).cast("int").alias("file_year"),
                           (F.col("p") % 12 + 1).cast("int").alias("file_month"), "value", "mean", "sd", "z")
@@ -244,10 +244,10 @@ series AS (
   SELECT s.DEPE, g.p, coalesce(m.value, 0) AS value
   FROM spans s, LATERAL (SELECT unnest(range(s.first, (SELECT max(p) FROM monthly) + 1)) AS p) g
   LEFT JOIN monthly m ON m.DEPE = s.DEPE AND m.p = g.p),
-judged AS (
+scored AS (
   SELECT DEPE, p, value,
          count(*) OVER w AS n, avg(value) OVER w AS mean, stddev_pop(value) OVER w AS sd
   FROM series WINDOW w AS (PARTITION BY DEPE ORDER BY p ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
 SELECT DEPE, CAST(p // 12 AS INTEGER) AS file_year, CAST(p % 12 + 1 AS INTEGER) AS file_month,
        CAST(value AS BIGINT) AS value, mean, sd, (value - mean) / sd AS z
-FROM judged WHERE n = 12 AND sd > 0 AND abs((value - mean) / sd) > 3""")
+FROM scored WHERE n = 12 AND sd > 0 AND abs((value - mean) / sd) > 3""")

@@ -69,7 +69,7 @@ def monthly_versions(landed: DataFrame, first_year: int = FIRST_YEAR, last_year:
 
 
 def _alerts_for_path(threshold: int):
-    def judge(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def flag_late(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches)).sort_values("landed_at")
         first_seen = state.get[0] if state.exists else None
         out = []
@@ -82,7 +82,7 @@ def _alerts_for_path(threshold: int):
                             row.delay_days, revision))
         state.update((first_seen,))
         yield pd.DataFrame(out, columns=ALERT_SCHEMA.names)
-    return judge
+    return flag_late
 
 
 def late_file_alerts(landed: DataFrame, threshold_days: int = LATE_AFTER_DAYS) -> DataFrame:
