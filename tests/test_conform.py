@@ -114,3 +114,39 @@ def test_rewriting_one_month_leaves_the_others(spark):
     assert [r for r in stored if r[1] != 1] == before
     rerun = consolidate(landed_jan, lines_jan, output_root=root).table
     assert sorted(map(tuple, rerun.collect())) == stored
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.permutations(["MONTH", "YEAR", "TRDTYPE", "DEPE", "VALUE", "EXTRA"]))
+def test_column_order_does_not_change_conformed_rows(spark, order):
+    # Made-up rows written under a shuffled header: the conformed rows must not move.
+    rows = [{"MONTH": "1", "YEAR": "2020", "TRDTYPE": "2", "DEPE": "0052", "VALUE": '"1,234"', "EXTRA": "x"},
+            {"MONTH": "1", "YEAR": "2020", "TRDTYPE": " 1", "DEPE": "", "VALUE": "12.7", "EXTRA": ""}]
+    natural = ["MONTH", "YEAR", "TRDTYPE", "DEPE", "VALUE", "EXTRA"]
+
+    def files_for(columns):
+        text = [",".join(columns)] + [",".join(r[c] for c in columns) for r in rows]
+        return {"raw/csv/2020/dot1_0120.csv": [(1, FILES["raw/csv/2020/dot1_0120.csv"][0][1], text)]}
+
+    got = conformed_freight_rows(*landed_and_lines(spark, files_for(list(order))))
+    want = conformed_freight_rows(*landed_and_lines(spark, files_for(natural)))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_reading_one_stored_month_prunes_partitions(spark):
+    import io
+    from contextlib import redirect_stdout
+
+    from portolan.plans.consolidate import canonical_schema
+    from portolan.plans.refresh import months_filter
+    from portolan.sources.tables import read_periods
+
+    landed, lines = landed_and_lines(spark)
+    root = tempfile.mkdtemp(prefix="portolan-prune-") + "/canonical"
+    consolidate(landed, lines, output_root=root)
+    one = read_periods(spark, root, canonical_schema()).filter(months_filter([(2020, 3)]))
+    out = io.StringIO()
+    with redirect_stdout(out):
+        one.explain()
+    assert "PartitionFilters: [" in out.getvalue() and "file_month" in out.getvalue().split("PartitionFilters: [")[1]
+    assert {r.file_month for r in one.collect()} == {3}
