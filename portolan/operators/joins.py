@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Broadcast sides are capped by row count. File catalogues, header layouts and
-# code sheets stay far below this; beyond it the planner's shuffle join is used.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Broadcast sides are capped by row count. A per-file layout row is a few
+# hundred bytes, so the cap keeps a broadcast near 150 MB; code sheets and file
+# catalogues stay far below it. Beyond it the planner's shuffle join is used,
+# and adaptive execution splits a partition that one large file makes skewed.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
