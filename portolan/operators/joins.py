@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 500_000
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (default ``DEFAULT_BROADCAST_ROWS``)."""
+    limit = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+def checked_broadcast(df: DataFrame, max_rows: int | None = None,
                       bound: DataFrame | None = None) -> DataFrame:
     """Hint ``df`` for broadcast only when its row count is proven below ``max_rows``.
 

@@ -39,3 +39,20 @@ def test_decoding_is_seven_broadcast_joins(spark, sf001):
     assert "SortMergeJoin" not in plan
     # two joins bind lines to their layouts, seven decode codes, one joins row-number offsets
     assert plan.count("BroadcastHashJoin") >= 2 + 7 + 1
+
+
+def test_without_broadcasts_the_same_rows_come_through_shuffle_joins(spark, sf001, monkeypatch):
+    from compare import spark_rows
+    from portolan.operators import joins
+
+    broadcast = spark_rows(reports.conformed(spark, sf001))
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_ROWS", 0)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = reports.conformed(spark, sf001)
+        plan = plan_text(shuffled)
+        assert "BroadcastHashJoin" not in plan
+        assert spark_rows(shuffled) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
