@@ -57,3 +57,33 @@ def test_late_alerts_mark_revisions(spark):
     # (1 February to 1 June 2020); the other monthly versions land within 40 days.
     assert set(got) == {110}
     assert got[110].revision and got[110].delay_days == 121
+
+
+def test_restarted_stream_counts_every_version_once(spark):
+    landed, lines = landed_and_lines(spark)
+    rows = sorted(landed.collect(), key=lambda r: r.landed_at)
+    stream_dir = tempfile.mkdtemp(prefix="portolan-stream-")
+    work = tempfile.mkdtemp(prefix="portolan-work-")
+
+    def add_file(i, chunk):
+        staging = tempfile.mkdtemp(prefix="portolan-part-")
+        spark.createDataFrame(chunk, landed.schema).coalesce(1).write.parquet(staging + "/p")
+        name = [n for n in os.listdir(staging + "/p") if n.endswith(".parquet")][0]
+        os.link(os.path.join(staging, "p", name), os.path.join(stream_dir, f"{i:03d}.parquet"))
+
+    def run():
+        stream = read_stream(spark, stream_dir, landed, "*.parquet", max_files_per_trigger=1)
+        return sorted(map(tuple, stream_monthly_totals_run(spark, stream, lines, work).collect()), key=str)
+
+    def batch(upto):
+        sub = spark.createDataFrame(rows[:upto], landed.schema)
+        totals = conformed_freight_rows(sub, lines).groupBy("file_year", "file_month", "COUNTRY").agg(
+            F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("VALUE"), F.lit(0)).cast("bigint").alias("value"))
+        return sorted(map(tuple, totals.collect()), key=str)
+
+    half = len(rows) // 2
+    add_file(0, rows[:half])
+    assert run() == batch(half)
+    add_file(1, rows[half:])
+    assert run() == batch(len(rows))          # the restart picks up only the new file
+    assert run() == batch(len(rows))          # nothing new: nothing processed twice
