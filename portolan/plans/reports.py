@@ -190,8 +190,13 @@ def measure_overflow_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cast_failures(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Non-empty integer fields lost to NULL by the lenient rule."""
-    return quality.cast_failures(bound_lines(spark, source_dir))
+    """Non-empty integer fields lost to NULL by the lenient rule, written to a quarantine table
+    of their own (a fresh folder below the shared folder) and read back from it."""
+    from portolan.sources.tables import fresh_dir
+    failures = quality.cast_failures(bound_lines(spark, source_dir))
+    target = fresh_dir(spark, "quarantine")
+    failures.write.mode("overwrite").parquet(target)
+    return spark.read.schema(failures.schema).parquet(target)
 
 
 def malformed_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
