@@ -149,9 +149,16 @@ HAVING count(*) > 1
 
 
 def load_code_sheets_query(spark, source_dir: str) -> DataFrame:
-    """Typed lookup rows of the code sheet lines stored under ``source_dir``."""
+    """Typed lookup rows of the code sheet lines stored under ``source_dir``; codes listed more
+    than once in a sheet are reported to the log."""
+    import logging
+
     from portolan.sources.tables import read_source
-    return load_code_sheets(read_source(spark, source_dir, "code_sheet_lines"))
+    lookups = load_code_sheets(read_source(spark, source_dir, "code_sheet_lines"))
+    for r in lookup_key_audit(lookups).collect():
+        logging.getLogger("portolan").warning("code sheet %s lists %s %d times: %s",
+                                              r.sheet, r.key, r.listings, r.labels)
+    return lookups
 
 
 def lookup_key_audit_query(spark, source_dir: str) -> DataFrame:
