@@ -9,6 +9,7 @@ already fill their sequences, so each group is packed by one task.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from functools import lru_cache
 
@@ -19,35 +20,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from portolan.llm.bpe import parse_ranks
 from portolan.llm.columns import stored
 from portolan.llm.pieces import PieceEncoder
 
 CAPACITY = 2048
 GROUP_PIECES = 20_000
+MAX_PIECES = 800_000
+END_OF_TEXT = "<|endoftext|>"
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECES = StructType([StructField("piece", IntegerType()), StructField("start", LongType()),
                      StructField("length", LongType()), StructField("ids_crc32", LongType())])
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str):
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_str(definition)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+def _encoder(ranks: bytes):
+    """Encodes a text to little-endian 32-bit ids; the end-of-text string counts as its control token."""
+    import tiktoken
+    table = parse_ranks(ranks)
+    vocabulary = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=table,
+                                   special_tokens={END_OF_TEXT: len(table)})
+    plain = vocabulary.encode_ordinary
 
     def many(texts: list[str]):
-        for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(found.ids, "<u4").tobytes()
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in map(plain, texts)]
 
-    pieces = PieceEncoder(many)
+    pieces = PieceEncoder(many, MAX_PIECES)
 
     def encode(text: str) -> bytes:
-        # A control string inside a text is one token, so the text is not cut into pieces.
-        return b"".join(many([text])) if any(s in text for s in special) else pieces.encode(text)
+        if END_OF_TEXT in text:  # a control string is one token, so the text is not cut into pieces
+            return np.array(vocabulary.encode(text, allowed_special="all"), "<u4").tobytes()
+        return pieces.encode(text)
 
     return encode
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity: int = CAPACITY,
+def token_pieces(docs: DataFrame, ranks_path: str, end_id: int = 0, capacity: int = CAPACITY,
                  text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """One row per piece of a document's ids, ``end_id`` included.
 
@@ -56,7 +64,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capacity
     first piece can be shorter. Columns: ``keep``, then ``piece`` (from 0),
     ``start``, ``length`` and ``ids_crc32`` of the little-endian 32-bit ids.
     """
-    with open(tokenizer_path, encoding="utf-8") as f:
+    with open(ranks_path, "rb") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
     end = np.array([end_id], "<u4").tobytes()
 
@@ -157,6 +165,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length",
     return dealt.groupBy("_group").applyInPandas(run, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize all documents and pack their pieces into as few sequences as possible."""
-    return pack(token_pieces(docs, tokenizer_path, capacity=capacity), capacity)
+    return pack(token_pieces(docs, ranks_path, capacity=capacity), capacity)

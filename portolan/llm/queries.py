@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portolan.llm import bpe, packing, quality, rules, toxicity
+from portolan.llm import bpe, near_texts, near_vectors, packing, quality, repeats, rules, surrogates, toxicity
 from portolan.sources.tables import read_source
 
 
@@ -37,4 +37,29 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The place of every piece of every document in the packed training sequences."""
-    return packing.pack_documents(read_source(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack_documents(read_source(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere."""
+    return repeats.repeat_digests(read_source(spark, source_dir, "documents"))
+
+
+def surrogate_key() -> str:
+    """The secret for surrogates, from SURROGATE_KEY; without it surrogates are only as private as this default."""
+    return os.environ.get("SURROGATE_KEY", "portolan")
+
+
+def documents_with_surrogates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents with personal data and secrets replaced."""
+    return surrogates.replace_entities(read_source(spark, source_dir, "documents"), surrogate_key())
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings."""
+    return near_vectors.group_near_vectors(read_source(spark, source_dir, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word pairs."""
+    return near_texts.group_near_texts(read_source(spark, source_dir, "documents"), shingle_words=2).drop("_text")
