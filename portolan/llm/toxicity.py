@@ -95,7 +95,9 @@ class ToxicityModel:
     def __init__(self, texts: list[str], labels: np.ndarray):
         self.stems = learn_stems(texts, labels)
         self.symbols: dict[str, str] = {}
-        self.weights = fit_logistic(np.array([self.measure(t) for t in texts]).reshape(len(texts), -1), labels.astype(float))
+        self.weights = fit_logistic(self.measures(texts), labels.astype(float))
+        if not len(texts):
+            self.weights[-1] = -5.0  # without labels nothing is called toxic
 
     def __getstate__(self):
         return self.__dict__ | {"symbols": {}}
@@ -123,8 +125,11 @@ class ToxicityModel:
         return [*(np.log1p(k) for k in kinds), np.log1p(concerned), min(1.0, 20 * armed / n), float(armed > 1),
                 np.log1p(n) * (armed > 0)]
 
+    def measures(self, texts: list[str]) -> np.ndarray:
+        return np.array([self.measure(t) for t in texts]).reshape(len(texts), len(WEIGHED) + 4)
+
     def score(self, texts: list[str]) -> np.ndarray:
-        x = np.array([self.measure(t) for t in texts]).reshape(len(texts), -1)
+        x = self.measures(texts)
         return sigmoid(x @ self.weights[:-1] + self.weights[-1])
 
 
