@@ -37,33 +37,15 @@ def partition_row_numbers(table: DataFrame, max_partitions: int | None = None) -
 def sample_rows_per_month(table: DataFrame, k: int = 100, seed: int | None = None) -> DataFrame:
     """A uniform random sample of ``min(k, rows)`` rows of every file period, without replacement.
 
-    Every row gets a pseudo-random key from a hash of its identity and the
-    seed, and the ``k`` smallest keys of each period are kept. Instead of
-    sorting whole periods, a per-period threshold first keeps a few more than
-    ``k`` rows (chosen so that fewer than ``k`` survive only with negligible
-    probability); periods where that still happens are redone without the
-    threshold, so the result is always exact.
+    Every row gets a pseudo-random key from a hash of its identity and the seed,
+    and the ``k`` smallest keys of each period are kept. Spark applies the limit
+    in each task before the shuffle, so a period sends at most ``k`` rows a task.
     """
     seed = random.randrange(1 << 31) if seed is None else seed
-    keyed = table.select(*SAMPLE_COLUMNS).withColumn(
-        "_u", F.xxhash64(F.lit(seed), "file_year", "file_month", "INDEX").bitwiseAND(F.lit((1 << 53) - 1))
-        .cast("double") / float(1 << 53))
-    counts = keyed.groupBy("file_year", "file_month").agg(F.count(F.lit(1)).alias("_n"))
-    margin = k + 6 * k ** 0.5 + 20
-    thresholds = counts.withColumn("_t", F.least(F.lit(1.0), F.lit(margin) / F.col("_n")))
-    periods = ["file_year", "file_month"]
-    candidates = keyed.join(F.broadcast(thresholds), periods).filter(F.col("_u") < F.col("_t"))
-    short = (candidates.groupBy(*periods).agg(F.count(F.lit(1)).alias("_kept"))
-             .join(F.broadcast(thresholds), periods)
-             .filter(F.col("_kept") < F.least(F.lit(k), F.col("_n"))).select(*periods))
-    redo = short.count()
-    if redo:
-        candidates = candidates.unionByName(
-            keyed.join(F.broadcast(short), periods).join(F.broadcast(thresholds), periods)
-            .filter(F.col("_u") >= F.col("_t")))
-    order = Window.partitionBy(*periods).orderBy("_u", "INDEX")
-    picked = candidates.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= k)
-    return picked.select(*SAMPLE_COLUMNS)
+    drawn = F.xxhash64(F.lit(seed), "file_year", "file_month", "INDEX")
+    order = Window.partitionBy("file_year", "file_month").orderBy("_u", "INDEX")
+    keyed = table.select(*SAMPLE_COLUMNS).withColumn("_u", drawn)
+    return keyed.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= k).select(*SAMPLE_COLUMNS)
 
 
 def _sql():

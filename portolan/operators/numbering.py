@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from portolan.sources.tables import fresh_dir
+
 # Rows of the offset table are at most partitions + batches - 1; below this it
 # is broadcast, above it joined by shuffle.
 MAX_BROADCAST_OFFSETS = 1_000_000
@@ -35,12 +37,17 @@ def number_rows(df: DataFrame, batch_by: list[str], order_by: list[Column], name
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(b).asc_nulls_first() for b in batch_by] + list(order_by)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Offsets and output both read these tags, so they are stored: planned twice,
+    # the sampled ranges could differ and rows would be lost or numbered twice.
     # The partition id sits in the upper bits of the generated id and the
     # record's place in its (sorted) partition in the lower bits.
     tagged = ranged.withColumns({
         "_part": F.spark_partition_id(),
         "_seq": F.monotonically_increasing_id(),
     })
+    work = fresh_dir(spark, "numbered")
+    tagged.write.parquet(work)
+    tagged = spark.read.schema(tagged.schema).parquet(work)
     firsts = tagged.groupBy("_part", *batch_by).agg(
         F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy(*batch_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -40,7 +40,7 @@ def duplicate_record_report(rows: DataFrame) -> DataFrame:
     keys = ["file_year", "file_month", *RECORD_COLUMNS]
     groups = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct("path").alias("files"))
-    return groups.filter(F.col("copies") > 1).select(*keys, "copies", "files", F.col("VALUE").alias("value"))
+    return groups.filter(F.col("copies") > 1)
 
 
 def misfiled_row_report(rows: DataFrame) -> DataFrame:
@@ -192,8 +192,7 @@ COLUMN_PROFILE_BY_MONTH_SQL = _over_conformed("\nUNION ALL\n".join(
     for c in RECORD_COLUMNS))
 
 DUPLICATE_RECORD_REPORT_SQL = _over_conformed(f"""
-SELECT file_year, file_month, {", ".join(RECORD_COLUMNS)}, count(*) AS copies, count(DISTINCT path) AS files,
-       VALUE AS value
+SELECT file_year, file_month, {", ".join(RECORD_COLUMNS)}, count(*) AS copies, count(DISTINCT path) AS files
 FROM conformed GROUP BY ALL HAVING count(*) > 1""")
 
 MISFILED_ROW_REPORT_SQL = _over_conformed("""

@@ -9,7 +9,6 @@ months over many tasks (see ``operators.numbering``).
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +30,6 @@ from portolan.sources.catalog import current_file_catalog, monthly_files
 from portolan.sources.freight_lines import CONFORMED_FREIGHT_ROWS_SQL, conformed_freight_rows, file_layouts
 from portolan.sources.tables import fresh_dir, read_periods, read_source, write_periods
 
-log = logging.getLogger("portolan")
 
 
 def canonical_schema() -> StructType:
@@ -87,8 +85,9 @@ def consolidate(landed_files: DataFrame, freight_lines: DataFrame, output_root:
                 partitions: int | None = None) -> Consolidation:
     """Run the first job. With ``output_root`` the months are written and read back.
 
-    Reports months without input and per-file column drift to the log, and
-    logs the final schema.
+    A run with ``output_root`` also stores the reports on months without input
+    and on columns missing from or added to each file, and prints the months
+    without input, the place of the reports and the final schema.
     """
     catalog = current_file_catalog(landed_files, first_year, last_year)
     files = monthly_files(catalog)
@@ -96,24 +95,28 @@ def consolidate(landed_files: DataFrame, freight_lines: DataFrame, output_root:
     # Monthly files lie in the year span, so there are at most 12 batches per year.
     table = key_rows(conformed, max_batches=(last_year - first_year + 1) * 12,
                      partitions=partitions or partitions_for(freight_lines))
-    coverage = period_coverage_report(files, conformed, first_year, last_year)
     drift = schema_drift_report(file_layouts(files, freight_lines, broadcast_files=fits_broadcast(landed_files)))
+    spark = landed_files.sparkSession
     if output_root is not None:
         write_periods(table, output_root)
         table = read_periods(table.sparkSession, output_root, canonical_schema()).select(*CANONICAL_COLUMNS)
-    _report(coverage, drift, table)
+    coverage = period_coverage_report(files, conformed if output_root is None else table, first_year, last_year)
+    if output_root is not None:
+        reports = fresh_dir(spark, "consolidation-reports")
+        coverage.write.parquet(f"{reports}/coverage")
+        drift.write.parquet(f"{reports}/drift")
+        coverage, drift = (spark.read.schema(df.schema).parquet(f"{reports}/{name}")
+                           for df, name in ((coverage, "coverage"), (drift, "drift")))
+        _report(coverage, reports, table)
     return Consolidation(table=table, coverage=coverage, drift=drift)
 
 
-def _report(coverage: DataFrame, drift: DataFrame, table: DataFrame) -> None:
-    if not log.isEnabledFor(logging.INFO):
-        return
+def _report(coverage: DataFrame, reports: str, table: DataFrame) -> None:
     empty = [f"{r.file_year}-{r.file_month:02d}" for r in
              coverage.filter(~F.col("has_input")).orderBy("file_year", "file_month").collect()]
-    log.info("months without input: %s", ", ".join(empty) or "none")
-    for r in drift.filter((F.col("n_missing") > 0) | (F.col("n_extra") > 0)).toLocalIterator():
-        log.info("%s: missing %s, extra %s", r.path, r.missing, r.extra)
-    log.info("canonical schema:\n%s", table.schema.treeString())
+    print(f"months without input: {', '.join(empty) or 'none'}")
+    print(f"coverage and column drift: {reports}")
+    table.printSchema()
 
 
 def consolidate_monthly_files(spark: SparkSession, source_dir: str) -> DataFrame:

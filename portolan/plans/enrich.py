@@ -88,10 +88,9 @@ def enrich_and_publish_table(facts: DataFrame, code_sheet_lines: DataFrame, targ
     observed = facts.observe(counted, F.count(F.lit(1)).alias("rows"))
     published = enrich(observed, lookups)
     publish_table(published, target, fmt, options)
-    log.info("fact rows before decoding: %s", counted.get.get("rows"))
+    print(f"fact rows before decoding: {counted.get.get('rows')}")
     result = spark.read.format(fmt).load(target) if "/" in target else spark.table(target)
-    if log.isEnabledFor(logging.INFO):
-        log.info("preview:\n%s", "\n".join(str(r) for r in preview(result).collect()))
+    preview(result).show(truncate=False)
     return result
 
 

@@ -45,10 +45,16 @@ INDEX_SCHEMA = StructType([
 LANDED_SCHEMA = StructType(INDEX_SCHEMA.fields + [StructField("content", StringType())])
 
 
-def latest_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The newest ``batch=<id>`` snapshot below ``root``; empty when there is none."""
+def latest_snapshot(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The newest ``batch=<id>`` snapshot below ``root``; empty when there is none.
+
+    A batch builds on the newest snapshot ``before`` its own id, so that a
+    replayed batch does not add to what it wrote the first time.
+    """
     with_batch = StructType(schema.fields + [StructField("batch", LongType())])
     stored = read_periods(spark, root, with_batch)
+    if before is not None:
+        stored = stored.filter(F.col("batch") < before)
     newest = stored.agg(F.max("batch")).first()[0]
     if newest is None:
         return spark.createDataFrame([], schema)
@@ -86,7 +92,7 @@ def stream_monthly_totals_run(spark: SparkSession, landed_stream: DataFrame, fre
         delta = signed_rows(changes, freight_lines).groupBy("file_year", "file_month", "COUNTRY").agg(
             F.sum("sign").cast("bigint").alias("rows"),
             F.coalesce(F.sum(F.col("sign") * F.col("VALUE")), F.lit(0)).cast("bigint").alias("value"))
-        previous = latest_snapshot(spark, totals_root, TOTALS_SCHEMA)
+        previous = latest_snapshot(spark, totals_root, TOTALS_SCHEMA, before=batch_id)
         merged = previous.unionByName(delta).groupBy("file_year", "file_month", "COUNTRY").agg(
             F.sum("rows").cast("bigint").alias("rows"), F.sum("value").cast("bigint").alias("value"))
         write_snapshot(merged.filter(F.col("rows") > 0).coalesce(1), totals_root, batch_id)
@@ -107,7 +113,7 @@ def stream_landed_files_run(spark: SparkSession, landed_stream: DataFrame, freig
 
     def apply(changes: DataFrame, batch_id: int) -> None:
         changes = changes.persist()
-        previous = latest_snapshot(spark, current_root, CURRENT_SCHEMA)
+        previous = latest_snapshot(spark, current_root, CURRENT_SCHEMA, before=batch_id)
         retired = changes.filter(F.col("sign") < 0).select("generation")
         added = changes.filter(F.col("sign") > 0).select(*CURRENT_SCHEMA.names)
         current = previous.unionByName(added).join(retired, "generation", "left_anti").select(*CURRENT_SCHEMA.names)
@@ -142,7 +148,7 @@ def stream_release_archives_run(spark: SparkSession, archive_stream: DataFrame,
         entries = archives.expand_archives(batch).persist()
         write_snapshot(entries.filter(F.col("status") == "corrupt").select(
             "archive_name", "member", "n_bytes", "fetched_at"), f"{work}/corrupt", batch_id)
-        previous = latest_snapshot(spark, index_root, INDEX_SCHEMA)
+        previous = latest_snapshot(spark, index_root, INDEX_SCHEMA, before=batch_id)
         fresh = archives.winning_members(entries)
         merged = previous.unionByName(fresh.select(*INDEX_SCHEMA.names)).groupBy("path").agg(
             F.max(F.struct("archive_name", "member", "n_bytes")).alias("w")).select(
@@ -163,18 +169,26 @@ def stream_release_archives_run(spark: SparkSession, archive_stream: DataFrame,
         ["path", "archive_name", "member"]), ["path", "archive_name", "member"]).select(*LANDED_SCHEMA.names)
 
 
+def read_table_stream(spark: SparkSession, source_dir: str, name: str, like: DataFrame) -> DataFrame:
+    """A stream of a source table, stored as one file or as a folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return read_stream(spark, path.toString(), like)
+    return read_stream(spark, source_dir, like, f"{name}.parquet")
+
+
 # Entry points over a folder of source tables; work folders are fresh per run.
 def stream_late_file_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the landing log and alert on versions landing more than 90 days after month end."""
     landed = read_source(spark, source_dir, "landed_files")
-    stream = read_stream(spark, source_dir, landed, "landed_files.parquet")
+    stream = read_table_stream(spark, source_dir, "landed_files", landed)
     return stream_late_file_alerts_run(spark, stream, fresh_dir(spark, "late-alerts"))
 
 
 def stream_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the landing log and keep monthly totals per partner country current."""
     landed = read_source(spark, source_dir, "landed_files")
-    stream = read_stream(spark, source_dir, landed, "landed_files.parquet")
+    stream = read_table_stream(spark, source_dir, "landed_files", landed)
     return stream_monthly_totals_run(spark, stream, read_source(spark, source_dir, "freight_lines"),
                                      fresh_dir(spark, "monthly-totals"))
 
@@ -182,7 +196,7 @@ def stream_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the landing log and keep a stored canonical table current."""
     landed = read_source(spark, source_dir, "landed_files")
-    stream = read_stream(spark, source_dir, landed, "landed_files.parquet")
+    stream = read_table_stream(spark, source_dir, "landed_files", landed)
     return stream_landed_files_run(spark, stream, read_source(spark, source_dir, "freight_lines"),
                                    fresh_dir(spark, "canonical"), fresh_dir(spark, "stream-landing"))
 
@@ -190,6 +204,6 @@ def stream_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_release_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the release archives and land their CSV members."""
     archives_table = read_source(spark, source_dir, "release_archives")
-    stream = read_stream(spark, source_dir, archives_table, "release_archives.parquet")
+    stream = read_table_stream(spark, source_dir, "release_archives", archives_table)
     return stream_release_archives_run(spark, stream, fresh_dir(spark, "landing"),
                                        fresh_dir(spark, "stream-archives"))
