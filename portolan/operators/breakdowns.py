@@ -69,11 +69,12 @@ def country_mode_trade_cube(rows: DataFrame) -> DataFrame:
     dims = ["COUNTRY", "DISAGMOT", "trade_type"]
     subsets = [[d for d, bit in zip(dims, mask) if bit == "0"]
                for mask in (format(i, "03b") for i in range(8))]
-    with_tt = rows.select("file_year", "COUNTRY", "DISAGMOT", trade_type().alias("trade_type"), "VALUE")
-    cube = with_tt.groupingSets([["file_year", *s] for s in subsets], "file_year", *dims).agg(
+    finest = rows.groupBy("file_year", "COUNTRY", "DISAGMOT", trade_type().alias("trade_type")).agg(
+        F.sum("VALUE").alias("VALUE"), F.count(F.lit(1)).alias("_rows"))
+    cube = finest.groupingSets([["file_year", *s] for s in subsets], "file_year", *dims).agg(
         F.concat(*[F.grouping(d).cast("string") for d in dims]).alias("grouping"),
         value_or_zero().alias("value"),
-        F.count(F.lit(1)).alias("rows"))
+        F.sum("_rows").alias("rows"))
     return cube.select("file_year", "grouping", *dims, "value", "rows")
 
 
@@ -86,13 +87,13 @@ def port_states(lookups: DataFrame) -> DataFrame:
 def state_port_rollup(rows: DataFrame, lookups: DataFrame) -> DataFrame:
     """Yearly value by port within the port's US state, with state subtotals and a grand total."""
     states = F.broadcast(port_states(lookups))
-    located = rows.join(states, rows["DEPE"] == states["code_text"], "left").select(
-        "file_year", "port_state", "DEPE", "VALUE")
+    by_port = rows.groupBy("file_year", "DEPE").agg(F.sum("VALUE").alias("VALUE"), F.count(F.lit(1)).alias("_rows"))
+    located = by_port.join(states, by_port["DEPE"] == states["code_text"], "left")
     sets = [["file_year", "port_state", "DEPE"], ["file_year", "port_state"], ["file_year"]]
     rolled = located.groupingSets(sets, "file_year", "port_state", "DEPE").agg(
         (F.grouping("port_state") * 2 + F.grouping("DEPE")).alias("_level"),
         value_or_zero().alias("value"),
-        F.count(F.lit(1)).alias("rows"))
+        F.sum("_rows").alias("rows"))
     level = (F.when(F.col("_level") == 0, F.lit("port")).when(F.col("_level") == 1, F.lit("state"))
              .otherwise(F.lit("all")))
     return rolled.select("file_year", level.alias("level"), "port_state", "DEPE", "value", "rows")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from portolan.functions.text import strip_line
 from portolan.operators.audit import data_line_counts, month_calendar
 from portolan.operators.joins import checked_broadcast
-from portolan.sources.catalog import current_file_catalog, path_period
+from portolan.sources.catalog import CURRENT_FILE_CATALOG_SQL, current_file_catalog, path_period, selection_reason
 from portolan.sources.freight_lines import bind_lines, conform_bound
 
 MICROS_PER_DAY = 86_400_000_000
@@ -72,15 +72,20 @@ def file_revision_diff(landed_files: DataFrame, freight_lines: DataFrame) -> Dat
         whole_days(F.col("old_landed_at"), F.col("new_landed_at")).alias("lag_days"))
 
 
+def monthly_paths(df: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``path`` is a monthly file, with its ``file_year`` and ``file_month``."""
+    parts = path_period(F.col("path"))
+    return df.filter(selection_reason(parts["basename"], parts["file_year"], parts["file_month"]) == "selected").withColumns(
+        {name: parts[name] for name in ("file_year", "file_month")})
+
+
 def landing_delay_report(landed_files: DataFrame) -> DataFrame:
     """Per month: first and last landing of its files, delay after month end, versions and revised paths."""
-    catalog = current_file_catalog(landed_files).filter("monthly").select("path", "file_year", "file_month",
-                                                                          "versions")
-    versions = landed_files.select("path", "landed_at").join(F.broadcast(catalog), "path")
-    per_month = versions.groupBy("file_year", "file_month").agg(
-        F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"),
-        F.count(F.lit(1)).alias("versions"),
-        F.count_distinct(F.when(F.col("versions") > 1, F.col("path"))).alias("revised_paths"))
+    per_path = landed_files.groupBy("path").agg(
+        F.min("landed_at").alias("first"), F.max("landed_at").alias("last"), F.count(F.lit(1)).alias("n"))
+    per_month = monthly_paths(per_path).groupBy("file_year", "file_month").agg(
+        F.min("first").alias("first_landed"), F.max("last").alias("last_landed"),
+        F.sum("n").alias("versions"), F.count_if(F.col("n") > 1).alias("revised_paths"))
     return per_month.select(
         "file_year", "file_month", "first_landed", "last_landed",
         whole_days(month_end(F.col("file_year"), F.col("file_month")), F.col("first_landed")).alias("delay_days"),
@@ -109,7 +114,6 @@ def family_completeness(landed_files: DataFrame, freight_lines: DataFrame, first
 def _sql():
     from portolan.functions.reference_sql import bom_sql, field_sql, strip_cr_sql, tokens_sql, unquote_sql
     from portolan.schema import RAW_SCHEMA
-    from portolan.sources.catalog import CURRENT_FILE_CATALOG_SQL
     positions = ", ".join(
         f"list_position(list_transform(header_names, lambda x: upper(x)), '{n.upper()}') AS pos_{n}"
         for n in RAW_SCHEMA.names)
@@ -182,14 +186,12 @@ FILE_REVISION_DIFF_SQL, LANDING_DELAY_REPORT_SQL, FAMILY_COMPLETENESS_SQL = _sql
 
 
 def revision_impact_by_month(landed_files: DataFrame, freight_lines: DataFrame) -> DataFrame:
-    """Per file period: how many of its files were revised and how the revisions moved the data.
+    """Per file period: how many of its monthly files were revised and how the revisions moved the data.
 
     From the revision diff of every revised path (newest version against the one
     before it): lines added and removed, VALUE before and after, and the change.
     """
-    diffs = file_revision_diff(landed_files, freight_lines)
-    parts = path_period(F.col("path"))
-    per_month = diffs.groupBy(parts["file_year"].alias("file_year"), parts["file_month"].alias("file_month")).agg(
+    per_month = monthly_paths(file_revision_diff(landed_files, freight_lines)).groupBy("file_year", "file_month").agg(
         F.count(F.lit(1)).alias("revised_files"),
         F.sum("added").cast("bigint").alias("lines_added"),
         F.sum("removed").cast("bigint").alias("lines_removed"),
@@ -199,11 +201,12 @@ def revision_impact_by_month(landed_files: DataFrame, freight_lines: DataFrame)
 
 
 REVISION_IMPACT_BY_MONTH_SQL = f"""
-WITH diffs AS ({FILE_REVISION_DIFF_SQL})
+WITH catalog AS ({CURRENT_FILE_CATALOG_SQL}),
+diffs AS ({FILE_REVISION_DIFF_SQL})
 SELECT TRY_CAST(regexp_extract(path, '^raw/csv/([0-9]+)/', 1) AS INTEGER) AS file_year,
        TRY_CAST(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '_([0-9]{{2}})', 1) AS INTEGER) AS file_month,
        count(*) AS revised_files, CAST(sum(added) AS BIGINT) AS lines_added,
        CAST(sum(removed) AS BIGINT) AS lines_removed, CAST(sum(old_value) AS BIGINT) AS old_value,
        CAST(sum(new_value) AS BIGINT) AS new_value, CAST(sum(new_value) - sum(old_value) AS BIGINT) AS value_change
-FROM diffs GROUP BY ALL
+FROM diffs WHERE path IN (SELECT path FROM catalog WHERE monthly) GROUP BY ALL
 """

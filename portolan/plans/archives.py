@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portolan.sources import archives
 from portolan.sources.tables import fresh_dir, read_source
 
-log = logging.getLogger("portolan")
-
 
 def archive_member_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every member of every release archive, nested archives opened."""
@@ -30,12 +27,16 @@ def corrupt_archive_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def land_archives(release_archives: DataFrame, landing_root: str) -> DataFrame:
     """Unpack, choose winners, write every landed member below ``landing_root``; the landed rows.
 
-    Archives that do not open are logged and land nothing.
+    Archives that do not open and damaged members land nothing. They are stored
+    as a table of their own, whose place is printed with their number.
     """
-    for r in archives.corrupt_archive_report(release_archives).collect():
-        log.warning("archive %s%s does not open (%s bytes)", r.archive_name,
-                    f" member {r.member}" if r.member else "", r.n_bytes)
-    landed = archives.land_release_archives(release_archives).checkpoint()
+    spark = release_archives.sparkSession
+    listing, unread = fresh_dir(spark, "archive-members"), fresh_dir(spark, "unreadable-members")
+    archives.expand_archives(release_archives, verify=True).write.parquet(listing)
+    entries = spark.read.parquet(listing)
+    entries.filter(F.col("error").isNotNull()).write.parquet(unread)
+    print(f"unreadable archives and members: {spark.read.parquet(unread).count()}, listed in {unread}")
+    landed = archives.land_release_archives(release_archives, entries=entries).checkpoint()
     archives.write_landed_members(landed, landing_root).count()
     return landed
 
@@ -61,7 +62,8 @@ def consolidate_landed(spark: SparkSession, landing_root: str, output_root: str,
     first_year = first_year or FIRST_YEAR
     last_year = last_year or LAST_YEAR
     rows = conformed_csv_tree(spark, landing_root, first_year, last_year)
-    write_periods(key_rows(rows, max_batches=(last_year - first_year + 1) * 12), output_root)
+    months = [(year, month) for year in range(first_year, last_year + 1) for month in range(1, 13)]
+    write_periods(key_rows(rows, max_batches=len(months)), output_root, periods=months)
     return read_periods(spark, output_root, canonical_schema()).select(*CANONICAL_COLUMNS)
 
 

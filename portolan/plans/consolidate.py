@@ -98,7 +98,8 @@ def consolidate(landed_files: DataFrame, freight_lines: DataFrame, output_root:
     drift = schema_drift_report(file_layouts(files, freight_lines, broadcast_files=fits_broadcast(landed_files)))
     spark = landed_files.sparkSession
     if output_root is not None:
-        write_periods(table, output_root)
+        months = [(year, month) for year in range(first_year, last_year + 1) for month in range(1, 13)]
+        write_periods(table, output_root, periods=months)
         table = read_periods(table.sparkSession, output_root, canonical_schema()).select(*CANONICAL_COLUMNS)
     coverage = period_coverage_report(files, conformed if output_root is None else table, first_year, last_year)
     if output_root is not None:

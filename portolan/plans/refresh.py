@@ -112,7 +112,7 @@ def refresh_periods(landed_files: DataFrame, freight_lines: DataFrame, stored_ro
     log.info("months changed since %s: %s", since, months)
     if not months:
         return spark.createDataFrame([], canonical_schema())
-    write_periods(keyed_months(landed_files, freight_lines, months, first_year, last_year), stored_root)
+    write_periods(keyed_months(landed_files, freight_lines, months, first_year, last_year), stored_root, periods=months)
     stored = read_periods(spark, stored_root, canonical_schema())
     return stored.filter(months_filter(months)).select(*CANONICAL_COLUMNS)
 
@@ -131,13 +131,13 @@ def record_commits(spark: SparkSession, root: str, months: list[tuple[int, int]]
 
 
 def consolidate_resumable(landed_files: DataFrame, freight_lines: DataFrame, root: str,
-                          months_per_job: int | None = None, first_year: int = FIRST_YEAR,
+                          months_per_job: int = 12, first_year: int = FIRST_YEAR,
                           last_year: int = LAST_YEAR) -> DataFrame:
     """Consolidate into ``root``, skipping months a previous run committed.
 
     Every month without a commit record (missing, or partly written by a
     stopped run) is recomputed and replaces its dataset whole; after each
-    write its months are recorded in ``<root>/_commits``. Running again after
+    job of ``months_per_job`` months these are recorded in ``<root>/_commits``. Running again after
     success changes nothing. Returns the stored table.
     """
     spark = landed_files.sparkSession
@@ -146,11 +146,10 @@ def consolidate_resumable(landed_files: DataFrame, freight_lines: DataFrame, roo
     done = committed_months(spark, root)
     pending = [m for m in wanted if m not in done]
     log.info("resuming consolidation: %d months committed, %d to write", len(wanted) - len(pending), len(pending))
-    step = months_per_job or max(len(pending), 1)
     run_id = f"run-{int(time.time() * 1000)}"
-    for start in range(0, len(pending), step):
-        chunk = pending[start:start + step]
-        write_periods(keyed_months(landed_files, freight_lines, chunk, first_year, last_year), root)
+    for start in range(0, len(pending), months_per_job):
+        chunk = pending[start:start + months_per_job]
+        write_periods(keyed_months(landed_files, freight_lines, chunk, first_year, last_year), root, periods=chunk)
         record_commits(spark, root, chunk, run_id)
     return read_periods(spark, root, canonical_schema()).select(*CANONICAL_COLUMNS)
 
@@ -180,7 +179,7 @@ def upsert_published(landed_files: DataFrame, freight_lines: DataFrame, code_she
     if months:
         facts = keyed_months(landed_files, freight_lines, months, first_year, last_year)
         rows = enrich_with_batches(facts, load_code_sheets(code_sheet_lines))
-        write_periods(rows, published_root)
+        write_periods(rows, published_root, periods=months)
     covered = landed_files.agg(F.max("landed_at").alias("covered_until"))
     (covered.withColumn("published_at", F.current_timestamp())
      .withColumn("months", F.lit(len(months))).coalesce(1)

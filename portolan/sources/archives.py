@@ -48,7 +48,7 @@ ENTRY_SCHEMA = StructType([
 
 
 
-def _expander(max_depth: int, wanted_column: str | None):
+def _expander(max_depth: int, wanted_column: str | None, verify: bool = False):
     """The per-partition function of the expansion.
 
     Everything it calls is defined inside it, so the closure travels to the
@@ -60,6 +60,14 @@ def _expander(max_depth: int, wanted_column: str | None):
     def kind_of(name):
         return "csv" if name.endswith(".csv") else "zip" if name.endswith(".zip") else "other"
 
+    def damage(archive, info):
+        try:
+            with archive.open(info) as stream:
+                while stream.read(1 << 20):
+                    pass
+        except Exception as error:  # wrong checksum, broken compression or an encrypted member
+            return f"{type(error).__name__}: {error}"
+
     def walk(data, chain, depth, wanted, emit):
         with zipfile.ZipFile(io.BytesIO(data)) as archive:
             for info in archive.infolist():
@@ -67,10 +75,12 @@ def _expander(max_depth: int, wanted_column: str | None):
                 member = separator.join(chain + [name])
                 kind = kind_of(name)
                 basename = name.rsplit("/", 1)[-1]
-                content = None
+                content = error = None
+                if verify and kind == "csv" and not info.is_dir():
+                    error = damage(archive, info)
                 if wanted is not None and member in wanted and not info.is_dir():
                     content = archive.read(info)
-                emit("member", member, depth, basename, kind, info.file_size, None, content)
+                emit("member", member, depth, basename, kind, info.file_size, error, content)
                 if kind == "zip" and depth < max_depth and not info.is_dir():
                     try:
                         walk(archive.read(info), chain + [name], depth + 1, wanted, emit)
@@ -101,14 +111,15 @@ def _expander(max_depth: int, wanted_column: str | None):
     return expand
 
 
-def expand_archives(release_archives: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def expand_archives(release_archives: DataFrame, max_depth: int = MAX_DEPTH, verify: bool = False) -> DataFrame:
     """One row per member entry of every archive, nested archives opened up to ``max_depth``.
 
     Columns of ``ENTRY_SCHEMA`` without content; ``status`` is ``'corrupt'``
-    for an archive (outer: ``member`` NULL) that cannot be read as a ZIP.
+    for an archive (outer: ``member`` NULL) that cannot be read as a ZIP. With
+    ``verify`` every CSV member is read, and ``error`` says why a damaged one cannot be.
     """
     source = release_archives.select("archive_name", "fetched_at", "content")
-    return source.mapInPandas(_expander(max_depth, None), ENTRY_SCHEMA).drop("content")
+    return source.mapInPandas(_expander(max_depth, None, verify), ENTRY_SCHEMA).drop("content")
 
 
 def archive_member_inventory(release_archives: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
@@ -130,8 +141,11 @@ def landing_year(archive_name: F.Column) -> F.Column:
 
 
 def landing_candidates(entries: DataFrame) -> DataFrame:
-    """CSV members (folders discarded) with the path they land on: ``raw/csv/<year>/<basename>``."""
-    csv = entries.filter((F.col("status") == "member") & (F.col("kind") == "csv")
+    """CSV members (folders discarded) with the path they land on: ``raw/csv/<year>/<basename>``.
+
+    A member known to be damaged lands nothing, so it is no candidate.
+    """
+    csv = entries.filter((F.col("status") == "member") & (F.col("kind") == "csv") & F.col("error").isNull()
                          & ~F.col("member").endswith("/"))
     return csv.select(
         F.concat(F.lit("raw/csv/"), landing_year(F.col("archive_name")).cast("string"), F.lit("/"),
@@ -165,26 +179,36 @@ def winning_members(entries: DataFrame) -> DataFrame:
 def extract_members(release_archives: DataFrame, winners: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Extract the members listed in ``winners`` (path, archive_name, member, n_bytes) as UTF-8 text.
 
+    Bytes that are not UTF-8 become U+FFFD.
+
     Only archives holding a listed member are expanded again, and only listed
     members are read; the member list per archive is broadcast when small.
     """
     source = release_archives.select("archive_name", "fetched_at", "content")
     per_archive = winners.groupBy("archive_name").agg(F.collect_list("member").alias("wanted_members"))
-    holding = source.join(checked_broadcast(per_archive), "archive_name")
+    holding = source.join(checked_broadcast(per_archive, bound=release_archives), "archive_name")
     extracted = holding.mapInPandas(_expander(max_depth, "wanted_members"), ENTRY_SCHEMA).filter(
         F.col("content").isNotNull()).select("archive_name", "member", "content")
     landed = winners.join(extracted, ["archive_name", "member"])
     return landed.select("path", "archive_name", "member", "n_bytes",
-                         F.decode("content", "UTF-8").alias("content"))
+                         F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+
+
+def damaged_members(entries: DataFrame) -> DataFrame:
+    """CSV members of verified ``entries`` that cannot be read, with the reason."""
+    return entries.filter((F.col("status") == "member") & F.col("error").isNotNull()).select(
+        "archive_name", "member", "n_bytes", "error")
 
 
-def land_release_archives(release_archives: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
+def land_release_archives(release_archives: DataFrame, max_depth: int = MAX_DEPTH,
+                          entries: DataFrame | None = None) -> DataFrame:
     """One row per landed path: the winning member's archive, name chain, size and UTF-8 text.
 
     The winners are chosen on metadata; the archives holding winners are then
-    expanded again, extracting only those members.
+    expanded again, extracting only those members. ``entries`` are verified
+    entries of the archives, where the caller has them already.
     """
-    winners = winning_members(expand_archives(release_archives, max_depth))
+    winners = winning_members(entries or expand_archives(release_archives, max_depth, verify=True))
     return extract_members(release_archives, winners, max_depth)
 
 

@@ -40,6 +40,11 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return files.withColumn("path", F.substring(F.col("file"), len(prefix) + 1, 1 << 20))
 
 
+def _plain(uri: F.Column) -> F.Column:
+    """``uri`` as a file listing writes it: the reader's own paths encode spaces and other characters."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def _first_lines():
     def read(batches):
         from pyarrow import fs as pafs
@@ -117,7 +122,7 @@ def read_drifting_csv(spark: SparkSession, files: DataFrame, schema: StructType
         text_schema = StructType([StructField(f"c{i}", StringType()) for i in range(len(names))])
         scanned = (spark.read.schema(text_schema).option("header", True).option("enforceSchema", True)
                    .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
-                   .csv(paths).withColumn("file", F.col("_metadata.file_path")))
+                   .csv(paths).withColumn("file", _plain(F.col("_metadata.file_path"))))
         frames.append(conform_frame(scanned, names, schema, keep=("file",)))
     if not frames:
         empty = StructType([StructField("file", StringType())] + list(schema.fields))

@@ -31,7 +31,6 @@ from portolan.functions.text import (
 from portolan.operators.joins import fits_broadcast
 from portolan.schema import FIRST_YEAR, LAST_YEAR, RAW_SCHEMA, RECORD_COLUMNS
 from portolan.sources.catalog import CURRENT_FILE_CATALOG_SQL, current_file_catalog, monthly_files
-from portolan.sources.tables import spread
 
 
 def position_column(name: str) -> str:
@@ -89,17 +88,22 @@ def bound_data_lines(landed_files: DataFrame, freight_lines: DataFrame,
 
 
 def bind_lines(files: DataFrame, freight_lines: DataFrame, schema: StructType = RAW_SCHEMA,
-               bound: DataFrame | None = None) -> DataFrame:
+               bound: DataFrame | None = None, min_partitions: int | None = None) -> DataFrame:
     """Data lines of the given object versions (``generation``, ``path`` and period columns),
     each joined to its own version's layout, with ``tokens`` added.
 
     The per-file tables are broadcast when their row count, or that of
     ``bound`` (a table with at least one row per file, such as the landing
     log, whose count Parquet answers from file footers), is small enough.
+    One task parses one row group of a stored table. ``min_partitions`` deals
+    the lines out over more tasks, at the price of a shuffle of all text; it is
+    only worth it for a table stored as a few large row groups.
     """
     small = fits_broadcast(bound if bound is not None else files)
     layouts = file_layouts(files, freight_lines, schema, broadcast_files=small)
-    data = spread(freight_lines.filter(F.col("line_no") >= 2))
+    data = freight_lines.filter(F.col("line_no") >= 2)
+    if min_partitions:
+        data = data.repartition(min_partitions)
     bound_lines = data.join(F.broadcast(layouts) if small else layouts, "generation")
     return bound_lines.withColumn("tokens", csv_tokens(strip_line("line")))
 

@@ -36,18 +36,39 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def write_periods(df: DataFrame, root: str, by: tuple[str, ...] = ("file_year", "file_month"),
-                  max_records_per_file: int | None = None) -> None:
+                  max_records_per_file: int | None = None, periods: list[tuple] | None = None) -> None:
     """Store ``df`` as Parquet partitioned by ``by``, replacing only the periods present in ``df``.
 
     Dynamic partition overwrite: every period that has rows in ``df`` is
     replaced whole and all other stored periods are left untouched. The rows
     keep their partitioning, so no shuffle is added before the write.
+
+    ``periods`` lists the periods that ``df`` was computed for. One of them that
+    is stored but has no rows any more is replaced by an empty dataset, and if
+    nothing is stored at all the first one is, so that the table has its schema.
     """
+    spark = df.sparkSession
+    folders = {p: root.rstrip("/") + "".join(f"/{k}={v}" for k, v in zip(by, p)) for p in periods or []}
+    before = {p: data_files(spark, folder) for p, folder in folders.items()}
     writer = (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy(*by))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(root)
+    after = {p: data_files(spark, folder) for p, folder in folders.items()}
+    emptied = [p for p in folders if before[p] and before[p] == after[p]]  # a rewritten period has new file names
+    if folders and not any(after.values()):
+        emptied = [next(iter(folders))]
+    for p in emptied:
+        spark.createDataFrame([], df.drop(*by).schema).write.mode("overwrite").parquet(folders[p])
+
+
+def data_files(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the data files directly below ``folder``; none when it does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = {f.getPath().getName() for f in fs.listStatus(path)} if fs.exists(path) else set()
+    return {n for n in names if not n.startswith(("_", "."))}
 
 
 def read_periods(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -80,17 +101,3 @@ def publish_table(df: DataFrame, target: str, fmt: str = "parquet", options: dic
         writer.save(target)
     else:
         writer.saveAsTable(target)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` partitions when its scan yields fewer.
-
-    A Parquet row group is read by one task, so a table stored as a few large
-    row groups would be parsed by a few cores. Large tables already split into
-    many more scan partitions than the cluster has cores, and are left as they
-    are (no shuffle); the default target is the cluster's default parallelism.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

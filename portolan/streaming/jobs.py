@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from portolan.operators.numbering import partitions_for
 from portolan.plans.consolidate import canonical_schema, key_rows
 from portolan.schema import CANONICAL_COLUMNS
 from portolan.sources import archives
@@ -23,6 +24,7 @@ from portolan.sources.tables import fresh_dir, read_periods, read_source, write_
 from portolan.streaming.landing import (
     ALERT_SCHEMA,
     late_file_alerts,
+    lines_between,
     read_stream,
     signed_rows,
     version_changes,
@@ -89,13 +91,15 @@ def stream_monthly_totals_run(spark: SparkSession, landed_stream: DataFrame, fre
     totals_root = f"{work}/totals"
 
     def merge(changes: DataFrame, batch_id: int) -> None:
-        delta = signed_rows(changes, freight_lines).groupBy("file_year", "file_month", "COUNTRY").agg(
+        changes = changes.persist()
+        delta = signed_rows(changes, lines_between(freight_lines, changes)).groupBy("file_year", "file_month", "COUNTRY").agg(
             F.sum("sign").cast("bigint").alias("rows"),
             F.coalesce(F.sum(F.col("sign") * F.col("VALUE")), F.lit(0)).cast("bigint").alias("value"))
         previous = latest_snapshot(spark, totals_root, TOTALS_SCHEMA, before=batch_id)
         merged = previous.unionByName(delta).groupBy("file_year", "file_month", "COUNTRY").agg(
             F.sum("rows").cast("bigint").alias("rows"), F.sum("value").cast("bigint").alias("value"))
-        write_snapshot(merged.filter(F.col("rows") > 0).coalesce(1), totals_root, batch_id)
+        write_snapshot(merged.filter(F.col("rows") > 0), totals_root, batch_id)
+        changes.unpersist()
 
     _run(version_changes(landed_stream).writeStream.foreachBatch(merge), work)
     return latest_snapshot(spark, totals_root, TOTALS_SCHEMA)
@@ -117,15 +121,16 @@ def stream_landed_files_run(spark: SparkSession, landed_stream: DataFrame, freig
         retired = changes.filter(F.col("sign") < 0).select("generation")
         added = changes.filter(F.col("sign") > 0).select(*CURRENT_SCHEMA.names)
         current = previous.unionByName(added).join(retired, "generation", "left_anti").select(*CURRENT_SCHEMA.names)
-        write_snapshot(current.coalesce(1), current_root, batch_id)
+        write_snapshot(current, current_root, batch_id)
         months = sorted({(r.file_year, r.file_month) for r in changes.select("file_year", "file_month").collect()})
         changes.unpersist()
         if not months:
             return
         from portolan.plans.refresh import months_filter
         files = latest_snapshot(spark, current_root, CURRENT_SCHEMA).filter(months_filter(months))
-        keyed = key_rows(conform_bound(bind_lines(files, freight_lines)), max_batches=len(months))
-        write_periods(keyed, stored_root)
+        keyed = key_rows(conform_bound(bind_lines(files, lines_between(freight_lines, files))), max_batches=len(months),
+                         partitions=partitions_for(freight_lines))
+        write_periods(keyed, stored_root, periods=months)
 
     _run(version_changes(landed_stream).writeStream.foreachBatch(apply), work)
     return read_periods(spark, stored_root, canonical_schema()).select(*CANONICAL_COLUMNS)
@@ -138,22 +143,22 @@ def stream_release_archives_run(spark: SparkSession, archive_stream: DataFrame,
     A path keeps the member with the greatest (archive_name, member) whatever
     the arrival order: each batch merges its winners into the landing index and
     writes only the members that now win. Archives that do not open are
-    appended to ``<work>/corrupt`` and land nothing.
+    and damaged members are appended to ``<work>/corrupt`` and land nothing.
     """
     index_root = f"{work}/index"
     landed_root = f"{work}/landed"
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        entries = archives.expand_archives(batch).persist()
-        write_snapshot(entries.filter(F.col("status") == "corrupt").select(
+        entries = archives.expand_archives(batch, verify=True).persist()
+        write_snapshot(entries.filter(F.col("error").isNotNull()).select(
             "archive_name", "member", "n_bytes", "fetched_at"), f"{work}/corrupt", batch_id)
         previous = latest_snapshot(spark, index_root, INDEX_SCHEMA, before=batch_id)
         fresh = archives.winning_members(entries)
         merged = previous.unionByName(fresh.select(*INDEX_SCHEMA.names)).groupBy("path").agg(
             F.max(F.struct("archive_name", "member", "n_bytes")).alias("w")).select(
             "path", "w.archive_name", "w.member", "w.n_bytes").persist()
-        write_snapshot(merged.coalesce(1), index_root, batch_id)
+        write_snapshot(merged, index_root, batch_id)
         winners_now = merged.join(fresh.select("path", "archive_name", "member"),
                                   ["path", "archive_name", "member"])
         extracted = archives.extract_members(batch, winners_now)

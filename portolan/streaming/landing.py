@@ -26,6 +26,7 @@ from pyspark.sql.types import (
     StringType,
 )
 
+from portolan.operators.joins import checked_broadcast
 from portolan.operators.landing import month_end, whole_days
 from portolan.sources.catalog import path_period, selection_reason
 from portolan.sources.freight_lines import conform_bound, version_layouts
@@ -124,23 +125,22 @@ def version_changes(landed: DataFrame) -> DataFrame:
         _supersede(), CHANGE_SCHEMA, state, "append", GroupStateTimeout.NoTimeout)
 
 
+def lines_between(freight_lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Lines in the range of generations that ``versions`` spans; the scan skips all row groups outside it."""
+    first, last = versions.agg(F.min("generation"), F.max("generation")).first()
+    return freight_lines.filter(F.col("generation").between(first, last) if first is not None else F.lit(False))
+
+
 def signed_rows(changes: DataFrame, freight_lines: DataFrame) -> DataFrame:
     """Conformed rows of every changed version, carrying the change's sign (stream-static joins)."""
     layouts = version_layouts(freight_lines)
     data = freight_lines.filter(F.col("line_no") >= 2).select("generation", "line_no", "line")
-    bound = (changes.join(layouts, "generation").join(data, "generation")
+    versions = checked_broadcast(changes.join(layouts, "generation"), bound=changes)
+    bound = (data.join(versions, "generation")
              .withColumn("tokens", csv_tokens(strip_line("line"))))
     return conform_bound(bound, keep=("sign",))
 
 
-def monthly_totals(changes: DataFrame, freight_lines: DataFrame) -> DataFrame:
-    """Rows and value per file period and partner country, superseded versions retracted."""
-    rows = signed_rows(changes, freight_lines)
-    return rows.groupBy("file_year", "file_month", "COUNTRY").agg(
-        F.sum("sign").alias("rows"),
-        F.coalesce(F.sum(F.col("sign") * F.col("VALUE")), F.lit(0)).cast("bigint").alias("value"))
-
-
 def _sql():
     from portolan.plans.consolidate import CONSOLIDATE_MONTHLY_FILES_SQL
     from portolan.sources.catalog import CURRENT_FILE_CATALOG_SQL

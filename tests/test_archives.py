@@ -141,3 +141,18 @@ def test_landed_files_consolidate_like_their_lines(spark, archives):
     want = key_rows(conformed_freight_rows(log, lines, first_year=2020, last_year=2021))
     assert spark_rows(got) == spark_rows(want)
     assert got.count() == 4
+
+
+def test_damaged_members_cost_no_other_member(spark, tmp_path):
+    """Made-up archive: one member with a wrong byte in its data, one that is not UTF-8, one with a space in its name."""
+    from portolan.plans.archives import consolidate_landed
+    data = zipped({"dot1_0120.csv": CSV_A, "later/dot1_0120.csv": CSV_B, "dot2_0220.csv": b"MONTH,YEAR,CANPROV\n2,2020,\xe9\n",
+                   "dot1 part_0320.csv": b"MONTH,YEAR,VALUE\n3,2020,7\n"})
+    data = data.replace(CSV_B, CSV_B.replace(b"6", b"9"), 1)
+    at = dt.datetime(2021, 3, 1, tzinfo=dt.timezone.utc)
+    table = spark.createDataFrame([("2020_release.zip", at, data)], SCHEMA)
+    landed = {r.path: r for r in land_archives(table, str(tmp_path / "landing")).collect()}
+    assert landed["raw/csv/2020/dot1_0120.csv"].content == CSV_A.decode()
+    assert landed["raw/csv/2020/dot2_0220.csv"].content.endswith("\ufffd\n")
+    rows = consolidate_landed(spark, str(tmp_path / "landing"), str(tmp_path / "canonical"), 2020, 2020).collect()
+    assert sorted((r.MONTH, r.VALUE) for r in rows) == [("1", 5), ("2", None), ("3", 7)]

@@ -19,13 +19,9 @@ def test_conforming_binds_lines_without_a_shuffle(spark, sf001):
     plan = plan_text(reports.conformed(spark, sf001))
     assert "SortMergeJoin" not in plan
     assert plan.count("BroadcastHashJoin") == 2
-    # Exchanges: the landing log's aggregation by path (for headers and for data lines) and,
-    # when the line table yields fewer scan partitions than cores, one round-robin spread.
+    # The only exchanges are the landing log's aggregation by path, for headers and for data lines.
     exchanges = plan.count("Exchange ") - plan.count("BroadcastExchange")
-    by_path = plan.count("Exchange hashpartitioning(path")
-    spread = plan.count("Exchange RoundRobinPartitioning")
-    assert exchanges == by_path + spread
-    assert spread <= 1
+    assert exchanges == plan.count("Exchange hashpartitioning(path")
 
 
 def test_scan_prunes_columns_and_pushes_line_filters(spark, sf001):

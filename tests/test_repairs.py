@@ -7,8 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from fixtures import FILES, landed_and_lines, ts
 from portolan.operators import models
 from portolan.operators.numbering import number_rows
+from portolan.plans.consolidate import consolidate
+from portolan.plans.refresh import consolidate_resumable, refresh_periods, upsert_published
 from portolan.streaming import jobs
 
 
@@ -67,3 +70,50 @@ def test_clusters_separate_plainly_different_ports(spark):
         rows = rows.unionByName(monthly_rows(spark, [10], DEPE=f"{port:04}", DISAGMOT=1 + 4 * (port % 2), COMMODITY2=10 if port % 2 else 140))
     found = {r.DEPE: r.cluster for r in models.cluster_ports_by_mode_mix(rows, k=2).collect()}
     assert len({found["0001"], found["0003"], found["0005"]}) == len({found["0002"], found["0004"]}) == len(set(found.values())) - 1 == 1
+
+
+def test_month_emptied_by_a_revision_keeps_no_rows(spark, tmp_path):
+    """A made-up revision of March's only file holds nothing but a header."""
+    path = "raw/csv/2020/dot1_0320.csv"
+    revised = FILES | {path: FILES[path] + [(500, ts(2023, 5, 1), ["YEAR,MONTH,VALUE"])]}
+    old, new = landed_and_lines(spark, FILES), landed_and_lines(spark, revised)
+    sheets = spark.createDataFrame([], "sheet string, line_no int, line string")
+
+    def march(df):
+        return df.filter("file_year = 2020 and file_month = 3").count()
+
+    root, published = str(tmp_path / "canonical"), str(tmp_path / "published")
+    before = consolidate(*old, root).table
+    rows = before.count()
+    assert march(before) == 4
+    assert march(refresh_periods(*new, root)) == 0
+    assert march(upsert_published(*old, sheets, published, since=ts(2020, 1, 1))) == 4
+    assert march(upsert_published(*new, sheets, published)) == 0
+    assert consolidate(*old, root).table.count() == rows
+    assert march(consolidate(*new, root).table) == 0
+    assert consolidate(*new, root).table.count() == rows - 4
+
+
+def test_run_without_rows_stores_a_typed_table(spark, tmp_path):
+    root = str(tmp_path / "canonical")
+    table = consolidate(*landed_and_lines(spark, {}), root).table
+    assert table.count() == 0 and "VALUE" in spark.read.parquet(root).columns
+
+
+def test_resumed_run_writes_only_missing_months(spark, tmp_path, monkeypatch):
+    from portolan.plans import refresh
+    root, tables, write = str(tmp_path / "canonical"), landed_and_lines(spark), refresh.write_periods
+    written = []
+
+    def stop_at_second(df, target, **options):
+        written.append(options["periods"])
+        if len(written) == 2:
+            raise RuntimeError("stopped for the test")
+        write(df, target, **options)
+
+    monkeypatch.setattr(refresh, "write_periods", stop_at_second)
+    with pytest.raises(RuntimeError):
+        consolidate_resumable(*tables, root, months_per_job=2)
+    resumed = consolidate_resumable(*tables, root, months_per_job=2)
+    assert written[0] == [(2020, 1), (2020, 3)] and written[2] == written[1]
+    assert resumed.count() == consolidate(*tables, str(tmp_path / "whole")).table.count()
