@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from portolan.functions.text import strip_line
 from portolan.operators.audit import data_line_counts, month_calendar
 from portolan.operators.joins import checked_broadcast
-from portolan.sources.catalog import CURRENT_FILE_CATALOG_SQL, current_file_catalog, path_period, selection_reason
+from portolan.sources.catalog import CURRENT_FILE_CATALOG_SQL as _CATALOG_SQL
+from portolan.sources.catalog import current_file_catalog, path_period, selection_reason
 from portolan.sources.freight_lines import bind_lines, conform_bound
 
 MICROS_PER_DAY = 86_400_000_000
@@ -153,7 +154,7 @@ SELECT p.path, p.old_generation, p.new_generation, CAST(coalesce(c.added, 0) AS
 FROM pairs p LEFT JOIN changes c USING (path) LEFT JOIN values v USING (path)
 """
     delay = f"""
-WITH catalog AS ({CURRENT_FILE_CATALOG_SQL}),
+WITH catalog AS ({_CATALOG_SQL}),
 v AS (SELECT l.path, l.landed_at, c.file_year, c.file_month, c.versions
       FROM landed_files l JOIN catalog c ON c.path = l.path WHERE c.monthly)
 SELECT file_year, file_month, min(landed_at) AS first_landed, max(landed_at) AS last_landed,
@@ -164,7 +165,7 @@ SELECT file_year, file_month, min(landed_at) AS first_landed, max(landed_at) AS
 FROM v GROUP BY file_year, file_month
 """
     completeness = f"""
-WITH catalog AS ({CURRENT_FILE_CATALOG_SQL}),
+WITH catalog AS ({_CATALOG_SQL}),
 files AS (SELECT generation, file_year, file_month, family FROM catalog WHERE monthly),
 grid AS (SELECT CAST(m // 12 AS INTEGER) AS file_year, CAST(m % 12 + 1 AS INTEGER) AS file_month, f AS family
          FROM range(2014 * 12, 2023 * 12 + 5) t(m), (VALUES (1), (2), (3)) fam(f)),
@@ -201,7 +202,7 @@ def revision_impact_by_month(landed_files: DataFrame, freight_lines: DataFrame)
 
 
 REVISION_IMPACT_BY_MONTH_SQL = f"""
-WITH catalog AS ({CURRENT_FILE_CATALOG_SQL}),
+WITH catalog AS ({_CATALOG_SQL}),
 diffs AS ({FILE_REVISION_DIFF_SQL})
 SELECT TRY_CAST(regexp_extract(path, '^raw/csv/([0-9]+)/', 1) AS INTEGER) AS file_year,
        TRY_CAST(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '_([0-9]{{2}})', 1) AS INTEGER) AS file_month,

@@ -8,11 +8,12 @@ fixed size, so the parsed lookups are broadcast to the fact table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from portolan.functions.text import csv_tokens, lenient_int, token_at, unquote
+from portolan.operators.joins import checked_broadcast
 
 HEADER_LINE = 3
 
@@ -44,32 +45,33 @@ def sheet_spec(spark, sheets=FREIGHT_SHEETS) -> DataFrame:
     return spark.createDataFrame(sheets, SHEET_SPEC_SCHEMA)
 
 
-def load_code_sheets(code_sheet_lines: DataFrame, sheets=FREIGHT_SHEETS) -> DataFrame:
+def load_code_sheets(code_sheet_lines: DataFrame, sheets=FREIGHT_SHEETS, by: tuple[str, ...] = ()) -> DataFrame:
     """One typed lookup row per code row of every described sheet, repeated codes included.
 
     ``code_text`` is the key field as written, ``code_int`` its lenient integer
     part; ``label`` and ``label2`` keep their text as written; empty fields are
     NULL. Line breaks inside quoted cells are not supported (one line per row).
+    ``by`` names columns that tell several workbooks apart; they come first.
     """
     spark = code_sheet_lines.sparkSession
     spec = sheet_spec(spark, sheets)
     header_names = F.transform(csv_tokens("line"), lambda t: F.replace(unquote(t), F.lit(" "), F.lit("")))
     headers = (code_sheet_lines.filter(F.col("line_no") == HEADER_LINE)
-               .select("sheet", header_names.alias("names"))
+               .select(*by, "sheet", header_names.alias("names"))
                .join(F.broadcast(spec), "sheet")
                .select(
-                   "sheet",
+                   *by, "sheet",
                    F.array_position("names", F.col("key_field")).cast("int").alias("key_pos"),
                    F.array_position("names", F.col("label_field")).cast("int").alias("label_pos"),
                    F.coalesce(F.array_position("names", F.col("label2_field")), F.lit(0))
                    .cast("int").alias("label2_pos"),
                ))
     rows = (code_sheet_lines.filter(F.col("line_no") > HEADER_LINE)
-            .join(F.broadcast(headers), "sheet")
+            .join(F.broadcast(headers), [*by, "sheet"])
             .withColumn("tokens", csv_tokens("line")))
     code_text = token_at(F.col("tokens"), F.col("key_pos"))
     return rows.select(
-        "sheet", "line_no",
+        *by, "sheet", "line_no",
         code_text.alias("code_text"),
         lenient_int(code_text, "int").alias("code_int"),
         token_at(F.col("tokens"), F.col("label_pos")).alias("label"),
@@ -77,6 +79,27 @@ def load_code_sheets(code_sheet_lines: DataFrame, sheets=FREIGHT_SHEETS) -> Data
     )
 
 
+def workbook_spans(code_workbooks: DataFrame) -> DataFrame:
+    """The workbooks with ``in_force_to``, the instant at which the next issue replaces each (NULL: still in force).
+
+    Of issues that start together only the highest version is ever in force; the
+    others end when they start. One row per issue, so one task orders them.
+    """
+    later = Window.orderBy("_start").rangeBetween(1, Window.unboundedFollowing)
+    highest = F.max("version").over(Window.partitionBy("in_force_from"))
+    return code_workbooks.select("version", "in_force_from", F.unix_micros("in_force_from").alias("_start")).select(
+        "version", "in_force_from",
+        F.when(F.col("version") == highest, F.min("in_force_from").over(later)).otherwise(F.col("in_force_from"))
+        .alias("in_force_to"))
+
+
+def code_sheet_labels_by_version(code_workbooks: DataFrame, code_workbook_lines: DataFrame) -> DataFrame:
+    """Code rows of every issue of the workbook, with the time span in which they apply."""
+    rows = load_code_sheets(code_workbook_lines, by=("version",))
+    return rows.join(checked_broadcast(workbook_spans(code_workbooks)), "version").select(
+        "version", "in_force_from", "in_force_to", "sheet", "line_no", "code_text", "code_int", "label", "label2")
+
+
 def match_key(lookups: DataFrame, sheets=FREIGHT_SHEETS) -> F.Column:
     """The key a fact code is matched on, as text: the integer for integer sheets, else the text."""
     int_sheets = [s[0] for s in sheets if s[4] == "int"]
@@ -161,6 +184,13 @@ def load_code_sheets_query(spark, source_dir: str) -> DataFrame:
     return lookups
 
 
+def code_sheet_labels_by_version_query(spark, source_dir: str) -> DataFrame:
+    """Code rows by workbook issue of the tables stored under ``source_dir``."""
+    from portolan.sources.tables import read_source
+    return code_sheet_labels_by_version(read_source(spark, source_dir, "code_workbooks"),
+                                        read_source(spark, source_dir, "code_workbook_lines"))
+
+
 def lookup_key_audit_query(spark, source_dir: str) -> DataFrame:
     """Repeated codes of the code sheets stored under ``source_dir``."""
     return lookup_key_audit(load_code_sheets_query(spark, source_dir))

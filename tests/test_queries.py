@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from portolan.operators import audit, breakdowns, keyed, landing, quality, rankings, similarity, trends
-from portolan.plans import consolidate, enrich, refresh, reports
+from portolan.plans import consolidate, enrich, feed, refresh, reports
 from portolan.sources import catalog, code_sheets, freight_lines
 from portolan.streaming import landing as stream_landing
 
@@ -21,6 +21,7 @@ CASES = {
     "enrich_and_publish": (enrich.enrich_and_publish, enrich.ENRICH_AND_PUBLISH_SQL),
     "value_by_year_country_trade_type": (enrich.value_by_year_country_trade_type,
                                          enrich.VALUE_BY_YEAR_COUNTRY_TRADE_TYPE_SQL),
+    "canonical_change_feed": (feed.canonical_change_feed, feed.CANONICAL_CHANGE_FEED_SQL),
     "unmatched_codes": (enrich.unmatched_codes, enrich.UNMATCHED_CODES_SQL),
     "decode_reconciliation": (enrich.decode_reconciliation, enrich.DECODE_RECONCILIATION_SQL),
     "monthly_refresh": (refresh.monthly_refresh, enrich.ENRICH_AND_PUBLISH_SQL),

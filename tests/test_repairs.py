@@ -117,3 +117,16 @@ def test_resumed_run_writes_only_missing_months(spark, tmp_path, monkeypatch):
     resumed = consolidate_resumable(*tables, root, months_per_job=2)
     assert written[0] == [(2020, 1), (2020, 3)] and written[2] == written[1]
     assert resumed.count() == consolidate(*tables, str(tmp_path / "whole")).table.count()
+
+
+def test_code_sheets_apply_until_the_next_issue(spark, sf001):
+    from portolan.sources.code_sheets import code_sheet_labels_by_version, load_code_sheets
+    start = {1: ts(2014, 1, 1), 2: ts(2018, 1, 1), 3: ts(2018, 1, 1), 4: ts(2020, 1, 1)}
+    books = spark.createDataFrame(list(start.items()), "version long, in_force_from timestamp")
+    lines = spark.read.parquet(os.path.join(sf001, "code_workbook_lines.parquet"))
+    rows = code_sheet_labels_by_version(books, lines)
+    ends = {r.version: r.in_force_to and r.in_force_to.timestamp() for r in rows.select("version", "in_force_to").distinct().collect()}
+    assert ends == {1: start[2].timestamp(), 2: start[2].timestamp(), 3: start[4].timestamp(), 4: None}
+    one = load_code_sheets(lines.filter("version = 3"))
+    assert one.exceptAll(rows.filter("version = 3").select(one.columns)).isEmpty()
+    assert rows.filter("version = 3").count() == one.count() > 0
