@@ -28,7 +28,7 @@ from portolan.schema import (
 )
 from portolan.sources.catalog import current_file_catalog, monthly_files
 from portolan.sources.freight_lines import CONFORMED_FREIGHT_ROWS_SQL, conformed_freight_rows, file_layouts
-from portolan.sources.tables import fresh_dir, read_periods, read_source, write_periods
+from portolan.sources.tables import data_files, fresh_dir, read_periods, read_source, write_periods
 
 
 
@@ -98,7 +98,10 @@ def consolidate(landed_files: DataFrame, freight_lines: DataFrame, output_root:
     drift = schema_drift_report(file_layouts(files, freight_lines, broadcast_files=fits_broadcast(landed_files)))
     spark = landed_files.sparkSession
     if output_root is not None:
-        months = [(year, month) for year in range(first_year, last_year + 1) for month in range(1, 13)]
+        # Months with files but without rows are emptied; months without files stay as they are.
+        months = sorted(tuple(r) for r in files.select(*BATCH_COLUMNS).distinct().collect())
+        if not months and not data_files(spark, output_root):
+            months = [(first_year, 1)]
         write_periods(table, output_root, periods=months)
         table = read_periods(table.sparkSession, output_root, canonical_schema()).select(*CANONICAL_COLUMNS)
     coverage = period_coverage_report(files, conformed if output_root is None else table, first_year, last_year)
