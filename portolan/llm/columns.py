@@ -93,8 +93,20 @@ def lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bounded_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
-    """At most ``rows`` rows, the first by a hash of ``key``: the same on every run."""
-    return df.orderBy(F.xxhash64(key.cast("string"), F.lit(7))).limit(rows)
+    """At most ``rows`` rows, the first by a hash of ``key``: the same on every run.
+
+    Every task would offer its own first ``rows`` rows. On a large table, therefore,
+    only the start of the hash range takes part, as soon as it holds enough rows.
+    """
+    place = F.xxhash64(key.cast("string"), F.lit(7))
+    share = 2 * rows / max(1, df.count())
+    while share < 1:
+        start = df.where(place < int((2 * share - 1) * 2**63))
+        if start.count() >= rows:
+            df = start
+            break
+        share *= 4  # many rows with one key can leave a part of the range thin
+    return df.orderBy(place).limit(rows)
 
 
 def broadcast_value(spark: SparkSession, value):
