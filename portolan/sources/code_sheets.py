@@ -122,6 +122,37 @@ def lookup_key_audit(lookups: DataFrame, sheets=FREIGHT_SHEETS) -> DataFrame:
     return grouped.select("sheet", "key", "listings", labels.alias("labels"))
 
 
+def code_sheet_changes(code_workbooks: DataFrame, code_workbook_lines: DataFrame) -> DataFrame:
+    """Codes that an issue of the workbook added, withdrew or renamed against the issue before it.
+
+    A code is renamed when its set of label pairs differs; moved lines and repeated
+    listings are no change. The first issue has nothing to differ from.
+    """
+    in_order = Window.orderBy("in_force_from", "version")  # a handful of issues
+    issues = code_workbooks.select("version", F.lag("version").over(in_order).alias("before"),
+                                   F.lead("version").over(in_order).alias("after"))
+    rows = load_code_sheets(code_workbook_lines, by=("version",))
+    listed = rows.withColumn("key", match_key(rows)).where(F.col("key").isNotNull()).groupBy("version", "sheet", "key").agg(
+        F.array_sort(F.collect_set(F.struct("label", "label2"))).alias("pairs"),
+        F.array_sort(F.collect_set("label")).alias("labels"))
+    listing = F.struct("pairs", "labels")
+    absent = F.lit(None).cast(listed.select(listing).schema[0].dataType)
+    # Every listing counts as new in its own issue and as old in the next one.
+    sides = listed.join(checked_broadcast(issues), "version").select("sheet", "key", F.explode(F.array(
+        F.struct(F.when(F.col("before").isNotNull(), F.col("version")).alias("version"), listing.alias("new"), absent.alias("old")),
+        F.struct(F.col("after").alias("version"), absent.alias("new"), listing.alias("old")))).alias("side")).select(
+        "sheet", "key", "side.*")
+    met = sides.where(F.col("version").isNotNull()).groupBy("version", "sheet", "key").agg(
+        F.first("new", ignorenulls=True).alias("new"), F.first("old", ignorenulls=True).alias("old"))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "withdrawn")
+              .when(F.col("old.pairs") != F.col("new.pairs"), "renamed"))
+    none = F.array().cast("array<string>")
+    return met.withColumn("change", change).where(F.col("change").isNotNull()).join(
+        checked_broadcast(issues), "version").select(
+        "version", "sheet", "key", F.col("before").alias("prev_version"), "change",
+        F.coalesce("old.labels", none).alias("old_labels"), F.coalesce("new.labels", none).alias("new_labels"))
+
+
 def _code_sheets_sql(sheets=FREIGHT_SHEETS) -> str:
     from portolan.functions.reference_sql import lenient_sql, token_sql, tokens_sql, unquote_sql
     spec = ", ".join(
@@ -191,6 +222,13 @@ def code_sheet_labels_by_version_query(spark, source_dir: str) -> DataFrame:
                                         read_source(spark, source_dir, "code_workbook_lines"))
 
 
+def code_sheet_changes_query(spark, source_dir: str) -> DataFrame:
+    """Changed codes by workbook issue of the tables stored under ``source_dir``."""
+    from portolan.sources.tables import read_source
+    return code_sheet_changes(read_source(spark, source_dir, "code_workbooks"),
+                              read_source(spark, source_dir, "code_workbook_lines"))
+
+
 def lookup_key_audit_query(spark, source_dir: str) -> DataFrame:
     """Repeated codes of the code sheets stored under ``source_dir``."""
     return lookup_key_audit(load_code_sheets_query(spark, source_dir))
