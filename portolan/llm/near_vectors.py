@@ -2,10 +2,10 @@
 
 Coarse centroids split each label's vectors into inverted lists. A list stores
 every vector as the codes of its residual in a few subspaces. Each vector then
-probes the lists nearest to it: tables of partial products give its approximate
-cosine with all members, and those near the threshold are compared exactly in
-double precision. Codebooks are fitted on a bounded sample; every vector is
-indexed and every vector searches.
+probes all lists that can hold a link of it: tables of partial products give its
+approximate cosine with all members, and those near the threshold are compared
+exactly in double precision. Codebooks are fitted on a bounded sample; every
+vector is indexed, every vector searches, and no link is lost.
 """
 
 from __future__ import annotations
@@ -20,11 +20,11 @@ from portolan.llm.columns import bounded_sample, stored
 from portolan.llm.graph import components
 
 SAMPLE_ROWS = 16_000
-PROBES = 4
 SUBSPACES = 8
 CODES = 64
-LIST_ROWS = 2_000
-BLOCK = 4_000  # members of one list that one task compares
+LIST_ROWS = 16_000  # vectors of one label in a list; most lists are probed, so short ones would only copy more
+BLOCK = 16_000  # members of one list, and as many queries, that one task compares
+DISTANCES = 4_000_000  # held at once while lists are chosen
 
 
 def k_means(x: np.ndarray, k: int, rounds: int = 8, seed: int = 3) -> np.ndarray:
@@ -42,13 +42,33 @@ class Codebooks:
 
     def __init__(self, sample: np.ndarray, n_lists: int):
         self.centres = k_means(sample, n_lists)
-        left = sample - self.centres[self.nearest(sample, 1)[:, 0]]
+        left = sample - self.centres[np.argmin(self.distances(sample), axis=1)]
         self.parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
         self.words = [k_means(left[:, p], CODES) for p in self.parts]
 
-    def nearest(self, x: np.ndarray, n: int) -> np.ndarray:
-        distance = (self.centres ** 2).sum(1) - 2 * x @ self.centres.T
-        return np.argsort(distance, axis=1, kind="stable")[:, :n]
+    def distances(self, x: np.ndarray) -> np.ndarray:
+        """Squared distances to all centroids, less the squared length of each vector."""
+        return (self.centres ** 2).sum(1) - 2 * x @ self.centres.T
+
+    def lists(self, x: np.ndarray, cosine: float) -> tuple[np.ndarray, list[np.ndarray]]:
+        """For vectors of length one, the list each belongs to and all lists that can hold a link of it.
+
+        A member lies on its own centroid's side of the plane halfway to any
+        other centroid. A list is left out only if that plane is farther from
+        the vector than two linked vectors can be from each other.
+        """
+        reach = np.sqrt(max(0.0, 2 - 2 * cosine) + 1e-12)
+        home, probed = [], []
+        step = max(1, DISTANCES // len(self.centres))
+        for at in range(0, len(x), step):
+            distance = self.distances(x[at:at + step])
+            own = np.argmin(distance, axis=1)
+            behind = distance - distance[np.arange(len(own)), own][:, None]
+            centre = self.centres[own]
+            apart = np.sqrt(np.maximum(self.distances(centre) + (centre ** 2).sum(axis=1)[:, None], 0))
+            probed += [np.flatnonzero(near) for near in behind <= 2 * reach * apart + 1e-7]
+            home.append(own)
+        return np.concatenate(home), probed
 
     def encode(self, x: np.ndarray, centre: int) -> np.ndarray:
         left = x - self.centres[centre]
@@ -88,8 +108,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return shown.mapInArrow(unit, f"vec_id {kinds['vec_id']}, label {kinds['label']}, v binary")
 
 
-def group_near_vectors(vectors: DataFrame, cosine: float = 0.93, probes: int = PROBES,
-                       sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def group_near_vectors(vectors: DataFrame, cosine: float = 0.93, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """One row per row of ``vectors``: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Vectors link when their labels are equal and not NULL and their cosine is at
@@ -102,9 +121,10 @@ def group_near_vectors(vectors: DataFrame, cosine: float = 0.93, probes: int = P
     classes = stored(usable.groupBy("label", "v").agg(F.min("vec_id").alias("class"), F.count("*").alias("copies"))
                      .withColumn("width", F.length("v")), "vector-classes")
     books = {}
-    for width, n in sorted(tuple(r) for r in classes.groupBy("width").count().orderBy(F.desc("count")).limit(64).collect()):
+    widths = classes.groupBy("width", "label").count().groupBy("width").agg(F.sum("count").alias("n"), F.max("count").alias("largest"))
+    for width, _, largest in sorted(tuple(r) for r in widths.orderBy(F.desc("n")).limit(64).collect()):
         sample = bounded_sample(classes.where(F.col("width") == width).select("class", "v"), F.col("class"), sample_rows).toPandas()
-        books[width] = Codebooks(_rows(sample["v"]), max(1, min(4_096, n // LIST_ROWS)))
+        books[width] = Codebooks(_rows(sample["v"]), max(1, min(4_096, largest // LIST_ROWS)))
     shared = vectors.sparkSession.sparkContext.broadcast(books)
 
     def assign(batches):
@@ -113,25 +133,32 @@ def group_near_vectors(vectors: DataFrame, cosine: float = 0.93, probes: int = P
             for width, rows in frame.groupby("width"):
                 book = shared.value.get(width)
                 if book is None:  # a rare width needs no index: one list holds all
-                    near = np.zeros((len(rows), 1), int)
+                    home, probed = np.zeros(len(rows), int), [np.zeros(1, int)] * len(rows)
                 else:
-                    near = book.nearest(_rows(rows["v"]), probes)
-                out = rows.loc[rows.index.repeat(near.shape[1])].assign(
-                    list=near.ravel().astype(np.int32), home=np.tile(np.arange(near.shape[1]) == 0, len(rows)))
-                yield pa.RecordBatch.from_pandas(out[names], preserve_index=False)
+                    home, probed = book.lists(_rows(rows["v"]), cosine)
+                yield pa.RecordBatch.from_pandas(rows.assign(home=home, probed=probed)[names], preserve_index=False)
 
-    names = ["label", "v", "class", "copies", "width", "list", "home"]
+    names = ["label", "v", "class", "copies", "width", "home", "probed"]
     label = dict(classes.dtypes)["label"]
-    probing = stored(classes.select("label", "v", "class", "copies", "width").mapInArrow(
-        assign, f"label {label}, v binary, class long, copies long, width int, list int, home boolean"), "probes")
+    placed = stored(classes.select("label", "v", "class", "copies", "width").mapInArrow(
+        assign, f"label {label}, v binary, class long, copies long, width int, home long, probed array<long>"), "lists")
     key = ["label", "width", "list"]
-    sizes = probing.where("home").groupBy(*key).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    # A long list is cut into blocks of members and of queries, and every two of them meet in one task.
-    spread = probing.join(sizes, key).withColumn("own", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    members = placed.withColumnRenamed("home", "list").drop("probed")
+    queries = placed.withColumn("list", F.explode("probed")).drop("home", "probed")
+    # Long lists are cut into blocks of members and of queries, and every two of them meet in one task.
+    blocks = F.ceil(F.count("*") / BLOCK).cast("int")
+    sizes = stored(members.groupBy(*key).agg(blocks.alias("member_blocks")).join(
+        queries.groupBy(*key).agg(blocks.alias("query_blocks")), key), "list-sizes")
+
+    def own(n: str):
+        return F.pmod(F.xxhash64("class"), F.col(n)).cast("int")
+
+    def every(n: str):
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
     columns = [*key, "member_block", "query_block", "asks", "class", "copies", "v"]
-    met = (spread.where("home").select("*", F.col("own").alias("member_block"), every.alias("query_block"), F.lit(False).alias("asks")).select(columns)
-           .unionByName(spread.select("*", every.alias("member_block"), F.col("own").alias("query_block"), F.lit(True).alias("asks")).select(columns)))
+    met = (members.join(sizes, key).select("*", own("member_blocks").alias("member_block"), every("query_blocks").alias("query_block"), F.lit(False).alias("asks")).select(columns)
+           .unionByName(queries.join(sizes, key).select("*", every("member_blocks").alias("member_block"), own("query_blocks").alias("query_block"), F.lit(True).alias("asks")).select(columns)))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         return search_list(shared.value.get(rows["width"].iloc[0]), int(rows["list"].iloc[0]),
