@@ -24,7 +24,7 @@ PATTERNS = {
              r"|(?<![\p{L}\p{N}+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)|(?<![\p{L}\p{N}.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d.-]\d)",
     "address": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{N}]|\.\d)",
     "key": r"(?<![\p{L}\p{N}])AKIA[A-Z0-9]{16}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])[0-9a-f]{32,128}(?![\p{L}\p{N}])"
-           r"|(?<=(?:password|passwd|secret|api_key|token)[=:])[^\s\"'=:]{6,}",
+           r"|(?<=(?:password|passwd|secret|api_key|token)[=:])(?=[^\s\"'=:]*[\p{L}\p{N}])[^\s\"'=:]{6,}",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\p{L}\p{N}])",
     "number": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
@@ -43,7 +43,11 @@ def find_entities(text: Column) -> Column:
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The replacement of ``entity``; another ``attempt`` gives another one."""
+    """The replacement of ``entity``; another ``attempt`` gives another one.
+
+    From the fourth attempt on it is longer than the entity, and more so each
+    time, so that there is a free one however many entities look alike.
+    """
     digest = F.sha2(F.concat_ws("\n", F.lit(key), attempt.cast("string"), entity), 512)
 
     def draw(i: Column, among: Column) -> Column:
@@ -61,7 +65,10 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
             out = out.when(c.rlike(f"[{kind}]"), F.substring(F.lit(letters), draw(i, F.lit(len(letters))) + 1, F.lit(1)))
         return out.when(c.rlike(r"\p{L}"), F.substring(F.lit(ALPHABETS["a-z"]), draw(i, F.lit(21)) + 1, F.lit(1))).otherwise(c)
 
-    general = F.concat(start, F.array_join(F.transform(F.split(middle, ""), replaced), ""), end)
+    more = F.transform(F.sequence(F.lit(20), F.lit(19) + F.least(F.lit(32), F.pow(F.lit(2), attempt - 3).cast("int"))), lambda i: replaced(
+        F.when(hexadecimal | middle.rlike("[a-z]"), F.lit("b")).when(middle.rlike("[A-Z]"), F.lit("B")).when(middle.rlike("[0-9]"), F.lit("0")).otherwise(F.lit("b")), i))
+    longer = F.when(attempt >= 3, F.array_join(more, "")).otherwise(F.lit(""))
+    general = F.concat(start, F.array_join(F.transform(F.split(middle, ""), replaced), ""), longer, end)
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (draw(i, F.lit(223)) + 1).cast("string")), ".")
 
     def named(names: list[str]) -> Column:
@@ -70,7 +77,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
         return F.concat(start, given, family)
 
     two_names = entity.rlike(r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}+$") & (F.length(start) > 2) & ~entity.rlike(r"\d")
-    return (F.when(entity.rlike(r"^(\d+\.){3}\d+$"), octets)
+    return (F.when(entity.rlike(r"^(\d+\.){3}\d+$"), F.concat(octets, longer))
             .when(two_names & entity.rlike(rf"^({FEMALE})\.? \p{{Lu}}\p{{Ll}}+ [A-Z]"), named(FEMALE_NAMES))
             .when(two_names & entity.rlike(rf"^({MALE})\.? \p{{Lu}}\p{{Ll}}+ [A-Z]"), named(MALE_NAMES))
             .otherwise(general))
