@@ -23,8 +23,8 @@ PATTERNS = {
     "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
              r"|(?<![\p{L}\p{N}+])\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)|(?<![\p{L}\p{N}.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d.-]\d)",
     "address": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\p{N}]|\.\d)",
-    "key": r"(?<![\p{L}\p{N}])AKIA[A-Z0-9]{16}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])[0-9a-f]{32,128}(?![\p{L}\p{N}])"
-           r"|(?<=(?:password|passwd|secret|api_key|token)[=:])(?=[^\s\"'=:]*[\p{L}\p{N}])[^\s\"'=:]{6,}",
+    "key": r"(?<![\p{L}\p{N}])AKIA[A-Z0-9]{16}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,128}(?![\p{L}\p{N}])"
+           r"|(?<=[=:\s\"'])(?<=[=:][ \t]{0,4}[\"']?)(?<=(?i:password|passwd|secret|api_key|token)[\"']?[ \t]{0,4}[=:][ \t]{0,4}[\"']?)(?=[^\s\"'=:]*[\p{L}\p{N}])[^\s\"'=:]{6,}",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\p{L}\p{N}])",
     "number": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
@@ -32,9 +32,9 @@ PATTERNS = {
 }
 ENTITY = "|".join(PATTERNS.values())
 #: The start and end of an entity that stay: titles, country codes, issuers, key types; a mail provider's domain.
-FIXED_START = (rf"^((?:{MALE}|{FEMALE})\.? |AKIA|\+\d{{1,3}}(?=[ .(-])|[A-Z]{{2}}(?=\d{{2}} ?[A-Z0-9]{{4}})|\d(?=[\d -]{{12,}}$))")
+FIXED_START = (rf"^(?![0-9A-Fa-f]{{32,}}$)((?:{MALE}|{FEMALE})\.? |AKIA|\+\d{{1,3}}(?=[ .(-])|[A-Z]{{2}}(?=\d{{2}} ?[A-Z0-9]{{4}})|\d(?=[\d -]{{12,}}$))")
 FIXED_END = r"([.@][^.@]+\.\p{L}{2,})$"
-ALPHABETS = {"a-f": "abcdef", "0-9": "0123456789", "aeiou": "aeiou", "a-z": "bcdfghjklmnpqrstvwxyz", "AEIOU": "AEIOU",
+ALPHABETS = {"a-f": "abcdef", "A-F": "ABCDEF", "0-9": "0123456789", "aeiou": "aeiou", "a-z": "bcdfghjklmnpqrstvwxyz", "AEIOU": "AEIOU",
              "A-Z": "BCDFGHJKLMNPQRSTVWXYZ", "а-я": "абвгдежзиклмнопрстуфхцчшэюя", "А-Я": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"}
 
 
@@ -57,12 +57,13 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     start, end = F.regexp_extract(entity, FIXED_START, 1), F.when(
         F.contains(entity, F.lit("@")), F.regexp_extract(entity, FIXED_END, 1)).otherwise(F.lit(""))
     middle = F.substring(entity, F.length(start) + 1, F.length(entity) - F.length(start) - F.length(end))
-    hexadecimal = entity.rlike("^[0-9a-f]{6,}$")
+    hexadecimal = entity.rlike("^[0-9A-Fa-f]{6,}$")
 
     def replaced(c: Column, i: Column) -> Column:
-        out = F.when(hexadecimal & c.rlike("[a-f]"), F.substring(F.lit(ALPHABETS["a-f"]), draw(i, F.lit(6)) + 1, F.lit(1)))
-        for kind, letters in list(ALPHABETS.items())[1:]:
-            out = out.when(c.rlike(f"[{kind}]"), F.substring(F.lit(letters), draw(i, F.lit(len(letters))) + 1, F.lit(1)))
+        out = F
+        for kind, letters in ALPHABETS.items():
+            fits = c.rlike(f"[{kind}]")
+            out = out.when(hexadecimal & fits if kind in ("a-f", "A-F") else fits, F.substring(F.lit(letters), draw(i, F.lit(len(letters))) + 1, F.lit(1)))
         return out.when(c.rlike(r"\p{L}"), F.substring(F.lit(ALPHABETS["a-z"]), draw(i, F.lit(21)) + 1, F.lit(1))).otherwise(c)
 
     more = F.transform(F.sequence(F.lit(20), F.lit(19) + F.least(F.lit(32), F.pow(F.lit(2), attempt - 3).cast("int"))), lambda i: replaced(
