@@ -1,10 +1,14 @@
 """Replaces personal data and secrets with keyed surrogates, using Spark expressions only.
 
 A surrogate keeps the type, length, letter case, script and punctuation of what
-it stands for, a title's gender for names, and depends only on the entity and a
+it stands for, a given name's gender but not its length, and depends only on the entity and a
 secret key. One entity therefore has one surrogate in all documents. A check
 over all entities makes sure that no two share a surrogate and that none equals
 an entity that really occurs.
+
+People are found by a title before their name. Given and family names are
+entities of their own, and every mention of one in the same document is
+replaced, with or without a title.
 """
 
 from __future__ import annotations
@@ -28,11 +32,13 @@ PATTERNS = {
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "card": r"(?<![\p{L}\p{N}])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\p{L}\p{N}])",
     "number": r"(?<![\p{L}\p{N}-])\d{3}-\d{2}-\d{4}(?![\p{L}\p{N}-])",
-    "name": rf"(?<![\p{{L}}\p{{N}}])(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ENTITY = "|".join(PATTERNS.values())
-#: The start and end of an entity that stay: titles, country codes, issuers, key types; a mail provider's domain.
-FIXED_START = (rf"^(?![0-9A-Fa-f]{{32,}}$)((?:{MALE}|{FEMALE})\.? |AKIA|\+\d{{1,3}}(?=[ .(-])|[A-Z]{{2}}(?=\d{{2}} ?[A-Z0-9]{{4}})|\d(?=[\d -]{{12,}}$))")
+NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:['’-]?\p{Lu}\p{Ll}+)*(?![\p{L}\p{N}])"
+ANY_NAME = rf"(?<![\p{{L}}\p{{N}}]){NAME}"
+TITLED = rf"(?<![\p{{L}}\p{{N}}])(?:{MALE}|{FEMALE})\.? {NAME}(?: {NAME}){{0,2}}"
+#: The start and end of an entity that stay: country codes, issuers, key types; a mail provider's domain.
+FIXED_START = (r"^(?![0-9A-Fa-f]{32,}$)(AKIA|\+\d{1,3}(?=[ .(-])|[A-Z]{2}(?=\d{2} ?[A-Z0-9]{4})|\d(?=[\d -]{12,}$))")
 FIXED_END = r"([.@][^.@]+\.\p{L}{2,})$"
 ALPHABETS = {"a-f": "abcdef", "A-F": "ABCDEF", "0-9": "0123456789", "aeiou": "aeiou", "a-z": "bcdfghjklmnpqrstvwxyz", "AEIOU": "AEIOU",
              "A-Z": "BCDFGHJKLMNPQRSTVWXYZ", "а-я": "абвгдежзиклмнопрстуфхцчшэюя", "А-Я": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"}
@@ -42,6 +48,17 @@ def find_entities(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
 
 
+def find_names(text: Column) -> Column:
+    """The names after titles, each with its ``kind``: family, or female or male for given names."""
+    def parts(titled: Column) -> Column:
+        names = F.split(F.regexp_replace(titled, rf"^(?:{MALE}|{FEMALE})\.? ", ""), " ")
+        given = F.when(titled.rlike(rf"^(?:{FEMALE})\.? "), F.lit("female")).otherwise(F.lit("male"))
+        return F.transform(names, lambda name, i: F.struct(
+            name.alias("entity"), F.when(i < F.size(names) - 1, given).otherwise(F.lit("family")).alias("kind")))
+
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(TITLED), F.lit(0)), parts))
+
+
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """The replacement of ``entity``; another ``attempt`` gives another one.
 
@@ -72,21 +89,29 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     general = F.concat(start, F.array_join(F.transform(F.split(middle, ""), replaced), ""), longer, end)
     octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (draw(i, F.lit(223)) + 1).cast("string")), ".")
 
-    def named(names: list[str]) -> Column:
-        given = F.element_at(F.array(*map(F.lit, names)), draw(F.lit(0), F.lit(len(names))) + 1)
-        family = F.regexp_extract(general, r"( \p{L}+)$", 1)
-        return F.concat(start, given, family)
+    return F.when(entity.rlike(r"^(\d+\.){3}\d+$"), F.concat(octets, longer)).otherwise(general)
+
+
+def named(entity: Column, kind: Column, key: str, attempt: Column) -> Column:
+    """The replacement of an entity of a ``kind``, which is NULL for all but names."""
+    other = surrogate(entity, key, attempt)
+    digest = F.crc32(F.sha2(F.concat_ws("\n", F.lit(key), attempt.cast("string"), entity), 512))
 
-    two_names = entity.rlike(r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}+$") & (F.length(start) > 2) & ~entity.rlike(r"\d")
-    return (F.when(entity.rlike(r"^(\d+\.){3}\d+$"), F.concat(octets, longer))
-            .when(two_names & entity.rlike(rf"^({FEMALE})\.? \p{{Lu}}\p{{Ll}}+ [A-Z]"), named(FEMALE_NAMES))
-            .when(two_names & entity.rlike(rf"^({MALE})\.? \p{{Lu}}\p{{Ll}}+ [A-Z]"), named(MALE_NAMES))
-            .otherwise(general))
+    def given(names: list[str]) -> Column:
+        name = F.element_at(F.array(*map(F.lit, names)), (digest % len(names)).cast("int") + 1)
+        return F.concat(name, F.substring(other, F.length(entity) + 1, F.length(other)))
+
+    return F.when(kind == "female", given(FEMALE_NAMES)).when(kind == "male", given(MALE_NAMES)).otherwise(other)
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """``entity`` and ``surrogate`` for distinct entities, without two equal surrogates or one that is an entity."""
-    table = stored(entities.select("entity", F.lit(0).alias("attempt"), surrogate(F.col("entity"), key, F.lit(0)).alias("surrogate")), "surrogates")
+    """``entity`` and ``surrogate`` for distinct entities, without two equal surrogates or one that is an entity.
+
+    ``entities`` may have a column ``kind`` that tells names.
+    """
+    kind = F.col("kind") if "kind" in entities.columns else F.lit(None).cast("string")
+    table = stored(entities.select("entity", kind.alias("kind"), F.lit(0).alias("attempt"),
+                                   named(F.col("entity"), kind, key, F.lit(0)).alias("surrogate")), "surrogates")
     while True:
         owners = table.groupBy("surrogate").agg(F.min("entity").alias("owner"))
         real = table.select(F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
@@ -95,8 +120,8 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         if judged.where("clash").isEmpty():
             return table.select("entity", "surrogate")
         attempt = F.col("attempt") + F.col("clash").cast("int")
-        table = stored(judged.select("entity", attempt.alias("attempt"), F.when(F.col("clash"), surrogate(
-            F.col("entity"), key, attempt)).otherwise(F.col("surrogate")).alias("surrogate")), "surrogates")
+        table = stored(judged.select("entity", "kind", attempt.alias("attempt"), F.when(F.col("clash"), named(
+            F.col("entity"), F.col("kind"), key, attempt)).otherwise(F.col("surrogate")).alias("surrogate")), "surrogates")
 
 
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
@@ -107,17 +132,31 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     can test guesses. Digits of card numbers are drawn freely, so a check digit
     need not hold.
     """
-    found = stored(docs.select("doc_id", F.xxhash64("text").alias("_text"), F.array_distinct(find_entities(F.col("text"))).alias("found"))
+    others = F.transform(find_entities(F.col("text")), lambda e: F.struct(e.alias("entity"), F.lit(None).cast("string").alias("kind")))
+    found = stored(docs.select("doc_id", F.xxhash64("text").alias("_text"), F.array_distinct(F.concat(others, find_names(F.col("text")))).alias("found"))
                    .where(F.size("found") > 0), "entities")
-    each = found.select("doc_id", "_text", F.explode("found").alias("entity"))
-    table = surrogate_table(each.select("entity").distinct(), key)
-    maps = each.distinct().join(table, "entity").groupBy(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash")).agg(
-        F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_map"))
+    each = found.select("doc_id", "_text", F.inline("found"))
+    table = surrogate_table(each.groupBy("entity").agg(F.max("kind").alias("kind")), key)
+    pair = F.struct("entity", "surrogate")
+    maps = each.join(table, "entity").groupBy(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash")).agg(
+        F.map_from_entries(F.collect_set(F.when(F.col("kind").isNull(), pair))).alias("_map"),
+        F.map_from_entries(F.collect_set(F.when(F.col("kind").isNotNull(), pair))).alias("_names"))
     joined = docs.join(maps, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
     present = F.when(F.col("_map").isNotNull(), find_entities(docs["text"]))
     between = F.split(docs["text"], ENTITY, -1)
+    has_names = F.size("_names") > 0
+
+    def names_in(part: Column) -> Column:
+        return F.regexp_extract_all(part, F.lit(ANY_NAME), F.lit(0))
+
+    def renamed(part: Column) -> Column:
+        """Text between other entities, with the document's names replaced."""
+        return F.array_join(F.transform(F.arrays_zip(F.split(part, ANY_NAME, -1).alias("before"), names_in(part).alias("name")), lambda x: F.concat(
+            x["before"], F.coalesce(F.element_at(F.col("_names"), x["name"]), x["name"], F.lit("")))), "")
+
     text = F.array_join(F.transform(F.arrays_zip(between.alias("before"), present.alias("entity")), lambda x: F.concat(
-        x["before"], F.coalesce(F.element_at(F.col("_map"), x["entity"]), F.lit("")))), "")
+        F.when(has_names, renamed(x["before"])).otherwise(x["before"]), F.coalesce(F.element_at(F.col("_map"), x["entity"]), F.lit("")))), "")
+    n_names = F.when(has_names, F.size(F.filter(F.flatten(F.transform(between, names_in)), lambda n: F.map_contains_key("_names", n)))).otherwise(0)
     return joined.select(*[F.when(F.col("_map").isNotNull(), text).otherwise(docs["text"]).alias("text") if c == "text" else docs[c]
                            for c in docs.columns if c != "n_entities"],
-                         F.coalesce(F.size(present), F.lit(0)).cast("long").alias("n_entities"))
+                         F.coalesce(F.size(present) + n_names, F.lit(0)).cast("long").alias("n_entities"))
