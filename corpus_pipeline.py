@@ -14,8 +14,6 @@ from portolan.llm import near_texts, packing, queries, repeats, surrogates, toxi
 from portolan.llm.columns import stored
 from portolan.sources.tables import read_source
 
-TOXIC = 0.5
-
 
 def with_text(docs: DataFrame, text) -> DataFrame:
     """``docs`` with another text and its length."""
@@ -25,7 +23,7 @@ def with_text(docs: DataFrame, text) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, read_source(spark, source_dir, "labels"))
-    return scored.where(F.col("toxicity") < TOXIC).select(docs.columns)
+    return scored.where(F.col("toxicity") < toxicity.TOXIC).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from portolan.llm.columns import held_out, map_columns
 from portolan.llm.linear import fit_logistic, sigmoid
 from portolan.llm.quality import labelled_texts
 
+TOXIC = 0.3  # the score from which a text counts as toxic
 LABELLED_ROWS = 8_000
 MAX_WORDS = 300_000
 TARGETS = "you your you're he she they him her them du dich dir ihr euch tu toi vous ils elles tú usted ustedes ellos"
@@ -155,4 +156,4 @@ def toxicity_predictions(docs: DataFrame, labels: DataFrame) -> DataFrame:
     seen = labels.where(~held_out(F.col("doc_id"), 4, 2))
     scored = score_toxicity(docs.select("doc_id", "text"), seen)
     return scored.select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), F.col("toxicity").alias("score"),
-                         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+                         (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
