@@ -45,6 +45,16 @@ def held_out(key: Column, folds: int, fold: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % folds == fold
 
 
+def set_aside(docs: DataFrame, *names: str) -> DataFrame:
+    """``docs`` with new, unused names for the columns that bear one of ``names``, in any case.
+
+    An operator can then add columns under these names. Positions stay, so
+    ``toDF`` gives the table its own names back.
+    """
+    unused = "_" * max(map(len, docs.columns))
+    return docs.toDF(*[unused + c if c.lower() in names else c for c in docs.columns])
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back.
 

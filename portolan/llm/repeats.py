@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.columns import STEP, lists, mix, word_hashes, words
+from portolan.llm.columns import STEP, lists, mix, set_aside, word_hashes, words
 
 WINDOW = 35
 ANCHOR = 20
@@ -66,6 +66,7 @@ class Segments:
         empty = np.zeros(0, np.int64)
         self.key, self.digest = empty.astype(np.uint64), empty.astype(np.uint64)
         self.row = self.start = self.windows = self.weight = empty
+        self.rekeyed = empty.astype(bool)
         if n < window:
             return
         anchors = mix(_sequence_hashes(hashes, anchor))
@@ -78,12 +79,13 @@ class Segments:
         if not len(at):
             return
         key = least[at]
-        if hot is not None and (often := hot(key)).any():
+        often = hot(key) if hot is not None else np.zeros(len(key), bool)
+        if often.any():
             key = np.where(often, mix(_sequence_hashes(hashes, window)[at] + np.uint64(1)), key)
         first = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (at[1:] != at[:-1] + 1)])
         self.windows = np.diff(np.r_[first, len(at)])
         self.start_at = at[first]
-        self.key = key[first]
+        self.key, self.rekeyed = key[first], often[first]
         self.row = row[self.start_at]
         self.start = self.start_at - bounds[self.row]
         length = self.windows + window - 1
@@ -99,6 +101,13 @@ class Segments:
         inner = near[np.minimum(self.start_at + self.windows + span - 1, len(near) - 1)] > near[self.start_at]
         self.weight = 1 + (inner | (self.windows > span)).astype(np.int64)
 
+    def worth_sending(self, repeated) -> np.ndarray:
+        """Segments that may hold a repeated window: those with a repeated key, and the windows of hot keys.
+
+        Windows of a hot key have keys of their own, which were not there when keys were counted.
+        """
+        return np.flatnonzero(self.rekeyed | repeated(self.key))
+
     def content(self, i: int, window: int) -> bytes:
         a = self.start_at[i]
         return (self.hashes[a:a + self.windows[i] + window - 1] >> np.uint64(32)).astype("<u4").tobytes()
@@ -216,28 +225,25 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
 
     def count(found: Segments, batch, first) -> pa.RecordBatch:
         keys, place = np.unique(found.key, return_inverse=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(
-            np.bincount(place, found.weight).astype(np.int64))], names=["key", "n"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys.view(np.int64)), *(pa.array(np.bincount(place, x).astype(np.int64)) for x in (found.weight, found.windows))],
+            names=["key", "n", "windows"])
 
-    counts = (_map_segments(texts.select("_hashes"), count, "key long, n long", window, anchor)
-              .groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"))
+    counts = (_map_segments(texts.select("_hashes"), count, "key long, n long, windows long", window, anchor)
+              .groupBy("key").agg(F.sum("n").alias("n"), F.sum("windows").alias("windows")).where("n > 1"))
     slot = F.shiftrightunsigned("key", 64 - BITMAP_BITS)
     place = (slot % BUCKET).cast("long")
     rows = counts.groupBy((slot / BUCKET).cast("int").alias("bucket")).agg(
-        F.bitmap_construct_agg(place).alias("repeated"), F.sum("n").alias("n"),
+        F.bitmap_construct_agg(place).alias("repeated"),
+        F.sum(F.when(F.col("n") > HOT_SEGMENTS, F.col("windows")).otherwise(F.col("n"))).alias("sent"),
         F.bitmap_construct_agg(F.when(F.col("n") > HOT_SEGMENTS, place)).alias("hot"),
         F.max("n").alias("most")).collect()  # at most 2^BITMAP_BITS bits each
     rows = [r.asDict() | ({} if r["most"] > HOT_SEGMENTS else {"hot": None}) for r in rows]
-    shards = max(1, sum(r["n"] for r in rows) // SEGMENTS_PER_SHARD)
+    shards = max(1, sum(r["sent"] for r in rows) // SEGMENTS_PER_SHARD)
     maps = spark.sparkContext.broadcast((KeyBitmap(rows, "repeated"), KeyBitmap(rows, "hot")))
 
-    def flagged(found: Segments) -> np.ndarray:
-        # Windows of a hot key have keys of their own, which the first pass has not counted.
-        hot = maps.value[1].bits is not None
-        return np.arange(len(found.key)) if hot else np.flatnonzero(maps.value[0](found.key))
-
     def send(found: Segments, batch, first) -> pa.RecordBatch:
-        at = flagged(found)
+        at = found.worth_sending(maps.value[0])
         _, once, n = np.unique(found.digest[at], return_index=True, return_counts=True)
         at = at[once]
         return pa.RecordBatch.from_arrays(
@@ -262,7 +268,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
                 .applyInPandas(search, "key long, digest long, a int, b int"))
 
     def locate(found: Segments, batch, first) -> pa.RecordBatch:
-        at = flagged(found)
+        at = found.worth_sending(maps.value[0])
         row = pa.array(found.row[at] + first)
         return pa.RecordBatch.from_arrays(
             [batch.column(0).take(row), batch.column(1).take(row), pa.array(found.key[at].view(np.int64)),
@@ -295,18 +301,20 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR)
     judged on the input. ``kept_text`` is the rest, joined by single spaces.
     NULL and empty texts have no words and keep an empty text. Rows that repeat
     an id or a whole row are judged like any other, so copies of a text all lose
-    their windows.
+    their windows. Columns of ``docs`` with one of the three names are replaced.
     """
+    made = ["n_words", "n_removed", "kept_text"]
+    docs = docs.drop(*made)
+    rows = set_aside(docs, "_id", "_hash", "ranges", "_words", "_kept")
     ranges = repeated_ranges(docs, window, anchor).select(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash"), "ranges")
-    joined = docs.join(ranges, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
+    joined = rows.join(ranges, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
     split = joined.withColumn("_words", words(F.col("text")))
     n = F.size("_words")
     kept = F.when(F.col("ranges").isNull(), F.col("_words")).otherwise(F.flatten(F.transform(
         _kept_ranges(F.col("ranges"), n), lambda r: F.slice(F.col("_words"), r["a"] + 1, r["n"]))))
     cut = split.withColumn("_kept", kept)
-    return cut.select(*[docs[c] for c in docs.columns if c not in ("n_words", "n_removed", "kept_text")],
-                      n.cast("long").alias("n_words"), (n - F.size("_kept")).cast("long").alias("n_removed"),
-                      F.array_join("_kept", " ").alias("kept_text"))
+    return cut.select(*[rows[c] for c in rows.columns], n.cast("long"), (n - F.size("_kept")).cast("long"),
+                      F.array_join("_kept", " ")).toDF(*docs.columns, *made)
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:

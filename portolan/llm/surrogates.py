@@ -16,9 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portolan.llm.columns import stored
+from portolan.llm.columns import set_aside, stored
 
 MALE, FEMALE = "Mr|Herr|Monsieur|Señor|Sr|г-н", "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|г-жа"
+NEUTRAL = "Dr|Prof|Professor"
+TITLE = rf"(?:{MALE}|{FEMALE}|{NEUTRAL})\.? "
 MALE_NAMES = "Adam Boris Carl David Emil Felix Georg Hugo Ivan Jonas Karl Leon Marc Noah Oscar Paul Rolf Simon Tom Victor".split()
 FEMALE_NAMES = "Anna Berta Clara Diana Emma Flora Greta Helen Ida Julia Karin Laura Maria Nora Olga Paula Rosa Sara Tina Vera".split()
 #: What counts as an entity, the first pattern that fits. Lookarounds keep each from starting inside a longer token.
@@ -36,10 +38,11 @@ PATTERNS = {
 ENTITY = "|".join(PATTERNS.values())
 NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:['’-]?\p{Lu}\p{Ll}+)*(?![\p{L}\p{N}])"
 ANY_NAME = rf"(?<![\p{{L}}\p{{N}}]){NAME}"
-TITLED = rf"(?<![\p{{L}}\p{{N}}])(?:{MALE}|{FEMALE})\.? {NAME}(?: {NAME}){{0,2}}"
-#: The start and end of an entity that stay: country codes, issuers, key types; a mail provider's domain.
+TITLED = rf"(?<![\p{{L}}\p{{N}}])(?:{TITLE})+{NAME}(?: {NAME}){{0,2}}"
+#: The start and end of an entity that stay: country codes, issuers, key types; of a mail address its last part, and the whole domain of a provider that many people share.
 FIXED_START = (r"^(?![0-9A-Fa-f]{32,}$)(AKIA|\+\d{1,3}(?=[ .(-])|[A-Z]{2}(?=\d{2} ?[A-Z0-9]{4})|\d(?=[\d -]{12,}$))")
-FIXED_END = r"([.@][^.@]+\.\p{L}{2,})$"
+PROVIDERS = "aol|example|gmail|gmx|googlemail|hotmail|icloud|live|mail|msn|outlook|proton|protonmail|web|yahoo|yandex"
+FIXED_END = rf"([.@](?:{PROVIDERS})\.\p{{L}}{{2,}}|\.\p{{L}}{{2,}})$"
 ALPHABETS = {"a-f": "abcdef", "A-F": "ABCDEF", "0-9": "0123456789", "aeiou": "aeiou", "a-z": "bcdfghjklmnpqrstvwxyz", "AEIOU": "AEIOU",
              "A-Z": "BCDFGHJKLMNPQRSTVWXYZ", "а-я": "абвгдежзиклмнопрстуфхцчшэюя", "А-Я": "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"}
 
@@ -49,10 +52,11 @@ def find_entities(text: Column) -> Column:
 
 
 def find_names(text: Column) -> Column:
-    """The names after titles, each with its ``kind``: family, or female or male for given names."""
+    """The names after titles, each with its ``kind``: family, or for given names female, male or, where no title tells, any."""
     def parts(titled: Column) -> Column:
-        names = F.split(F.regexp_replace(titled, rf"^(?:{MALE}|{FEMALE})\.? ", ""), " ")
-        given = F.when(titled.rlike(rf"^(?:{FEMALE})\.? "), F.lit("female")).otherwise(F.lit("male"))
+        names = F.split(F.regexp_replace(titled, rf"^(?:{TITLE})+", ""), " ")
+        given = (F.when(titled.rlike(rf"^(?:{TITLE})*?(?:{FEMALE})\.? "), F.lit("female"))
+                 .when(titled.rlike(rf"^(?:{TITLE})*?(?:{MALE})\.? "), F.lit("male")).otherwise(F.lit("any")))
         return F.transform(names, lambda name, i: F.struct(
             name.alias("entity"), F.when(i < F.size(names) - 1, given).otherwise(F.lit("family")).alias("kind")))
 
@@ -93,7 +97,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
 
 
 def named(entity: Column, kind: Column, key: str, attempt: Column) -> Column:
-    """The replacement of an entity of a ``kind``, which is NULL for all but names."""
+    """The replacement of an entity of a ``kind``, which is ``other`` for all but names."""
     other = surrogate(entity, key, attempt)
     digest = F.crc32(F.sha2(F.concat_ws("\n", F.lit(key), attempt.cast("string"), entity), 512))
 
@@ -101,24 +105,26 @@ def named(entity: Column, kind: Column, key: str, attempt: Column) -> Column:
         name = F.element_at(F.array(*map(F.lit, names)), (digest % len(names)).cast("int") + 1)
         return F.concat(name, F.substring(other, F.length(entity) + 1, F.length(other)))
 
-    return F.when(kind == "female", given(FEMALE_NAMES)).when(kind == "male", given(MALE_NAMES)).otherwise(other)
+    return F.when(kind == "female", given(FEMALE_NAMES)).when(kind == "male", given(MALE_NAMES)).when(
+        kind == "any", given(sorted(MALE_NAMES + FEMALE_NAMES))).otherwise(other)
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """``entity`` and ``surrogate`` for distinct entities, without two equal surrogates or one that is an entity.
+    """``entity``, ``kind`` and ``surrogate`` for distinct entities, without two equal surrogates or one that is an entity.
 
-    ``entities`` may have a column ``kind`` that tells names.
+    ``entities`` may have a column ``kind`` that tells names. A given name that
+    women and men bear is two entities.
     """
-    kind = F.col("kind") if "kind" in entities.columns else F.lit(None).cast("string")
+    kind = F.col("kind") if "kind" in entities.columns else F.lit("other")
     table = stored(entities.select("entity", kind.alias("kind"), F.lit(0).alias("attempt"),
                                    named(F.col("entity"), kind, key, F.lit(0)).alias("surrogate")), "surrogates")
     while True:
-        owners = table.groupBy("surrogate").agg(F.min("entity").alias("owner"))
-        real = table.select(F.col("entity").alias("surrogate"), F.lit(True).alias("real"))
+        owners = table.groupBy("surrogate").agg(F.min(F.struct("entity", "kind")).alias("owner"))
+        real = table.select(F.col("entity").alias("surrogate"), F.lit(True).alias("real")).distinct()
         judged = table.join(owners, "surrogate").join(real, "surrogate", "left").withColumn(
-            "clash", (F.col("entity") != F.col("owner")) | F.col("real").isNotNull())
+            "clash", (F.struct("entity", "kind") != F.col("owner")) | F.col("real").isNotNull())
         if judged.where("clash").isEmpty():
-            return table.select("entity", "surrogate")
+            return table.select("entity", "kind", "surrogate")
         attempt = F.col("attempt") + F.col("clash").cast("int")
         table = stored(judged.select("entity", "kind", attempt.alias("attempt"), F.when(F.col("clash"), named(
             F.col("entity"), F.col("kind"), key, attempt)).otherwise(F.col("surrogate")).alias("surrogate")), "surrogates")
@@ -130,20 +136,28 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     NULL and empty texts stay as they are, as does all text around entities.
     Repeated rows are replaced alike. ``key`` should be secret: whoever knows it
     can test guesses. Digits of card numbers are drawn freely, so a check digit
-    need not hold.
+    need not hold. A column ``n_entities`` of ``docs`` is replaced.
     """
-    others = F.transform(find_entities(F.col("text")), lambda e: F.struct(e.alias("entity"), F.lit(None).cast("string").alias("kind")))
-    found = stored(docs.select("doc_id", F.xxhash64("text").alias("_text"), F.array_distinct(F.concat(others, find_names(F.col("text")))).alias("found"))
+    docs = docs.drop("n_entities")
+    others = F.transform(find_entities(F.col("text")), lambda e: F.struct(e.alias("entity"), F.lit("other").alias("kind")))
+
+    def one_kind(found: Column) -> Column:
+        """Names found under several titles in one text are one person's: the kind that is last in the alphabet counts."""
+        return F.filter(found, lambda e: (e["kind"] == "other") | ~F.exists(found, lambda o: (
+            (o["entity"] == e["entity"]) & (o["kind"] != "other") & (o["kind"] > e["kind"]))))
+
+    found = stored(docs.select("doc_id", F.xxhash64("text").alias("_text"), one_kind(F.array_distinct(F.concat(others, find_names(F.col("text"))))).alias("found"))
                    .where(F.size("found") > 0), "entities")
     each = found.select("doc_id", "_text", F.inline("found"))
-    table = surrogate_table(each.groupBy("entity").agg(F.max("kind").alias("kind")), key)
+    table = surrogate_table(each.select("entity", "kind").distinct(), key)
     pair = F.struct("entity", "surrogate")
-    maps = each.join(table, "entity").groupBy(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash")).agg(
-        F.map_from_entries(F.collect_set(F.when(F.col("kind").isNull(), pair))).alias("_map"),
-        F.map_from_entries(F.collect_set(F.when(F.col("kind").isNotNull(), pair))).alias("_names"))
-    joined = docs.join(maps, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    present = F.when(F.col("_map").isNotNull(), find_entities(docs["text"]))
-    between = F.split(docs["text"], ENTITY, -1)
+    maps = each.join(table, ["entity", "kind"]).groupBy(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash")).agg(
+        F.map_from_entries(F.collect_set(F.when(F.col("kind") == "other", pair))).alias("_map"),
+        F.map_from_entries(F.collect_set(F.when(F.col("kind") != "other", pair))).alias("_names"))
+    rows = set_aside(docs, "_id", "_hash", "_map", "_names")
+    joined = rows.join(maps, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    present = F.when(F.col("_map").isNotNull(), find_entities(F.col("text")))
+    between = F.split("text", ENTITY, -1)
     has_names = F.size("_names") > 0
 
     def names_in(part: Column) -> Column:
@@ -157,6 +171,5 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     text = F.array_join(F.transform(F.arrays_zip(between.alias("before"), present.alias("entity")), lambda x: F.concat(
         F.when(has_names, renamed(x["before"])).otherwise(x["before"]), F.coalesce(F.element_at(F.col("_map"), x["entity"]), F.lit("")))), "")
     n_names = F.when(has_names, F.size(F.filter(F.flatten(F.transform(between, names_in)), lambda n: F.map_contains_key("_names", n)))).otherwise(0)
-    return joined.select(*[F.when(F.col("_map").isNotNull(), text).otherwise(docs["text"]).alias("text") if c == "text" else docs[c]
-                           for c in docs.columns if c != "n_entities"],
-                         F.coalesce(F.size(present) + n_names, F.lit(0)).cast("long").alias("n_entities"))
+    return joined.select(*[F.when(F.col("_map").isNotNull(), text).otherwise(F.col("text")) if c == "text" else rows[c] for c in rows.columns],
+                         F.coalesce(F.size(present) + n_names, F.lit(0)).cast("long")).toDF(*docs.columns, "n_entities")
