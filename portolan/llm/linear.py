@@ -29,16 +29,21 @@ def fit_hinge(rows: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, n_featur
     return w
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2, steps: int = 60) -> np.ndarray:
-    """Logistic regression by damped Newton steps; ``y`` is 0 or 1 and the last weight is the intercept."""
+def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2, steps: int = 60,
+                 expected: np.ndarray | None = None) -> np.ndarray:
+    """Logistic regression by damped Newton steps; ``y`` is 0 or 1 and the last weight is the intercept.
+
+    The penalty pulls weights towards ``expected``, or 0, so what never occurs in ``x`` keeps its expected weight.
+    """
     x = np.column_stack([x, np.ones(len(x))])
-    w = np.zeros(x.shape[1])
+    expected = np.zeros(x.shape[1]) if expected is None else expected
+    w = expected.copy()
     if not len(x):
         return w
     ridge = penalty * np.eye(len(w))
     for _ in range(steps):
         p = sigmoid(x @ w)
-        gradient = x.T @ (p - y) + ridge @ w
+        gradient = x.T @ (p - y) + ridge @ (w - expected)
         curve = (x * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ x + ridge
         step = np.linalg.solve(curve, gradient)
         w -= step / max(1.0, float(np.abs(step).max()) / 5)

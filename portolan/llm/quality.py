@@ -1,8 +1,8 @@
 """A quality classifier: n-gram indicators scaled by naive Bayes ratios under a linear SVM.
 
-Junk shows in how words are written, not in which words they are. Each word is
-reduced to its form (case, length, the marks at its end, whether it repeats the
-word before), and the n-grams of up to three forms are a document's features.
+Junk shows in how words are written and in which words they are. A document's
+features are the n-grams of up to three word forms (case, length, the marks at
+the end, whether a word repeats the one before) and those of up to two words.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from portolan.llm.columns import STEP, bounded_sample, held_out, map_columns, mix
 from portolan.llm.linear import fit_hinge, fit_logistic, sigmoid
 
-FEATURE_BITS = 16
+FEATURE_BITS = 16  # for the n-grams of forms, and again for those of words
+WORD_SHARE = 0.5  # length of the words' part of a feature vector against that of the forms
 LABELLED_ROWS = 12_000
 CHUNK_BYTES = 4_000_000
 # Character classes: 1 lower case or not ASCII, 2 upper case, 3 digit; each ASCII mark is its own class.
@@ -27,8 +28,8 @@ CLASS[48:58] = 3
 BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * STEP)
 
 
-def _forms(buffer: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A number for the form of each word ``buffer[start:end]``."""
+def _forms(buffer: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers for each word ``buffer[start:end]``: its form, and its spelling without case and end marks."""
     last = end - 1
     kind = CLASS[buffer]
     form = kind[start]
@@ -38,8 +39,10 @@ def _forms(buffer: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray
     power = np.multiply.accumulate(np.full(int(place.max(initial=0)) + 1, STEP))
     spelled = np.where(buffer == 32, np.uint64(0), BYTE_VALUE[buffer] * power[np.maximum(place, 0)])
     word = np.add.reduceat(spelled, start)
+    bare = np.where((kind <= 3) & (buffer > 3), BYTE_VALUE[np.where(kind == 2, buffer | 32, buffer)] * power[np.maximum(place, 0)], np.uint64(0))
     again = np.r_[False, word[1:] == word[:-1]]
-    return form * np.uint64(8) + again.astype(np.uint64) * np.uint64(4) + np.minimum((end - start) // 8, 3).astype(np.uint64)
+    form = form * np.uint64(8) + again.astype(np.uint64) * np.uint64(4) + np.minimum((end - start) // 8, 3).astype(np.uint64)
+    return form, np.add.reduceat(bare, start)
 
 
 def features(texts: list[bytes]) -> list[np.ndarray]:
@@ -66,14 +69,17 @@ def _chunk_features(clean: list[bytes]) -> list[np.ndarray]:
     buffer = np.frombuffer(b" ".join(filled), np.uint8)
     gaps = np.flatnonzero(buffer == 32)
     start, end = np.r_[0, gaps + 1], np.r_[gaps, len(buffer)]
-    form = _forms(buffer, start, end)
+    form, word = _forms(buffer, start, end)
     counts = [t.count(b" ") + 1 for t in filled]
     bounds = np.r_[0, np.cumsum(counts)]
     shift = np.uint64(64 - FEATURE_BITS)
     one = mix(form * STEP + np.uint64(1)) >> shift
     two = mix(mix(form[:-1] * STEP) + form[1:] + np.uint64(2)) >> shift
     three = mix(mix(mix(form[:-2] * STEP) + form[1:-1]) * STEP + form[2:] + np.uint64(3)) >> shift
-    found = iter([np.unique(np.concatenate([one[a:b], two[a:b - 1], three[a:max(a, b - 2)]])).astype(np.int64)
+    words = np.uint64(1 << FEATURE_BITS)
+    single = (mix(word * STEP + np.uint64(4)) >> shift) + words
+    double = (mix(mix(word[:-1] * STEP) + word[1:] + np.uint64(5)) >> shift) + words
+    found = iter([np.unique(np.concatenate([one[a:b], two[a:b - 1], three[a:max(a, b - 2)], single[a:b], double[a:b - 1]])).astype(np.int64)
                   for a, b in zip(bounds, bounds[1:])])
     return [next(found) if t else none for t in clean]
 
@@ -82,7 +88,7 @@ class QualityModel:
     """Fitted on texts and 0/1 labels; scores are probabilities of label 1."""
 
     def __init__(self, texts: list[bytes], labels: np.ndarray):
-        n = 1 << FEATURE_BITS
+        n = 2 << FEATURE_BITS
         rows = features(texts)
         good = labels == 1
         seen = np.ones((2, n))
@@ -99,7 +105,10 @@ class QualityModel:
 
     def _values(self, at: np.ndarray) -> np.ndarray:
         value = self.ratio[at]
-        return value / max(float(np.sqrt(value @ value)), 1e-9)
+        forms = np.searchsorted(at, 1 << FEATURE_BITS)
+        for part, share in ((value[:forms], 1.0), (value[forms:], WORD_SHARE)):
+            part *= share / max(float(np.sqrt(part @ part)), 1e-9)
+        return value
 
     def _margins(self, rows: list[np.ndarray]) -> np.ndarray:
         return np.array([self.weights[at] @ self._values(at) + self.weights[-1] for at in rows])

@@ -9,7 +9,9 @@ each clause is weighed, so a word counts by the clause it stands in.
 
 Small word lists cover targets, negations, reporting and threats. The insults,
 and how much each symbol weighs, are learned from labelled texts: insults are
-word beginnings, so that one entry covers all endings.
+word beginnings, so that one entry covers all endings. Labels are rare, so each
+symbol starts from an expected weight, which only examples of it can change: a
+directed threat counts even if no labelled text holds one.
 """
 
 from __future__ import annotations
@@ -44,6 +46,8 @@ GRAMMAR = [
     (re.compile(r"t([on]{0,2})y|y([on]{0,2})t"), r"\1\2h"),  # a threat with a target is directed
 ]
 WEIGHED = "iadqh"
+# Expected log-odds of a symbol that occurs once, over log 2: insult, attack, denied insult, quoted, directed threat.
+EXPECTED = (2.0, 4.0, 0.0, 0.0, 10.0)
 STRIPPED = ".,;:!?\"'()[]{}|#$%&*<>=-_/"
 
 
@@ -96,7 +100,7 @@ class ToxicityModel:
     def __init__(self, texts: list[str], labels: np.ndarray):
         self.stems = learn_stems(texts, labels)
         self.symbols: dict[str, str] = {}
-        self.weights = fit_logistic(self.measures(texts), labels.astype(float))
+        self.weights = fit_logistic(self.measures(texts), labels.astype(float), expected=np.r_[EXPECTED, np.zeros(5)])
         if not len(texts):
             self.weights[-1] = -5.0  # without labels nothing is called toxic
 
