@@ -47,7 +47,7 @@ GRAMMAR = [
 ]
 WEIGHED = "iadqh"
 # Expected log-odds of a symbol that occurs once, over log 2: insult, attack, denied insult, quoted, directed threat.
-EXPECTED = (2.0, 4.0, 0.0, 0.0, 10.0)
+EXPECTED = (2.0, 4.0, 0.0, 0.0, 14.0)
 STRIPPED = ".,;:!?\"'()[]{}|#$%&*<>=-_/"
 
 
