@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from portolan.functions.text import LENIENT_INT_PATTERN, digits_to_int, lenient_int
 from portolan.operators.audit import month_index
+from portolan.operators.joins import checked_broadcast
 from portolan.operators.numbering import number_rows
 from portolan.operators.trends import safe_ratio
 from portolan.schema import INTEGER_COLUMNS, MEASURES, RAW_SCHEMA, RECORD_COLUMNS
 from portolan.sources.catalog import path_period
 from portolan.sources.freight_lines import raw_fields
+from portolan.sources.tables import store
 
 INT32_MAX = 2147483647
 
@@ -100,20 +102,21 @@ def family_overlap_check(rows: DataFrame) -> DataFrame:
 
 
 def exact_quantiles(rows: DataFrame, group_by: list[str], value: str,
-                    fractions: dict[str, tuple[int, int]], max_groups: int | None = None) -> DataFrame:
+                    fractions: dict[str, tuple[int, int]]) -> DataFrame:
     """Exact quantiles per group: the smallest value with at least the fraction of rows at or below it.
 
     ``fractions`` maps output names to fractions given as (numerator,
     denominator), so the target rank ceil(q * n) is computed in integers.
     Rows are numbered within groups by the distributed numbering (a large
     group spreads over many tasks); only the rows at target ranks are kept.
+    Groups and values are stored first, and all further steps read only these.
     """
-    present = rows.filter(F.col(value).isNotNull()).select(*group_by, value)
-    numbered = number_rows(present, group_by, [F.col(value).asc()], name="_rank", max_batches=max_groups)
+    present = store(rows.filter(F.col(value).isNotNull()).select(*group_by, value), "quantile-values")
+    numbered = number_rows(present, group_by, [F.col(value).asc()], name="_rank")
     counts = present.groupBy(*group_by).agg(F.count(F.lit(1)).alias("rows")).select(
         *[F.col(g).alias(f"_g_{g}") for g in group_by], "rows")
     cond = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group_by])
-    joined = numbered.join(F.broadcast(counts) if max_groups else counts, cond).select(
+    joined = numbered.join(checked_broadcast(counts), cond).select(
         *group_by, "rows", value, "_rank")
     targets = {name: F.expr(f"(rows * {num} + {den - 1}) div {den}") for name, (num, den) in fractions.items()}
     wanted = joined.filter(reduce(lambda a, b: a | b, [F.col("_rank") == t for t in targets.values()]))
@@ -123,9 +126,7 @@ def exact_quantiles(rows: DataFrame, group_by: list[str], value: str,
 
 def median_value_by_mode(rows: DataFrame) -> DataFrame:
     """Exact median and upper quartiles of VALUE per year and transport mode."""
-    groups = rows.select("file_year", "DISAGMOT").distinct().count()
-    return exact_quantiles(rows, ["file_year", "DISAGMOT"], "VALUE",
-                           {"p50": (1, 2), "p75": (3, 4), "p90": (9, 10)}, max_groups=groups)
+    return exact_quantiles(rows, ["file_year", "DISAGMOT"], "VALUE", {"p50": (1, 2), "p75": (3, 4), "p90": (9, 10)})
 
 
 def value_anomalies_by_port(rows: DataFrame, history: int = 12, threshold: float = 3.0) -> DataFrame:

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portolan.operators.joins import checked_broadcast
+from portolan.plans.consolidate import consolidate
+from portolan.plans.enrich import enrich_and_publish_table
+from portolan.schema import FIRST_YEAR, LAST_YEAR
 from portolan.sources import archives
-from portolan.sources.tables import fresh_dir, read_source
+from portolan.sources.csv_tree import file_lines, landing_log, list_files, monthly_csv_files
+from portolan.sources.tables import fresh_dir, read_source, store
 
 
 def archive_member_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,24 +52,15 @@ def land_release_archives(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def consolidate_landed(spark: SparkSession, landing_root: str, output_root: str,
-                       first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+                       first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """Consolidate the CSV files stored below ``landing_root`` into the keyed canonical table.
 
-    Files are selected by the same name, year and month tests as landed lines,
-    read under their own headers (one scan per distinct header) and numbered
-    per file period; the table is written below ``output_root``.
+    The files' lines become a work table, and from there on the first job runs
+    as it does on stored lines, with its reports on months and columns.
     """
-    from portolan.plans.consolidate import canonical_schema, key_rows
-    from portolan.schema import CANONICAL_COLUMNS
-    from portolan.schema import FIRST_YEAR, LAST_YEAR
-    from portolan.sources.csv_tree import conformed_csv_tree
-    from portolan.sources.tables import read_periods, write_periods
-    first_year = first_year or FIRST_YEAR
-    last_year = last_year or LAST_YEAR
-    rows = conformed_csv_tree(spark, landing_root, first_year, last_year)
-    months = [(year, month) for year in range(first_year, last_year + 1) for month in range(1, 13)]
-    write_periods(key_rows(rows, max_batches=len(months)), output_root, periods=months)
-    return read_periods(spark, output_root, canonical_schema()).select(*CANONICAL_COLUMNS)
+    files = list_files(spark, landing_root)
+    lines = store(file_lines(monthly_csv_files(files, first_year, last_year)), "landed-lines")
+    return consolidate(landing_log(files), lines, output_root, first_year, last_year).table
 
 
 def consolidate_landed_archives(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,3 +68,36 @@ def consolidate_landed_archives(spark: SparkSession, source_dir: str) -> DataFra
     landing = fresh_dir(spark, "landing")
     land_archives(read_source(spark, source_dir, "release_archives"), landing)
     return consolidate_landed(spark, landing, fresh_dir(spark, "canonical"))
+
+
+def sound_downloads(archive_downloads: DataFrame) -> DataFrame:
+    """Of the downloads of each archive, the latest one that opens: ``archive_name``, ``fetched_at`` and ``content``.
+
+    Downloads that don't open are stored as a table of their own, whose place is printed with their number.
+    """
+    spark = archive_downloads.sparkSession
+    tried = store(archives.opened_downloads(archive_downloads), "downloads")
+    broken = store(tried.filter(F.col("error").isNotNull()), "broken-downloads")
+    print(f"downloads that do not open: {broken.count()}, listed in {broken.inputFiles()[0].rsplit('/', 1)[0]}")
+    latest = tried.filter(F.col("error").isNull()).groupBy("archive_name").agg(F.max("download_id").alias("download_id"))
+    return archive_downloads.join(checked_broadcast(latest.select("download_id")), "download_id", "left_semi").select(
+        "archive_name", "fetched_at", "content")
+
+
+def publish_archives(archive_downloads: DataFrame, code_sheet_lines: DataFrame, landing_root: str, canonical_root: str,
+                     published: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """The whole job, from downloaded archives to the published reporting table, which it returns.
+
+    Each step reads what the one before stored. The published table changes in
+    one step at the end, so after a failure readers still find the one before, and the job can run again.
+    """
+    spark = archive_downloads.sparkSession
+    land_archives(sound_downloads(archive_downloads), landing_root)
+    canonical = consolidate_landed(spark, landing_root, canonical_root, first_year, last_year)
+    return enrich_and_publish_table(canonical, code_sheet_lines, published)
+
+
+def publish_release_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The reporting table of the archives in the download log under ``source_dir``, published in a fresh folder."""
+    return publish_archives(read_source(spark, source_dir, "archive_downloads"), read_source(spark, source_dir, "code_sheet_lines"),
+                            fresh_dir(spark, "landing"), fresh_dir(spark, "canonical"), fresh_dir(spark, "published"))

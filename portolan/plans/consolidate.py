@@ -28,8 +28,7 @@ from portolan.schema import (
 )
 from portolan.sources.catalog import current_file_catalog, monthly_files
 from portolan.sources.freight_lines import CONFORMED_FREIGHT_ROWS_SQL, conformed_freight_rows, file_layouts
-from portolan.sources.tables import data_files, fresh_dir, read_periods, read_source, write_periods
-
+from portolan.sources.tables import data_files, fresh_dir, read_periods, read_source, store, write_periods
 
 
 def canonical_schema() -> StructType:
@@ -56,21 +55,33 @@ SPAN_MONTHS = (LAST_YEAR - FIRST_YEAR + 1) * 12
 
 
 def key_rows(conformed: DataFrame, max_batches: int | None = SPAN_MONTHS,
-             partitions: int | None = None) -> DataFrame:
+             partitions: int | None = None, keep: tuple[str, ...] = (), ties: tuple[str, ...] = ()) -> DataFrame:
     """Number each file period's rows 1..N and key them; canonical columns in stored order.
 
     ``max_batches`` bounds the number of file periods (by default the months of
-    the default span); ``None`` when no bound is known.
+    the default span); ``None`` when no bound is known. ``keep`` columns come
+    along at the end, and ``ties`` order rows that agree in all canonical columns and the path.
+    The conformed rows are stored first: numbering reads them more than once, and the text is parsed once.
     """
-    numbered = number_rows(conformed, BATCH_COLUMNS, record_order(), name="_number",
-                           partitions=partitions, max_batches=max_batches)
+    numbered = number_rows(store(conformed, "conformed"), BATCH_COLUMNS, record_order() + [F.col(c).asc() for c in ties],
+                           name="_number", partitions=partitions, max_batches=max_batches)
     return numbered.select(
         *BATCH_COLUMNS,
         row_key(F.col("_number"), F.col("MONTH"), F.col("YEAR")).alias("INDEX"),
-        *RECORD_COLUMNS,
+        *RECORD_COLUMNS, *keep,
     )
 
 
+# A month of up to four times as many rows is stored in at most four files; a file of this size is some hundred megabytes.
+ROWS_PER_FILE = 8_000_000
+
+
+def write_months(table: DataFrame, root: str, periods: list[tuple] | None = None) -> None:
+    """Store keyed rows by file period, ``ROWS_PER_FILE`` consecutive rows of a month in a file."""
+    number = F.substring_index("INDEX", "_", 1).cast("long")
+    write_periods(table, root, file_of=F.floor((number - 1) / ROWS_PER_FILE), periods=periods)
+
+
 @dataclass
 class Consolidation:
     """What a consolidation run produced."""
@@ -102,7 +113,7 @@ def consolidate(landed_files: DataFrame, freight_lines: DataFrame, output_root:
         months = sorted(tuple(r) for r in files.select(*BATCH_COLUMNS).distinct().collect())
         if not months and not data_files(spark, output_root):
             months = [(first_year, 1)]
-        write_periods(table, output_root, periods=months)
+        write_months(table, output_root, periods=months)
         table = read_periods(table.sparkSession, output_root, canonical_schema()).select(*CANONICAL_COLUMNS)
     coverage = period_coverage_report(files, conformed if output_root is None else table, first_year, last_year)
     if output_root is not None:
@@ -119,7 +130,7 @@ def _report(coverage: DataFrame, reports: str, table: DataFrame) -> None:
     empty = [f"{r.file_year}-{r.file_month:02d}" for r in
              coverage.filter(~F.col("has_input")).orderBy("file_year", "file_month").collect()]
     print(f"months without input: {', '.join(empty) or 'none'}")
-    print(f"coverage and column drift: {reports}")
+    print(f"coverage and column drift: {reports}/coverage, {reports}/drift")
     table.printSchema()
 
 

@@ -18,7 +18,7 @@ from portolan.operators.decode import decode
 from portolan.operators.joins import fits_broadcast
 from portolan.schema import REPORTING_COLUMNS
 from portolan.sources.code_sheets import load_code_sheets, lookup_key_audit
-from portolan.sources.tables import fresh_dir, publish_table, read_source
+from portolan.sources.tables import fresh_dir, publish_table, read_published, read_source
 
 log = logging.getLogger("portolan")
 
@@ -38,15 +38,19 @@ DECODINGS = [
 ]
 
 
-def decode_all(facts: DataFrame, lookups: DataFrame, only: tuple[str, ...] | None = None) -> DataFrame:
-    """Facts with the labels of every coded column (or of the ``only`` columns) appended, codes kept."""
+def decode_all(facts: DataFrame, lookups: DataFrame, only: tuple[str, ...] | None = None,
+               within: tuple[str, ...] = ()) -> DataFrame:
+    """Facts with the labels of every coded column (or of the ``only`` columns) appended, codes kept.
+
+    Columns named in ``within`` have to agree as well, such as the version of the code sheets.
+    """
     small = fits_broadcast(lookups)
     out = facts
     for (sheet, key_expr, lookup_key, labels), column in zip(DECODINGS, CODED_COLUMNS):
         if only is not None and column not in only:
             continue
         out = decode(out, lookups.filter(F.col("sheet") == sheet), key_expr(), lookup_key, labels,
-                     broadcast=small)
+                     broadcast=small, within=within)
     return out
 
 
@@ -58,11 +62,11 @@ def enrich(facts: DataFrame, lookups: DataFrame) -> DataFrame:
           for c in REPORTING_COLUMNS])
 
 
-def enrich_with_batches(facts: DataFrame, lookups: DataFrame) -> DataFrame:
-    """The reporting table with each row's file_year and file_month in front."""
-    decoded = decode_all(facts, lookups)
+def enrich_with_batches(facts: DataFrame, lookups: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """The reporting table with each row's file_year and file_month in front, and the ``within`` columns."""
+    decoded = decode_all(facts, lookups, within=within)
     return decoded.select(
-        "file_year", "file_month",
+        "file_year", "file_month", *within,
         *[F.col("_COUNTRY_LABEL").alias("COUNTRY") if c == "COUNTRY" else F.col(c)
           for c in REPORTING_COLUMNS])
 
@@ -76,8 +80,7 @@ def enrich_and_publish_table(facts: DataFrame, code_sheet_lines: DataFrame, targ
                              fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Run the second job: validate lookups, decode, publish ``target`` as a whole, preview.
 
-    Returns the published table read back when ``target`` is a path, else the
-    decoded DataFrame.
+    Returns the published table. Until it is complete, readers of ``target`` see the one before.
     """
     spark = facts.sparkSession
     lookups = load_code_sheets(code_sheet_lines)
@@ -89,7 +92,7 @@ def enrich_and_publish_table(facts: DataFrame, code_sheet_lines: DataFrame, targ
     published = enrich(observed, lookups)
     publish_table(published, target, fmt, options)
     print(f"fact rows before decoding: {counted.get.get('rows')}")
-    result = spark.read.format(fmt).load(target) if "/" in target else spark.table(target)
+    result = read_published(spark, target, fmt)
     preview(result).show(truncate=False)
     return result
 

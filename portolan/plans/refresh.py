@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from portolan.operators.numbering import partitions_for
-from portolan.plans.consolidate import canonical_schema, consolidate, key_rows
+from portolan.plans.consolidate import canonical_schema, consolidate, key_rows, write_months
 from portolan.plans.enrich import enrich_and_publish_table, enrich_with_batches
 from portolan.schema import BATCH_COLUMNS, CANONICAL_COLUMNS, FIRST_YEAR, LAST_YEAR, REPORTING_COLUMNS
 from portolan.sources.catalog import current_file_catalog, monthly_files
@@ -112,7 +112,7 @@ def refresh_periods(landed_files: DataFrame, freight_lines: DataFrame, stored_ro
     log.info("months changed since %s: %s", since, months)
     if not months:
         return spark.createDataFrame([], canonical_schema())
-    write_periods(keyed_months(landed_files, freight_lines, months, first_year, last_year), stored_root, periods=months)
+    write_months(keyed_months(landed_files, freight_lines, months, first_year, last_year), stored_root, periods=months)
     stored = read_periods(spark, stored_root, canonical_schema())
     return stored.filter(months_filter(months)).select(*CANONICAL_COLUMNS)
 
@@ -149,7 +149,7 @@ def consolidate_resumable(landed_files: DataFrame, freight_lines: DataFrame, roo
     run_id = f"run-{int(time.time() * 1000)}"
     for start in range(0, len(pending), months_per_job):
         chunk = pending[start:start + months_per_job]
-        write_periods(keyed_months(landed_files, freight_lines, chunk, first_year, last_year), root, periods=chunk)
+        write_months(keyed_months(landed_files, freight_lines, chunk, first_year, last_year), root, periods=chunk)
         record_commits(spark, root, chunk, run_id)
     return read_periods(spark, root, canonical_schema()).select(*CANONICAL_COLUMNS)
 

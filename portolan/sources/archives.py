@@ -122,6 +122,24 @@ def expand_archives(release_archives: DataFrame, max_depth: int = MAX_DEPTH, ver
     return source.mapInPandas(_expander(max_depth, None, verify), ENTRY_SCHEMA).drop("content")
 
 
+def opened_downloads(archive_downloads: DataFrame) -> DataFrame:
+    """Every download with its size and ``error``: why it does not open as a ZIP, or NULL if it does."""
+    def attempt(batches):
+        for batch in batches:
+            errors = []
+            for data in batch["content"]:
+                try:
+                    with zipfile.ZipFile(io.BytesIO(data)):
+                        errors.append(None)
+                except Exception as error:  # broken off, empty or no ZIP at all
+                    errors.append(f"{type(error).__name__}: {error}")
+            yield batch.drop(columns="content").assign(
+                n_bytes=[None if data is None else len(data) for data in batch["content"]], error=errors)
+
+    return archive_downloads.select("download_id", "archive_name", "fetched_at", "content").mapInPandas(
+        attempt, "download_id long, archive_name string, fetched_at timestamp, n_bytes long, error string")
+
+
 def archive_member_inventory(release_archives: DataFrame, max_depth: int = MAX_DEPTH) -> DataFrame:
     """Every member of every archive that opens: name chain, depth, basename, kind and size."""
     entries = expand_archives(release_archives, max_depth)

@@ -107,19 +107,19 @@ def match_key(lookups: DataFrame, sheets=FREIGHT_SHEETS) -> F.Column:
         F.col("code_text"))
 
 
-def lookup_key_audit(lookups: DataFrame, sheets=FREIGHT_SHEETS) -> DataFrame:
+def lookup_key_audit(lookups: DataFrame, sheets=FREIGHT_SHEETS, by: tuple[str, ...] = ()) -> DataFrame:
     """Codes listed more than once in a sheet, which would multiply fact rows when decoding.
 
-    ``labels`` lists the distinct non-NULL labels in sheet line order.
+    ``labels`` lists the distinct non-NULL labels in sheet line order. Sheets are told apart by the ``by`` columns too.
     """
     keyed = lookups.withColumn("key", match_key(lookups, sheets)).filter(F.col("key").isNotNull())
-    grouped = keyed.groupBy("sheet", "key").agg(
+    grouped = keyed.groupBy(*by, "sheet", "key").agg(
         F.count(F.lit(1)).cast("int").alias("listings"),
         F.array_sort(F.collect_list(F.struct("line_no", "label"))).alias("_entries"),
     ).filter(F.col("listings") > 1)
     labels = F.array_distinct(F.transform(
         F.filter("_entries", lambda e: e["label"].isNotNull()), lambda e: e["label"]))
-    return grouped.select("sheet", "key", "listings", labels.alias("labels"))
+    return grouped.select(*by, "sheet", "key", "listings", labels.alias("labels"))
 
 
 def code_sheet_changes(code_workbooks: DataFrame, code_workbook_lines: DataFrame) -> DataFrame:

@@ -1,29 +1,21 @@
-"""Landing folders of real CSV files, read under each file's own header.
-
-A multi-file CSV read binds columns by position, so files whose headers differ
-would come back silently swapped. Here the first line of every file is read
-on the executors (one short read per file), files are grouped by header, and
-each distinct header is scanned once with Spark's CSV reader and that header
-as its schema. Every group is then conformed by name to the canonical schema:
-columns matched ignoring case, absent ones added as NULL, extra ones dropped,
-canonical order, lenient integer casts. The groups are stacked with
-``unionByName`` (repeated rows stay).
+"""Landing folders of real CSV files as the two tables the consolidation reads.
+
+A folder listing gives the landing log, and every selected file becomes
+numbered text lines, blank ones included. From there on a folder is treated like
+stored lines: each line is read under its own file's header. Files are read
+in pieces, one file per task at a time, so a file may be larger than memory.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from portolan.functions.text import LENIENT_INT_PATTERN, csv_fields, digits_to_int, strip_line
-from portolan.operators.joins import checked_broadcast
-from portolan.schema import RAW_SCHEMA, RECORD_COLUMNS
+from portolan.schema import FIRST_YEAR, LAST_YEAR
+from portolan.sources.catalog import path_period, selection_reason
 
-HEADER_SCHEMA = StructType([StructField("file", StringType()), StructField("first_line", StringType())])
+PIECE_BYTES = 4 << 20
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -40,109 +32,51 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     return files.withColumn("path", F.substring(F.col("file"), len(prefix) + 1, 1 << 20))
 
 
-def _plain(uri: F.Column) -> F.Column:
-    """``uri`` as a file listing writes it: the reader's own paths encode spaces and other characters."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def monthly_csv_files(files: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """The files that pass the name, year and month tests."""
+    parts = path_period(F.col("path"))
+    reason = selection_reason(parts["basename"], parts["file_year"], parts["file_month"], first_year, last_year)
+    return files.filter(reason == "selected")
+
+
+def landing_log(files: DataFrame) -> DataFrame:
+    """One landed version per file; ``generation`` is a hash of the path, as a folder holds one version of each."""
+    return files.select(F.xxhash64("path").alias("generation"), "path", F.lit(None).cast("string").alias("archive"),
+                        F.lit(None).cast("string").alias("member"), "n_bytes", "landed_at")
 
 
-def _first_lines():
+def file_lines(files: DataFrame) -> DataFrame:
+    """The text lines of every file: ``generation``, ``line_no`` from 1 and ``line``.
+
+    Lines end at a newline; one at the end of a file starts no further line.
+    An empty line is a line. Bytes that are not UTF-8 become U+FFFD.
+    """
     def read(batches):
         from pyarrow import fs as pafs
 
-        def open_uri(uri):
-            if uri.startswith("file:"):
-                return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
-            return pafs.FileSystem.from_uri(uri)
+        def pieces(uri):
+            """Lists of whole lines, the last one without its newline."""
+            filesystem, location = ((pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")) if uri.startswith("file:")
+                                    else pafs.FileSystem.from_uri(uri))
+            with filesystem.open_input_stream(location) as stream:
+                rest = b""
+                while piece := stream.read(PIECE_BYTES):
+                    *lines, rest = (rest + piece).split(b"\n")
+                    yield lines
+                yield [rest] if rest else []
 
         for batch in batches:
-            out = []
-            for file in batch["file"]:
-                filesystem, location = open_uri(file)
-                with filesystem.open_input_stream(location) as stream:
-                    head = b""
-                    while b"\n" not in head:
-                        chunk = stream.read(65536)
-                        if not chunk:
-                            break
-                        head += chunk
-                text = head.split(b"\n", 1)[0].decode("utf-8", errors="replace") if head else None
-                out.append((file, text))
-            yield pd.DataFrame(out, columns=["file", "first_line"])
-    return read
-
-
-def file_headers(files: DataFrame) -> DataFrame:
-    """Each file's header: its first line without byte-order mark and carriage return, and its fields."""
-    heads = files.select("file").mapInPandas(_first_lines(), HEADER_SCHEMA)
-    return heads.filter(F.col("first_line").isNotNull()).select(
-        "file", strip_line("first_line").alias("header")).withColumn("names", csv_fields("header"))
-
-
-def conform_frame(df: DataFrame, names: list[str], schema: StructType = RAW_SCHEMA,
-                  keep: tuple[str, ...] = ()) -> DataFrame:
-    """Conform a DataFrame of text columns (named by ``names``, positionally) to ``schema`` by name.
-
-    Header names match schema names ignoring case (the first match wins);
-    absent columns become NULL of their type, other columns are dropped, empty
-    text is NULL, and integer columns take the lenient integer part.
-    """
-    position = {}
-    for i, name in enumerate(names):
-        position.setdefault(name.upper(), i)
-    out = []
-    for field in schema.fields:
-        i = position.get(field.name.upper())
-        if i is None:
-            out.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        text = F.nullif(F.col(f"c{i}"), F.lit(""))
-        if isinstance(field.dataType, StringType):
-            out.append(text.alias(field.name))
-        else:
-            digits = F.regexp_extract(text, LENIENT_INT_PATTERN, 1)
-            out.append(digits_to_int(digits, field.dataType.simpleString()).alias(field.name))
-    return df.select(*keep, *out)
-
-
-def read_drifting_csv(spark: SparkSession, files: DataFrame, schema: StructType = RAW_SCHEMA) -> DataFrame:
-    """Data rows of every file in ``files`` (columns ``file``, ``path`` and any others), read
-    under its own header and conformed to ``schema``; the ``files`` columns come along.
-
-    The header-to-files table is collected (one entry per file, like a file
-    listing); each distinct header is read in one scan.
-    """
-    groups: dict[str, list[str]] = {}
-    names_of: dict[str, list[str]] = {}
-    for row in file_headers(files).collect():
-        groups.setdefault(row.header, []).append(row.file)
-        names_of[row.header] = list(row.names)
-    frames = []
-    for header, paths in groups.items():
-        names = names_of[header]
-        text_schema = StructType([StructField(f"c{i}", StringType()) for i in range(len(names))])
-        scanned = (spark.read.schema(text_schema).option("header", True).option("enforceSchema", True)
-                   .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
-                   .csv(paths).withColumn("file", _plain(F.col("_metadata.file_path"))))
-        frames.append(conform_frame(scanned, names, schema, keep=("file",)))
-    if not frames:
-        empty = StructType([StructField("file", StringType())] + list(schema.fields))
-        return files.join(spark.createDataFrame([], empty), "file")
-    stacked = reduce(lambda a, b: a.unionByName(b), frames)
-    return stacked.join(checked_broadcast(files), "file")
-
-
-def conformed_csv_tree(spark: SparkSession, root: str, first_year: int, last_year: int,
-                       schema: StructType = RAW_SCHEMA) -> DataFrame:
-    """Conformed rows of the monthly CSV files stored below ``root`` (landing layout ``raw/csv/Y/...``)."""
-    from portolan.sources.catalog import path_period, selection_reason
-    files = list_files(spark, root)
-    parts = path_period(F.col("path"))
-    monthly = files.select("file", "path", parts["file_year"].alias("file_year"),
-                           parts["file_month"].alias("file_month"),
-                           selection_reason(parts["basename"], parts["file_year"], parts["file_month"],
-                                            first_year, last_year).alias("_reason"))
-    selected = monthly.filter(F.col("_reason") == "selected").drop("_reason")
-    rows = read_drifting_csv(spark, selected, schema)
-    return rows.select("path", "file_year", "file_month",
-                       *[F.concat_ws("-", "YEAR", "MONTH").alias(c) if c == "YEAR_MONTH" else F.col(c)
-                         for c in RECORD_COLUMNS])
+            for generation, uri in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                at = 1
+                for lines in pieces(uri):
+                    n = len(lines)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([generation] * n, pa.int64()), pa.array(range(at, at + n), pa.int32()),
+                         pa.array([line.decode("utf-8", errors="replace") for line in lines], pa.string())],
+                        names=["generation", "line_no", "line"])
+                    at += n
+
+    # One file per task where there are few: reading is all the work, and a listing packs many into one task.
+    count = files.count()
+    spread = files.select(F.xxhash64("path").alias("generation"), "file").repartition(max(1, min(count, 10_000)), "file")
+    return spread.mapInArrow(read, "generation long, line_no int, line string")

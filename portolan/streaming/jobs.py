@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from portolan.operators.numbering import partitions_for
-from portolan.plans.consolidate import canonical_schema, key_rows
+from portolan.plans.consolidate import canonical_schema, key_rows, write_months
 from portolan.schema import CANONICAL_COLUMNS
 from portolan.sources import archives
 from portolan.sources.freight_lines import bind_lines, conform_bound
-from portolan.sources.tables import fresh_dir, read_periods, read_source, write_periods
+from portolan.sources.tables import create_marker, fresh_dir, names_in, read_periods, read_source, write_periods
 from portolan.streaming.landing import (
     ALERT_SCHEMA,
     late_file_alerts,
@@ -47,25 +47,29 @@ INDEX_SCHEMA = StructType([
 LANDED_SCHEMA = StructType(INDEX_SCHEMA.fields + [StructField("content", StringType())])
 
 
+FINISHED = "_finished"
+
+
 def latest_snapshot(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The newest ``batch=<id>`` snapshot below ``root``; empty when there is none.
+    """The newest finished ``batch=<id>`` snapshot below ``root``; empty when there is none, or when it holds no rows.
 
     A batch builds on the newest snapshot ``before`` its own id, so that a
     replayed batch does not add to what it wrote the first time.
     """
     with_batch = StructType(schema.fields + [StructField("batch", LongType())])
-    stored = read_periods(spark, root, with_batch)
-    if before is not None:
-        stored = stored.filter(F.col("batch") < before)
-    newest = stored.agg(F.max("batch")).first()[0]
-    if newest is None:
+    finished = [int(n) for n in names_in(spark, f"{root}/{FINISHED}") if before is None or int(n) < before]
+    if not finished:
         return spark.createDataFrame([], schema)
-    return stored.filter(F.col("batch") == newest).select(*schema.names)
+    return read_periods(spark, root, with_batch).filter(F.col("batch") == max(finished)).select(*schema.names)
 
 
 def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write ``df`` as the snapshot of ``batch_id``, replacing a snapshot of a replayed batch."""
-    write_periods(df.withColumn("batch", F.lit(batch_id).cast("long")), root, by=("batch",))
+    """Write ``df`` as the snapshot of ``batch_id``, replacing a snapshot of a replayed batch.
+
+    A marker tells that the batch is finished, as a snapshot without rows leaves no files.
+    """
+    write_periods(df.withColumn("batch", F.lit(batch_id).cast("long")), root, by=("batch",), periods=[(batch_id,)])
+    create_marker(df.sparkSession, f"{root}/{FINISHED}/{batch_id}")
 
 
 def _run(stream_writer, work: str) -> None:
@@ -130,7 +134,7 @@ def stream_landed_files_run(spark: SparkSession, landed_stream: DataFrame, freig
         files = latest_snapshot(spark, current_root, CURRENT_SCHEMA).filter(months_filter(months))
         keyed = key_rows(conform_bound(bind_lines(files, lines_between(freight_lines, files))), max_batches=len(months),
                          partitions=partitions_for(freight_lines))
-        write_periods(keyed, stored_root, periods=months)
+        write_months(keyed, stored_root, periods=months)
 
     _run(version_changes(landed_stream).writeStream.foreachBatch(apply), work)
     return read_periods(spark, stored_root, canonical_schema()).select(*CANONICAL_COLUMNS)

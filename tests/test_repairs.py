@@ -102,7 +102,7 @@ def test_run_without_rows_stores_a_typed_table(spark, tmp_path):
 
 def test_resumed_run_writes_only_missing_months(spark, tmp_path, monkeypatch):
     from portolan.plans import refresh
-    root, tables, write = str(tmp_path / "canonical"), landed_and_lines(spark), refresh.write_periods
+    root, tables, write = str(tmp_path / "canonical"), landed_and_lines(spark), refresh.write_months
     written = []
 
     def stop_at_second(df, target, **options):
@@ -111,7 +111,7 @@ def test_resumed_run_writes_only_missing_months(spark, tmp_path, monkeypatch):
             raise RuntimeError("stopped for the test")
         write(df, target, **options)
 
-    monkeypatch.setattr(refresh, "write_periods", stop_at_second)
+    monkeypatch.setattr(refresh, "write_months", stop_at_second)
     with pytest.raises(RuntimeError):
         consolidate_resumable(*tables, root, months_per_job=2)
     resumed = consolidate_resumable(*tables, root, months_per_job=2)
