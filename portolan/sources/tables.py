@@ -37,10 +37,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/portolan/{label}-{uuid.uuid4().hex[:12]}"
 
 
+ROW_GROUP_BYTES = 4 << 20
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a work table and read it back, so that what comes before runs once however often the rows are used."""
+    """Write ``df`` to a work table and read it back, so that what comes before runs once however often the rows are used.
+
+    Row groups are small, so that several tasks can share what one task wrote.
+    """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
