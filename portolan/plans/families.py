@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from portolan.operators import effects
+from portolan.operators.reconcile import reconcile_breakdowns as flows_of
 from portolan.operators.trends import trade_type
 from portolan.schema import RAW_SCHEMA
 from portolan.sources.catalog import current_file_catalog, monthly_files
@@ -66,3 +67,8 @@ def trade_price_and_volume(spark: SparkSession, source_dir: str) -> DataFrame:
 def estimated_tonnage_by_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly shipping weight per partner country and mode, estimated from value where none is reported."""
     return effects.estimated_tonnage(_family(spark, source_dir, 3))
+
+
+def reconcile_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly trade by port, commodity and partner region, in agreement with the breakdowns of all three families."""
+    return flows_of(breakdown_tables(read_source(spark, source_dir, "landed_files"), read_source(spark, source_dir, "freight_lines")))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from portolan.operators import effects
+from portolan.operators import effects, reconcile
 from portolan.plans import families, reports
 
 ROWS = "file_year int, file_month int, TRDTYPE string, COUNTRY int, COMMODITY2 int, DISAGMOT int, VALUE long, SHIPWT long"
@@ -65,3 +65,24 @@ def test_breakdown_tables_add_up_to_their_families(spark, sf001):
     assert spark_rows(totals) == spark_rows(reports.family_overlap_check(spark, sf001).select(*key, "rows", "value"))
     assert tables.filter("family = 1 and USASTATE is not null").count() > 0 == tables.filter("family > 1 and USASTATE is not null").count()
     assert tables.groupBy(*key, *families.BREAKDOWN).count().filter("count > 1").isEmpty()
+
+
+def test_flows_agree_with_every_breakdown(spark):
+    rng = np.random.default_rng(5)
+    columns = "family int, file_year int, trade_type int, COUNTRY int, DEPE string, COMMODITY2 int, CANPROV string, MEXSTATE string, value long"
+    flows = {(p, c, r): int(rng.integers(1, 9_000)) for p in ("01", "02") for c in (1, 2, 3) for r in ("PV1", "PV2") if (p, c) != ("01", 3)}
+    rows = []
+    for (p, c, r), v in flows.items():
+        rows += [(1, 2020, 1, 4100, None, c, r, None, 2 * v), (2, 2020, 1, 4100, p, None, r, None, v), (3, 2020, 1, 4100, p, c, None, None, v)]
+    rows += [(3, 2020, 1, 4100, "03", 1, None, None, 30), (3, 2021, 1, 4100, "03", 1, None, None, 40), (3, 2020, 1, 4100, None, 1, None, None, 50)]
+    got = reconcile.reconcile_breakdowns(spark.createDataFrame(rows, columns)).toPandas()
+
+    def total(at, of):
+        return {k: sum(v for key, v in of.items() if at(key) == k) for k in {at(key) for key in of}}
+
+    fitted = {(r.DEPE, r.COMMODITY2, r.region): r.value for r in got.itertuples() if r.DEPE in ("01", "02")}
+    for at in (lambda k: k[:2], lambda k: (k[0], k[2])):
+        assert total(at, fitted) == pytest.approx(total(at, flows), rel=1e-4)
+    last = got[got.DEPE == "03"].set_index(["file_year", "region"]).value
+    state = total(lambda k: k[2], flows)
+    assert last[2020, "PV1"] == pytest.approx(30 * state["PV1"] / sum(state.values())) and last[last.index.get_level_values(0) == 2021].tolist() == [40]
