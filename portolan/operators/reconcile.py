@@ -50,7 +50,7 @@ def reconcile_breakdowns(tables: DataFrame) -> DataFrame:
     A port whose regions are not reported in a year gets the shares that its
     country's regions have in that year's trade by state; without these its
     region is NULL. Rows without a port, commodity, country, trade type or positive value are not
-    fitted. One port in one year is one group, of at most as many cells as there are commodities times regions.
+    fitted. Ports are fitted by themselves, each with at most as many cells as there are commodities times regions.
     """
     region = F.coalesce("CANPROV", "MEXSTATE")
     sums = store(tables.filter("value > 0").dropna(subset=["trade_type", "COUNTRY"]).groupBy(
@@ -66,14 +66,21 @@ def reconcile_breakdowns(tables: DataFrame) -> DataFrame:
     cells = goods.join(shares, port).join(together, [*BLOCK, "region", "COMMODITY2"], "left")
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        if rows["region"].isna().all():
-            return rows.assign(value=rows["goods"].astype(float))[columns]
-        rows = rows.sort_values(["COMMODITY2", "region"])
-        shape = (rows["COMMODITY2"].nunique(), -1)
-        goods, share, seen = (rows[c].to_numpy(float, na_value=0.0).reshape(shape) for c in ("goods", "share", "seen"))
-        seed = seen + UNSEEN * (seen.mean() or 1.0)
-        return rows.assign(value=fit_flows(goods[:, 0], goods[:, 0].sum() * share[0], seed).ravel())[columns]
+        rows = rows.sort_values([*port, "COMMODITY2", "region"], ignore_index=True)
+        goods, share, seen = (rows[c].to_numpy(float, na_value=0.0) for c in ("goods", "share", "seen"))
+        value = goods.copy()  # what stays for a port without regions
+        own = rows[port]
+        starts = np.flatnonzero(np.r_[True, (own.iloc[1:].to_numpy() != own.iloc[:-1].to_numpy()).any(axis=1)])
+        commodity, without = rows["COMMODITY2"].to_numpy(), rows["region"].isna().to_numpy()
+        for a, b in zip(starts, np.r_[starts[1:], len(rows)]):
+            if not without[a]:
+                wide = int(np.searchsorted(commodity[a:b], commodity[a], "right"))
+                table = seen[a:b].reshape(-1, wide)
+                wanted = goods[a:b:wide]
+                value[a:b] = fit_flows(wanted, wanted.sum() * share[a:a + wide], table + UNSEEN * (table.mean() or 1.0)).ravel()
+        return rows.assign(value=value)[columns]
 
     columns = [*port, "COMMODITY2", "region", "value"]
-    return cells.groupBy(*port).applyInPandas(
+    # Some dozens of ports share a group, as each takes little time.
+    return cells.groupBy(*BLOCK, F.pmod(F.xxhash64("DEPE"), F.lit(8)).alias("part")).applyInPandas(
         fit, "file_year int, trade_type int, COUNTRY int, DEPE string, COMMODITY2 int, region string, value double")
