@@ -14,6 +14,8 @@ from portolan.operators.audit import month_index
 from portolan.operators.trends import trade_type, value_or_zero
 from portolan.sources.tables import store
 
+# Months counted from year 0: March 2019 to February 2020, and the year after.
+YEAR_BEFORE, YEAR_AFTER = (2019 * 12 + 2, 2020 * 12 + 1), (2020 * 12 + 2, 2021 * 12 + 1)
 SPAN_START = 2014 * 12
 EVENT_START, EVENT_END = 2020 * 12 + 2, 2021 * 12 + 1  # March 2020 to February 2021
 
@@ -101,3 +103,30 @@ def estimated_tonnage(rows: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(ratio.isNull(), F.col("open"))), F.lit(0)).cast("bigint").alias("unestimated_value"))
     return total.select("file_year", "file_month", "COUNTRY", "DISAGMOT", "reported_weight", "estimated_weight",
                         (F.col("reported_weight") + F.col("estimated_weight")).alias("total_weight"), "unestimated_value")
+
+
+def port_growth(rows: DataFrame, before: tuple[int, int] = YEAR_BEFORE, after: tuple[int, int] = YEAR_AFTER) -> DataFrame:
+    """Per port, the change in value between two ranges of months, split into three effects that add up to it.
+
+    ``overall`` is what the port would have gained with the growth of all trade,
+    ``mix`` what its goods grew more than that everywhere, and ``own`` what is left: trade won from or lost to
+    other ports. They are rounded to whole units, and NULL without any trade in the first range. Missing ports and
+    commodities are a port and a commodity of their own.
+    """
+    period = month_index(F.col("file_year"), F.col("file_month"))
+    first, second = period.between(*before), period.between(*after)
+
+    def value(inside):
+        return F.coalesce(F.sum(F.when(inside, F.col("VALUE"))), F.lit(0)).cast("bigint")
+
+    sums = store(rows.filter(first | second).groupBy("DEPE", "COMMODITY2").agg(value(first).alias("b"), value(second).alias("a")), "port-goods")
+    total = sums.agg(F.sum("b").alias("b"), F.sum("a").alias("a")).first()
+    growth = F.lit(total["a"] / total["b"] if total["b"] else None).cast("double")
+    goods = Window.partitionBy("COMMODITY2")  # one row per port
+    of_goods = F.coalesce(F.try_divide(F.sum("a").over(goods), F.sum("b").over(goods)), F.lit(0.0))
+    ports = sums.withColumn("g", of_goods).groupBy("DEPE").agg(
+        F.sum("b").alias("value_before"), F.sum("a").alias("value_after"), F.sum(F.col("b") * F.col("g")).alias("with_goods"))
+    return ports.select(
+        "DEPE", "value_before", "value_after", F.round(F.col("value_before") * (growth - 1)).alias("overall"),
+        F.round(F.col("with_goods") - F.col("value_before") * growth).alias("mix"),
+        F.when(growth.isNotNull(), F.round(F.col("value_after") - F.col("with_goods"))).alias("own"))

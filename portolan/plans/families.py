@@ -69,6 +69,11 @@ def estimated_tonnage_by_mode(spark: SparkSession, source_dir: str) -> DataFrame
     return effects.estimated_tonnage(_family(spark, source_dir, 3))
 
 
+def explain_port_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each port's change in trade since March 2020, split into overall growth, its mix of goods and its own share."""
+    return effects.port_growth(_family(spark, source_dir, 3))
+
+
 def reconcile_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly trade by port, commodity and partner region, in agreement with the breakdowns of all three families."""
     return flows_of(breakdown_tables(read_source(spark, source_dir, "landed_files"), read_source(spark, source_dir, "freight_lines")))

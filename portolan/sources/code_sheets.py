@@ -153,6 +153,35 @@ def code_sheet_changes(code_workbooks: DataFrame, code_workbook_lines: DataFrame
         F.coalesce("old.labels", none).alias("old_labels"), F.coalesce("new.labels", none).alias("new_labels"))
 
 
+def curate_code_list(code_workbooks: DataFrame, code_workbook_lines: DataFrame) -> DataFrame:
+    """All issues of the workbook merged into one list with each code once, so that decoding with it never multiplies a row.
+
+    A label comes from the latest issue that has one for the code, and there from
+    the first line that does; a second label is chosen in the same way by itself. Text without anything but spaces is no label.
+    ``withdrawn`` tells codes that the latest issue no longer lists.
+    """
+    in_order = Window.orderBy("in_force_from", "version")  # a handful of issues
+    issues = code_workbooks.select("version", F.row_number().over(in_order).alias("place"))
+    rows = load_code_sheets(code_workbook_lines, by=("version",))
+    listed = rows.withColumn("key", match_key(rows)).filter(F.col("key").isNotNull()).join(checked_broadcast(issues), "version")
+
+    def latest(label: str) -> F.Column:
+        found = F.struct("place", (-F.col("line_no")).alias("line"), F.col(label).alias("label"), "version")
+        return F.max(F.when(F.trim(label) != "", found))
+
+    merged = listed.groupBy("sheet", "key").agg(latest("label").alias("one"), latest("label2").alias("two"), F.max(F.struct("place", "version")).alias("last"))
+    newest = issues.agg(F.max("place").alias("newest"))  # one row
+    return merged.join(F.broadcast(newest)).select(
+        "sheet", "key", F.col("one.label").alias("label"), F.col("two.label").alias("label2"), F.col("one.version").alias("label_version"),
+        F.col("last.version").alias("last_version"), (F.col("last.place") < F.col("newest")).alias("withdrawn"))
+
+
+def curate_code_list_query(spark, source_dir: str) -> DataFrame:
+    """The curated code list of the workbooks stored under ``source_dir``."""
+    from portolan.sources.tables import read_source
+    return curate_code_list(read_source(spark, source_dir, "code_workbooks"), read_source(spark, source_dir, "code_workbook_lines"))
+
+
 def _code_sheets_sql(sheets=FREIGHT_SHEETS) -> str:
     from portolan.functions.reference_sql import lenient_sql, token_sql, tokens_sql, unquote_sql
     spec = ", ".join(

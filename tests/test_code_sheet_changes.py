@@ -35,3 +35,17 @@ def test_first_issue_and_moved_lines_are_no_change(spark):
     lines = spark.createDataFrame([(v, "MODES", i + 1, line) for v, ls in text.items() for i, line in enumerate(ls)],
                                   "version long, sheet string, line_no int, line string")
     assert code_sheet_changes(books, lines).isEmpty()
+
+
+def test_curated_list_has_each_code_once_with_its_latest_label(spark):
+    from fixtures import ts
+    from portolan.sources.code_sheets import curate_code_list
+
+    # Made-up issues; number 2 comes into force after number 3.
+    books = spark.createDataFrame([(1, ts(2020, 1, 1)), (3, ts(2021, 1, 1)), (2, ts(2022, 1, 1))], "version long, in_force_from timestamp")
+    header = ["", "", "District code,Port code,Port name,USA state"]
+    issues = {1: ["1,01,Old,TX", "1,02,Gone,TX", "1,03,,"], 3: ["1,01,First,", "1,01,Second,CA", "1,04,  ,"], 2: ["1,01,   ,", "1,03,,NY"], 9: ["1,05,Unknown issue,"]}
+    lines = [(v, "PORT_Codes", i + 1, line) for v, rows in issues.items() for i, line in enumerate(header + rows)]
+    got = curate_code_list(books, spark.createDataFrame(lines, "version long, sheet string, line_no int, line string")).collect()
+    assert sorted(tuple(r)[1:] for r in got) == [
+        ("01", "First", "CA", 3, 2, False), ("02", "Gone", "TX", 1, 1, True), ("03", None, "NY", None, 2, False), ("04", None, None, None, 3, True)]

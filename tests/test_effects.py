@@ -86,3 +86,15 @@ def test_flows_agree_with_every_breakdown(spark):
     last = got[got.DEPE == "03"].set_index(["file_year", "region"]).value
     state = total(lambda k: k[2], flows)
     assert last[2020, "PV1"] == pytest.approx(30 * state["PV1"] / sum(state.values())) and last[last.index.get_level_values(0) == 2021].tolist() == [40]
+
+
+def test_port_growth_splits_into_three_effects(spark):
+    columns = "file_year int, file_month int, DEPE string, COMMODITY2 int, VALUE long"
+    # All trade doubles from 100 to 200; commodity 1 grows threefold, commodity 2 falls to a half, a third one is new.
+    rows = [(2019, 3, "A", 1, 60), (2020, 2, "B", 2, 40), (2020, 3, "A", 1, 90), (2020, 4, "B", 1, 90), (2021, 2, "B", 2, 15),
+            (2021, 1, None, 2, 5), (2021, 1, "A", None, None), (2019, 2, "C", 1, 1_000), (2021, 3, "C", 1, 1_000)]
+    got = {r.DEPE: tuple(r)[1:] for r in effects.port_growth(spark.createDataFrame(rows, columns)).collect()}
+    assert got == {"A": (60, 90, 60, 60, -90), "B": (40, 105, 40, -60, 85), None: (0, 5, 0, 0, 5)}
+    assert all(a - b == overall + mix + own for b, a, overall, mix, own in got.values())
+    late = effects.port_growth(spark.createDataFrame([(2021, 1, "A", 1, 5)], columns)).collect()
+    assert [tuple(r) for r in late] == [("A", 0, 5, None, None, None)]
