@@ -101,6 +101,43 @@ def family_overlap_check(rows: DataFrame) -> DataFrame:
     return totals.withColumn("share", safe_ratio(F.col("value"), F.sum("value").over(month)))
 
 
+def _ranked(rows: DataFrame, group_by: list[str], value: str) -> DataFrame:
+    """The values that are not NULL with their ``_rank`` in their group and the group's number of ``rows``."""
+    present = store(rows.filter(F.col(value).isNotNull()).select(*group_by, value), "quantile-values")
+    numbered = number_rows(present, group_by, [F.col(value).asc()], name="_rank")
+    counts = present.groupBy(*group_by).agg(F.count(F.lit(1)).alias("rows")).select(
+        *[F.col(g).alias(f"_g_{g}") for g in group_by], "rows")
+    cond = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group_by])
+    return numbered.join(checked_broadcast(counts), cond).select(
+        *group_by, "rows", value, "_rank")
+
+
+def exact_median(rows: DataFrame, group_by: list[str], value: str, name: str) -> DataFrame:
+    """The median per group as ``name``, the mean of the middle two values where their number is even; groups of any size."""
+    middle = _ranked(rows, group_by, value).filter("_rank in ((rows + 1) div 2, rows div 2 + 1)")
+    return middle.groupBy(*group_by).agg(F.avg(value).alias(name))
+
+
+def implausible_unit_values(rows: DataFrame, limit: float = 3.5) -> DataFrame:
+    """Canonical rows whose value per weight lies far from what is usual for their commodity, mode and year.
+
+    ``score`` is the distance of the logarithm from its median, in robust
+    standard deviations (0.6745 times the distance over the median distance), so a few wild
+    values don't hide each other. ``typical_value`` is what the weight lets expect. Rows
+    without commodity, mode, value or weight are not judged, nor are groups whose values hardly differ.
+    """
+    group = ["COMMODITY2", "DISAGMOT", "file_year"]
+    judged = rows.filter("VALUE > 0 and SHIPWT > 0").dropna(subset=group).select(
+        "file_year", "file_month", "INDEX", "COMMODITY2", "DISAGMOT", "VALUE", "SHIPWT", (F.col("VALUE") / F.col("SHIPWT")).alias("unit_value"))
+    logs = judged.withColumn("_x", F.ln("unit_value"))
+    centre = store(exact_median(logs, group, "_x", "_m"), "medians")
+    apart = logs.join(checked_broadcast(centre), group).withColumn("_apart", F.abs(F.col("_x") - F.col("_m")))
+    spread = store(exact_median(apart, group, "_apart", "_d"), "medians").filter("_d >= 0.000001")
+    score = 0.6745 * (F.col("_x") - F.col("_m")) / F.col("_d")
+    return apart.join(checked_broadcast(spread), group).select(
+        *judged.columns, (F.col("SHIPWT") * F.exp("_m")).alias("typical_value"), score.alias("score")).filter(F.abs("score") > limit)
+
+
 def exact_quantiles(rows: DataFrame, group_by: list[str], value: str,
                     fractions: dict[str, tuple[int, int]]) -> DataFrame:
     """Exact quantiles per group: the smallest value with at least the fraction of rows at or below it.
@@ -111,13 +148,7 @@ def exact_quantiles(rows: DataFrame, group_by: list[str], value: str,
     group spreads over many tasks); only the rows at target ranks are kept.
     Groups and values are stored first, and all further steps read only these.
     """
-    present = store(rows.filter(F.col(value).isNotNull()).select(*group_by, value), "quantile-values")
-    numbered = number_rows(present, group_by, [F.col(value).asc()], name="_rank")
-    counts = present.groupBy(*group_by).agg(F.count(F.lit(1)).alias("rows")).select(
-        *[F.col(g).alias(f"_g_{g}") for g in group_by], "rows")
-    cond = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_g_{g}")) for g in group_by])
-    joined = numbered.join(checked_broadcast(counts), cond).select(
-        *group_by, "rows", value, "_rank")
+    joined = _ranked(rows, group_by, value)
     targets = {name: F.expr(f"(rows * {num} + {den - 1}) div {den}") for name, (num, den) in fractions.items()}
     wanted = joined.filter(reduce(lambda a, b: a | b, [F.col("_rank") == t for t in targets.values()]))
     return wanted.groupBy(*group_by, "rows").agg(

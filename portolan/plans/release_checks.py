@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portolan.functions.text import lenient_int
+from portolan.operators import quality
 from portolan.operators.decode import decode
 from portolan.operators.joins import fits_broadcast
 from portolan.plans.consolidate import Consolidation, consolidate
@@ -55,6 +56,13 @@ def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
                       fresh_dir(spark, "checked"))
 
 
+def implausible_unit_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Canonical rows of the lines under ``source_dir`` whose value doesn't fit their weight."""
+    facts = consolidate(read_source(spark, source_dir, "landed_files"), read_source(spark, source_dir, "freight_lines"),
+                        fresh_dir(spark, "canonical")).table
+    return quality.implausible_unit_values(facts)
+
+
 def run_findings(run: Consolidation, published: DataFrame) -> DataFrame:
     """One row per finding of a run: months without files, columns that headers lack or add, the final schema, row counts."""
     spark = published.sparkSession

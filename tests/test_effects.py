@@ -98,3 +98,23 @@ def test_port_growth_splits_into_three_effects(spark):
     assert all(a - b == overall + mix + own for b, a, overall, mix, own in got.values())
     late = effects.port_growth(spark.createDataFrame([(2021, 1, "A", 1, 5)], columns)).collect()
     assert [tuple(r) for r in late] == [("A", 0, 5, None, None, None)]
+
+
+def test_implausible_values_match_numpy(spark):
+    from portolan.operators.quality import implausible_unit_values
+    rng = np.random.default_rng(9)
+    rows, want = [], {}
+    for commodity, n in ((1, 40), (2, 41), (3, 30)):  # the third has one price throughout but for one row
+        weight = rng.integers(50, 500, n)
+        value = np.rint(weight * (np.exp(rng.normal(2, 0.3, n)) if commodity < 3 else 4.0)).astype(int)
+        value[0] *= 100  # a misplaced decimal point
+        x = np.log(value / weight)
+        spread = np.median(np.abs(x - np.median(x)))
+        for i in range(n):
+            rows.append((2020, 1 + i % 12, f"{commodity}_{i}", commodity, 5, int(value[i]), int(weight[i])))
+            if spread > 1e-6 and abs(score := 0.6745 * (x[i] - np.median(x)) / spread) > 3.5:
+                want[f"{commodity}_{i}"] = (score, weight[i] * np.exp(np.median(x)))
+    rows += [(2020, 1, "no weight", 1, 5, 10**6, 0), (2020, 1, "no commodity", None, 5, 10**6, 1), (2020, 1, "alone", 4, 5, 10**6, 1)]
+    table = spark.createDataFrame(rows, "file_year int, file_month int, INDEX string, COMMODITY2 int, DISAGMOT int, VALUE long, SHIPWT long")
+    got = {r.INDEX: (r.score, r.typical_value) for r in implausible_unit_values(table).collect()}
+    assert {"1_0", "2_0"} <= set(got) == set(want) and all(got[k] == pytest.approx(want[k]) for k in want)
