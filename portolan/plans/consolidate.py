@@ -29,6 +29,7 @@ from portolan.schema import (
 from portolan.sources.catalog import current_file_catalog, monthly_files
 from portolan.sources.freight_lines import CONFORMED_FREIGHT_ROWS_SQL, conformed_freight_rows, file_layouts
 from portolan.sources.tables import data_files, fresh_dir, read_periods, read_source, store, write_periods
+from portolan.sources.withdrawals import counted_files
 
 
 def canonical_schema() -> StructType:
@@ -100,6 +101,8 @@ def consolidate(landed_files: DataFrame, freight_lines: DataFrame, output_root:
     and on columns missing from or added to each file, and prints the months
     without input, the place of the reports and the final schema.
     """
+    if output_root is not None:
+        landed_files = counted_files(landed_files, output_root)
     catalog = current_file_catalog(landed_files, first_year, last_year)
     files = monthly_files(catalog)
     conformed = conformed_freight_rows(landed_files, freight_lines, first_year, last_year)

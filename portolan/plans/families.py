@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from portolan.operators import effects
 from portolan.operators.reconcile import reconcile_breakdowns as flows_of
+from portolan.operators.rerouting import reroute_closed_ports as reroutes_of
 from portolan.operators.trends import trade_type
 from portolan.schema import RAW_SCHEMA
 from portolan.sources.catalog import current_file_catalog, monthly_files
@@ -74,6 +75,11 @@ def explain_port_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return effects.port_growth(_family(spark, source_dir, 3))
 
 
+def reroute_closed_ports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each port's trade could go if the port closed, per year, and what no other port handles."""
+    return reroutes_of(_family(spark, source_dir, 3))
+
+
 def reconcile_breakdowns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly trade by port, commodity and partner region, in agreement with the breakdowns of all three families."""
     return flows_of(breakdown_tables(read_source(spark, source_dir, "landed_files"), read_source(spark, source_dir, "freight_lines")))

@@ -25,6 +25,7 @@ from portolan.sources.catalog import current_file_catalog, monthly_files
 from portolan.sources.code_sheets import load_code_sheets
 from portolan.sources.freight_lines import bind_lines, conform_bound
 from portolan.sources.tables import fresh_dir, read_periods, read_source, write_periods
+from portolan.sources.withdrawals import counted_files
 
 log = logging.getLogger("portolan")
 
@@ -108,6 +109,7 @@ def refresh_periods(landed_files: DataFrame, freight_lines: DataFrame, stored_ro
                     last_year: int = LAST_YEAR) -> DataFrame:
     """Rewrite the months whose current files changed after ``since``; the rows of those months."""
     spark = landed_files.sparkSession
+    landed_files = counted_files(landed_files, stored_root)
     months = changed_months(landed_files, since, first_year, last_year)
     log.info("months changed since %s: %s", since, months)
     if not months:
@@ -141,6 +143,7 @@ def consolidate_resumable(landed_files: DataFrame, freight_lines: DataFrame, roo
     success changes nothing. Returns the stored table.
     """
     spark = landed_files.sparkSession
+    landed_files = counted_files(landed_files, root)
     files = monthly_files(current_file_catalog(landed_files, first_year, last_year))
     wanted = sorted((r.file_year, r.file_month) for r in files.select(*BATCH_COLUMNS).distinct().collect())
     done = committed_months(spark, root)
@@ -175,6 +178,7 @@ def upsert_published(landed_files: DataFrame, freight_lines: DataFrame, code_she
     Returns the whole published table.
     """
     spark = landed_files.sparkSession
+    landed_files = counted_files(landed_files, published_root)
     months = changed_months(landed_files, since, first_year, last_year)
     if months:
         facts = keyed_months(landed_files, freight_lines, months, first_year, last_year)
