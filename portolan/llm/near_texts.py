@@ -4,8 +4,8 @@ Each text is a set of word shingles. Texts with equal sets form a class, and
 one of each class is compared. Independent random trees route the classes: at
 every node a text goes on along one of its minwise tokens, and sometimes along
 two, so that on average a pair at the similarity sought keeps one common path.
-All texts that end in the same small node are compared, by their sketches; large
-nodes are split further. The depth follows the number of texts, so that unrelated ones part;
+All texts that end in the same node are compared, by their sketches, however many
+they are. The depth follows the number of texts, so that unrelated ones part;
 the number of trees makes up for the pairs that one tree separates.
 
 Candidates that also agree in their sketches are joined into groups, and within
@@ -29,8 +29,10 @@ from portolan.llm.graph import components, spanning_links
 
 TOKENS = 64  # minwise tokens per text
 TREES = 14
-SMALL_NODE = 50  # members of a node that are all compared with each other
+LEAST_DEPTH = 3
+SMALL_NODE = 50  # members of a node up to which many nodes are compared in one go
 BLOCK = 1_500  # texts of one group that are compared in one task, twice
+SKETCH_BLOCK = 4_000  # the same for members of a node, which are compared by their sketches
 UNIT_TEXTS = 3_000
 SKETCH_MARGIN = 0.25  # four standard errors of a similarity estimated from all tokens
 SEEDS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64) * STEP) | np.uint64(1)
@@ -83,45 +85,48 @@ def _token_rows(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, TOKENS)
 
 
-def _shared_nodes(routed: DataFrame, label: str) -> DataFrame:
-    """The rows of ``routed`` whose node holds several classes, with their number and the smallest and largest one."""
-    ends = routed.groupBy("node").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-    return stored(routed.join(ends.where("low < high"), "node"), label)
+def _block_pairs(rows: DataFrame, group: str, item: str, members: str, size: int) -> DataFrame:
+    """Deal the rows of each group into units that together hold every pair of them.
+
+    A group is cut into blocks of about ``size`` items. A unit is a pair of blocks, or the whole group if it has one block.
+    """
+    blocks = F.ceil(F.col(members) / size).cast("int")
+    placed = rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64(item), F.col("blocks")).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0))))
+    return (placed.withColumn("other", other).where("blocks = 1 or other <> block")
+            .withColumn("unit", F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))))
 
 
 def _candidates(classes: DataFrame, n_classes: int, similarity: float, trees: int) -> DataFrame:
     """Links ``a``, ``b`` that connect the classes which share a node and whose sketches agree.
 
-    All members of a node of up to ``SMALL_NODE`` classes are compared. Larger
-    nodes are split by further tokens; what is still large then holds texts that
-    are much alike, which meet through the smallest and the largest one.
+    All members of a node are compared, those of a large one in pairs of blocks.
     """
-    depth = max(3, int(math.log(max(n_classes, 2)) / 3))
+    depth = max(LEAST_DEPTH, int(math.log(max(n_classes, 2)) / 3))
     roots = mix(np.arange(1, trees + 1, dtype=np.uint64))
 
     def route(batches):
         for batch in batches:
             if batch.num_rows:
                 tokens = _token_rows(batch.column(1)).astype(np.uint64)
-                if batch.num_columns > 2:  # these come from a large node
-                    start = np.arange(len(tokens)), batch.column(2).to_numpy().view(np.uint64)
-                else:
-                    start = np.tile(np.arange(len(tokens)), trees), np.repeat(roots, len(tokens))
-                row, node = descend(tokens, *start, depth, similarity)
+                row, node = descend(tokens, np.tile(np.arange(len(tokens)), trees), np.repeat(roots, len(tokens)), depth, similarity)
                 yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), batch.column(0).take(pa.array(row))],
                                                  names=["node", "class"])
 
     sketches = classes.select("class", "tokens")
-    top = _shared_nodes(sketches.mapInArrow(route, "node long, class long"), "nodes")
-    large = top.where(F.col("n") > SMALL_NODE)
-    split = _shared_nodes(sketches.join(large.select("class", "node"), "class").mapInArrow(route, "node long, class long"), "split-nodes")
-    nodes = top.unionByName(split)
-
-    # Near copies share nodes in many trees: equal sets of members are compared once.
-    members = (nodes.where(F.col("n") <= SMALL_NODE).groupBy("node").agg(F.sort_array(F.collect_list("class")).alias("members"))
-               .select("members").distinct())
-    small = (members.select(F.xxhash64("members").alias("node"), F.explode("members").alias("class")).join(sketches, "class")
-             .groupBy("node").agg(F.collect_list(F.struct("class", "tokens")).alias("members")).select("members"))
+    routed = sketches.mapInArrow(route, "node long, class long")
+    held = routed.groupBy("node").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"),
+                                      F.bit_xor(F.xxhash64("class")).alias("all")).where("low < high")
+    # Near copies share nodes in many trees: equal sets of members get one name and are compared once.
+    nodes = stored(routed.join(held, "node").select(F.xxhash64("n", "low", "high", "all").alias("node"), "n", "class").distinct(), "nodes")
+    members = nodes.join(sketches, "class")
+
+    def links(ids: np.ndarray, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first = np.concatenate([
+            a + spanning_links(b - a, lambda i, rest, t=tokens[a:b]: rest[(t[rest] == t[i]).mean(axis=1) >= similarity - SKETCH_MARGIN])
+            for a, b in zip(bounds, bounds[1:])])
+        found = first != np.arange(len(ids))
+        return ids[found], ids[first[found]]
 
     def compare(batches):
         for batch in batches:
@@ -129,26 +134,17 @@ def _candidates(classes: DataFrame, n_classes: int, similarity: float, trees: in
                 column = batch.column(0)
                 bounds = column.offsets.to_numpy()
                 rows = column.values.slice(bounds[0], bounds[-1] - bounds[0])
-                ids, tokens = rows.field("class").to_numpy(), _token_rows(rows.field("tokens"))
-                first = np.concatenate([
-                    a + spanning_links(b - a, lambda i, rest, t=tokens[a:b]: rest[(t[rest] == t[i]).mean(axis=1) >= similarity - SKETCH_MARGIN])
-                    for a, b in zip(bounds - bounds[0], bounds[1:] - bounds[0])])
-                found = first != np.arange(len(ids))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(ids[first[found]])], names=["a", "b"])
-
-    ends = nodes.where(F.col("n") > SMALL_NODE).select("class", "low", "high").distinct()  # often the same in many trees
-    pairs = (ends.select("class", F.explode(F.array("low", "high")).alias("b")).where("class <> b")
-             .select(F.least("class", "b").alias("a"), F.greatest("class", "b").alias("b")).distinct())
-    a, b = (classes.select(F.col("class").alias(c), F.col("tokens").alias(f"_{c}")) for c in "ab")
-
-    def agree(batches):
-        for batch in batches:
-            if batch.num_rows:
-                close = (_token_rows(batch.column(2)) == _token_rows(batch.column(3))).mean(axis=1) >= similarity - SKETCH_MARGIN
-                yield batch.filter(pa.array(close)).select(["a", "b"])
+                made = links(rows.field("class").to_numpy(), _token_rows(rows.field("tokens")), bounds - bounds[0])
+                yield pa.RecordBatch.from_arrays([pa.array(m) for m in made], names=["a", "b"])
 
-    return small.mapInArrow(compare, "a long, b long").unionByName(
-        pairs.join(a, "a").join(b, "b").select("a", "b", "_a", "_b").mapInArrow(agree, "a long, b long"))
+    def compare_unit(unit: pa.Table) -> pa.Table:
+        made = links(unit["class"].to_numpy(), _token_rows(unit["tokens"]), np.array([0, unit.num_rows]))
+        return pa.table([pa.array(m) for m in made], names=["a", "b"])
+
+    small = members.where(F.col("n") <= SMALL_NODE).groupBy("node").agg(F.collect_list(F.struct("class", "tokens")).alias("members"))
+    large = _block_pairs(members.where(F.col("n") > SMALL_NODE), "node", "class", "n", SKETCH_BLOCK)
+    return small.select("members").mapInArrow(compare, "a long, b long").unionByName(
+        large.select("unit", "class", "tokens").groupBy("unit").applyInArrow(compare_unit, "a long, b long"))
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -177,25 +173,19 @@ def _confirmed(docs: DataFrame, grouped: DataFrame, shingle_words: int, percent:
     """Links ``a``, ``b`` between classes, from the full sets of all classes in a group."""
     sizes = grouped.groupBy("component").agg(F.count("*").alias("members"))
     n_units = max(1, grouped.count() // UNIT_TEXTS)
-    placed = (grouped.join(sizes, "component")
-              .withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
-              .withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
-              .withColumnRenamed("class", "doc_id"))
+    placed = grouped.join(sizes, "component").withColumnRenamed("class", "doc_id")
     texts = docs.select("doc_id", F.xxhash64("text").alias("_text"), "text")
     # A merge join at every size: a broadcast that holds on small tables would only hide what large ones move.
     whole = (texts.join(placed.hint("merge"), ["doc_id", "_text"]).dropDuplicates(["doc_id", "_text"])
-             .select("doc_id", "component", "blocks", "block", word_hashes(lower_ascii(F.col("text"))).alias("_hashes")))
+             .select("doc_id", "component", "members", word_hashes(lower_ascii(F.col("text"))).alias("_hashes")))
 
     def sets(batch: pa.RecordBatch) -> dict:
         hashes, bounds = lists(batch.column(batch.schema.get_field_index("_hashes")))
         with np.errstate(over="ignore"):
             return {"items": pa.array([shingle_set(hashes[a:b], shingle_words).tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())}
 
-    made = map_columns(whole, sets, "items binary", ["doc_id", "component", "blocks", "block"])
-    # Each block meets every other: a unit is a pair of blocks, or the whole group if it has one block.
-    other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0))))
-    met = (made.withColumn("other", other).where("blocks = 1 or other <> block")
-           .withColumn("unit", F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))))
+    made = map_columns(whole, sets, "items binary", ["doc_id", "component", "members"])
+    met = _block_pairs(made, "component", "doc_id", "members", BLOCK)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
