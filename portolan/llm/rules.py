@@ -2,7 +2,7 @@
 
 Documents whose counts are easy to split off from all others reach a leaf of a
 random tree early. The mean depth over many trees gives an anomaly score; the
-score above which a document is rejected comes from labelled rows.
+score above which a document is rejected comes from all labelled rows.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ from portolan.llm.columns import STEP, bounded_sample, lists, map_columns, mix,
 SYMBOLS = "#*$%&|<>"
 TREES = 200
 ROWS_PER_TREE = 256
-SAMPLE_ROWS = 20_000
-LABELLED_ROWS = 20_000
+DIGITS = 5  # of an anomaly score when scores are counted, which bounds the number of different ones
 SHARES = ["words_log", "mean_word", "symbol_share", "line_share", "repeat_share", "upper_share", "mark_share",
           "distinct_share"]
 
@@ -129,17 +128,15 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.axis) / max(float(expected_depth(max(self.size, 2))), 1e-9))
 
 
-def best_threshold(scores: np.ndarray, good: np.ndarray, cost: float = 3.0) -> float:
+def best_threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray, cost: float = 3.0) -> float:
     """The score above which rejecting is right most often; a good document lost costs ``cost`` bad ones kept.
 
-    Without labelled rows nothing is rejected.
+    ``good`` and ``bad`` count the documents with each of the different ``scores``. Without any nothing is rejected.
     """
     if not len(scores):
         return 1.0
-    order = np.argsort(-scores, kind="stable")
-    gain = np.cumsum(np.where(good[order], -cost, 1.0))
-    last = np.r_[scores[order][1:] != scores[order][:-1], True]  # equal scores stand or fall together
-    gain = np.where(last, gain, -np.inf)
+    order = np.argsort(-scores)
+    gain = np.cumsum(bad[order] - cost * good[order])
     best = int(np.argmax(gain))
     if gain[best] <= 0:
         return 1.0
@@ -147,32 +144,32 @@ def best_threshold(scores: np.ndarray, good: np.ndarray, cost: float = 3.0) -> f
     return float((scores[order][best] + after) / 2)
 
 
-def apply_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS,
-                labelled_rows: int = LABELLED_ROWS) -> DataFrame:
+def apply_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Statistics, ``base_failed``, ``anomaly`` and ``kept`` per row of ``docs``.
 
-    The forest is grown on at most ``sample_rows`` documents that pass the fixed
-    limits, and the threshold set on at most ``labelled_rows`` labelled ones
-    (``labels.quality``, 1 is good); both are chosen by a hash of ``doc_id``.
-    Every document is counted and scored. A NULL or empty text fails.
+    Each tree of the forest is grown on its own few random documents, as larger
+    draws hide anomalies behind each other. They come from all documents that
+    pass the fixed limits, by a hash of ``doc_id``. All labelled documents among
+    these (``labels.quality``, 1 is good) set the threshold. Every document is
+    counted and scored. A NULL or empty text fails.
     """
     stats = with_shares(stored(rule_statistics(docs), "rule-statistics")).withColumn("base_failed", base_failed())
     passed = stats.where(~F.col("base_failed"))
-    sample = bounded_sample(passed.select("doc_id", *SHARES), F.col("doc_id"), sample_rows).toPandas()
-    marked = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    known = bounded_sample(passed.join(marked, "doc_id").select("doc_id", "quality", *SHARES),
-                           F.col("doc_id"), labelled_rows).toPandas()
-    forest = IsolationForest(sample[SHARES].to_numpy(float))
-    threshold = best_threshold(forest.score(known[SHARES].to_numpy(float)), known["quality"].to_numpy() == 1)
-    model = docs.sparkSession.sparkContext.broadcast(forest)
+    drawn = bounded_sample(passed.select("doc_id", *SHARES), F.col("doc_id"), TREES * ROWS_PER_TREE).toPandas()
+    model = docs.sparkSession.sparkContext.broadcast(IsolationForest(drawn[SHARES].to_numpy(float)))
 
     def score(batch: pa.RecordBatch) -> dict:
         rows = np.column_stack([batch.column(batch.schema.get_field_index(c)).to_numpy() for c in SHARES])
         return {"anomaly": pa.array(model.value.score(rows))}
 
     keep = [c for c in stats.columns if c not in SHARES]
-    return map_columns(stats, score, "anomaly double", keep).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("anomaly") <= threshold))
+    scored = stored(map_columns(stats, score, "anomaly double", keep), "rule-scores")
+    level = F.round("anomaly", DIGITS)
+    marked = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    known = scored.where(~F.col("base_failed")).join(marked, "doc_id").groupBy(level.alias("score")).agg(
+        F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") != 1).alias("bad")).toPandas()
+    threshold = best_threshold(*(known[c].to_numpy() for c in ("score", "good", "bad")))
+    return scored.withColumn("kept", ~F.col("base_failed") & (level <= threshold))
 
 
 def rule_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
