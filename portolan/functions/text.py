@@ -38,8 +38,11 @@ def csv_tokens(line: Column | str) -> Column:
 
     ``array<string>``; an empty line gives one empty field. Line breaks inside
     quoted fields are not supported, because the input is already one line.
+    Only lines with a quote need the regular expression, which is far slower than splitting at commas.
     """
-    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(CSV_FIELD_PATTERN), F.lit(1))
+    line = _col(line)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD_PATTERN), F.lit(1))
+    return F.when(line.contains('"'), fields).otherwise(F.split(line, ",", -1))
 
 
 def unquote(token: Column) -> Column:
@@ -70,13 +73,22 @@ def digits_to_int(digits: Column | str, data_type: str = "bigint") -> Column:
     return F.nullif(_col(digits), F.lit("")).try_cast(data_type)
 
 
+def integer_part(text: Column | str) -> Column:
+    """The digits that ``lenient_int`` reads, with their sign; ``''`` for text that is no number.
+
+    Text of digits only is its own integer part and skips the regular expression.
+    """
+    text = _col(text)
+    return F.when(F.btrim(text, F.lit("0123456789")) == "", text).otherwise(F.regexp_extract(text, LENIENT_INT_PATTERN, 1))
+
+
 def lenient_int(text: Column | str, data_type: str = "bigint") -> Column:
     """Integer part of a numeric text, NULL for any other text or a value out of range.
 
     ``' 7 '`` gives 7, ``'12.7'`` 12, ``'-12.7'`` -12, ``'12.'`` 12; ``'.5'``,
     ``'1e3'``, ``'1,234'``, ``'N/A'`` and ``''`` give NULL.
     """
-    return digits_to_int(F.regexp_extract(_col(text), LENIENT_INT_PATTERN, 1), data_type)
+    return digits_to_int(integer_part(text), data_type)
 
 
 def csv_values(tokens: Column | str) -> Column:

@@ -21,10 +21,10 @@ from pyspark.sql.types import StringType, StructType
 
 from portolan.functions.reference_sql import bom_sql, field_sql, strip_cr_sql, tokens_sql, unquote_sql
 from portolan.functions.text import (
-    LENIENT_INT_PATTERN,
     csv_tokens,
     csv_values,
     digits_to_int,
+    integer_part,
     strip_line,
     unquote,
 )
@@ -133,12 +133,12 @@ def conform_fields(bound: DataFrame, schema: StructType = RAW_SCHEMA, keep: tupl
     integer part. Absent columns, empty fields and fields past the end of a
     short line are NULL; fields past the header are never read. The steps are
     separate projections (values, fields, digits, casts), so every regular
-    expression runs once per field and the generated code stays small.
+    expression runs at most once per field and the generated code stays small.
     """
     fields = raw_fields(bound, schema, keep)
     integer = [f.name for f in schema.fields if not isinstance(f.dataType, StringType)]
     digits = fields.select(*keep, *[
-        F.regexp_extract(f.name, LENIENT_INT_PATTERN, 1).alias(f.name) if f.name in integer else F.col(f.name)
+        integer_part(f.name).alias(f.name) if f.name in integer else F.col(f.name)
         for f in schema.fields])
     return digits.select(*keep, *[
         digits_to_int(f.name, f.dataType.simpleString()).alias(f.name) if f.name in integer else F.col(f.name)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portolan.functions.keys import pad_month, partition_id, row_key, year_month
-from portolan.functions.text import csv_fields, csv_tokens, lenient_int, strip_line
+from portolan.functions.text import csv_fields, csv_tokens, integer_part, lenient_int, strip_line
 
 LENIENT_CASES = [
     ("07", 7), (" 5 ", 5), ("+3", 3), ("12.7", 12), ("-12.7", -12), ("12.", 12), (".5", None),
@@ -63,3 +63,10 @@ def test_period_text(spark):
         ("", "", "", "", "3"),
         ("2020-123", "2020-123", "123", "2020_123", "3_123_2020"),
     ]
+
+
+def test_plain_lines_and_numbers_skip_regular_expressions(spark):
+    lines = spark.createDataFrame([("a,,7,",), ("",), (",",), ('a,"b,c",""',), (None,)], "line string")
+    assert [r[0] for r in lines.select(csv_tokens("line")).collect()] == [["a", "", "7", ""], [""], ["", ""], ["a", '"b,c"', '""'], None]
+    numbers = spark.createDataFrame([("007",), ("-7.9",), (" 7 ",), ("7x",), ("",), (None,)], "n string")
+    assert [r[0] for r in numbers.select(integer_part("n")).collect()] == ["007", "-7", "7", "", "", None]
