@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portolan.operators.audit import month_index
+from portolan.sources.tables import store
 
 MODES = list(range(1, 10))
 
@@ -56,8 +57,9 @@ def cluster_ports_by_mode_mix(rows: DataFrame, k: int = 8, seed: int = 7) -> Dat
 
     Rerunning on the grown table recomputes the clusters from all months.
     Output: DEPE, cluster, the dominant mode and chapter, total value and rows.
+    The features are stored, so that the passes of k-means don't read the rows again.
     """
-    features = port_mix_features(rows).withColumn("features", array_to_vector("mix"))
+    features = store(port_mix_features(rows), "port-mix").withColumn("features", array_to_vector("mix"))
     ports = features.count()
     model = KMeans(k=max(1, min(k, ports)), seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     clustered = model.transform(features)

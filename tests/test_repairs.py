@@ -72,6 +72,21 @@ def test_clusters_separate_plainly_different_ports(spark):
     assert len({found["0001"], found["0003"], found["0005"]}) == len({found["0002"], found["0004"]}) == len(set(found.values())) - 1 == 1
 
 
+@pytest.mark.parametrize("model", [models.cluster_ports_by_mode_mix])
+def test_models_read_the_rows_once(spark, model):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    values = [100] * 18 + [300] * 18
+    rows = monthly_rows(spark, values).unionByName(monthly_rows(spark, values, DEPE="0002", DISAGMOT=5))
+    model(rows.mapInPandas(count, rows.schema)).collect()
+    assert read.value == 72
+
+
 def test_month_emptied_by_a_revision_keeps_no_rows(spark, tmp_path):
     """A made-up revision of March's only file holds nothing but a header."""
     path = "raw/csv/2020/dot1_0320.csv"
