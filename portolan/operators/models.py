@@ -22,9 +22,9 @@ MODES = list(range(1, 10))
 
 def monthly_series(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Value per series and month index ``p``, months without rows filled with 0 between the
-    series' first month and the last month of the input."""
-    monthly = rows.groupBy(*keys, month_index(F.col("file_year"), F.col("file_month")).alias("p")).agg(
-        F.coalesce(F.sum("VALUE"), F.lit(0)).cast("double").alias("value"))
+    series' first month and the last month of the input. The sums are stored, so the rows are read once."""
+    monthly = store(rows.groupBy(*keys, month_index(F.col("file_year"), F.col("file_month")).alias("p")).agg(
+        F.coalesce(F.sum("VALUE"), F.lit(0)).cast("double").alias("value")), "monthly-values")
     last = monthly.agg(F.max("p")).first()[0] or 0
     firsts = monthly.groupBy(*keys).agg(F.min("p").alias("first"))
     months = firsts.select(*keys, F.explode(F.sequence(F.col("first"), F.lit(last))).alias("p"))
@@ -128,8 +128,11 @@ def detect_trend_breaks(rows: DataFrame, span: int = 6, min_t: float = 3.0, min_
     variance is certain (an infinite statistic). Of neighbouring months that
     qualify, the one with the strongest statistic is reported.
     """
+    # Both kinds of series come from these sums, so the rows are read once.
+    totals = store(rows.groupBy("DEPE", "DISAGMOT", "file_year", "file_month").agg(F.sum("VALUE").alias("VALUE")), "monthly-totals")
+
     def breaks(kind: str, key: str) -> DataFrame:
-        series = monthly_series(rows.filter(F.col(key).isNotNull()), [key])
+        series = monthly_series(totals.filter(F.col(key).isNotNull()), [key])
         order = Window.partitionBy(key).orderBy("p")
         before = order.rowsBetween(-span, -1)
         after = order.rowsBetween(0, span - 1)

@@ -72,7 +72,7 @@ def test_clusters_separate_plainly_different_ports(spark):
     assert len({found["0001"], found["0003"], found["0005"]}) == len({found["0002"], found["0004"]}) == len(set(found.values())) - 1 == 1
 
 
-@pytest.mark.parametrize("model", [models.cluster_ports_by_mode_mix])
+@pytest.mark.parametrize("model", [models.cluster_ports_by_mode_mix, models.detect_trend_breaks, models.forecast_monthly_value])
 def test_models_read_the_rows_once(spark, model):
     read = spark.sparkContext.accumulator(0)
 
