@@ -56,15 +56,16 @@ SPAN_MONTHS = (LAST_YEAR - FIRST_YEAR + 1) * 12
 
 
 def key_rows(conformed: DataFrame, max_batches: int | None = SPAN_MONTHS,
-             partitions: int | None = None, keep: tuple[str, ...] = (), ties: tuple[str, ...] = ()) -> DataFrame:
+             partitions: int | None = None, keep: tuple[str, ...] = (), ties: tuple[str, ...] = (),
+             stored: bool = False) -> DataFrame:
     """Number each file period's rows 1..N and key them; canonical columns in stored order.
 
     ``max_batches`` bounds the number of file periods (by default the months of
     the default span); ``None`` when no bound is known. ``keep`` columns come
     along at the end, and ``ties`` order rows that agree in all canonical columns and the path.
-    The conformed rows are stored first: numbering reads them more than once, and the text is parsed once.
+    The conformed rows are stored first, unless they are ``stored``: numbering reads them more than once, and the text is parsed once.
     """
-    numbered = number_rows(store(conformed, "conformed"), BATCH_COLUMNS, record_order() + [F.col(c).asc() for c in ties],
+    numbered = number_rows(conformed if stored else store(conformed, "conformed"), BATCH_COLUMNS, record_order() + [F.col(c).asc() for c in ties],
                            name="_number", partitions=partitions, max_batches=max_batches)
     return numbered.select(
         *BATCH_COLUMNS,

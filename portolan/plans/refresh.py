@@ -24,7 +24,7 @@ from portolan.schema import BATCH_COLUMNS, CANONICAL_COLUMNS, FIRST_YEAR, LAST_Y
 from portolan.sources.catalog import current_file_catalog, monthly_files
 from portolan.sources.code_sheets import load_code_sheets
 from portolan.sources.freight_lines import bind_lines, conform_bound
-from portolan.sources.tables import fresh_dir, read_periods, read_source, write_periods
+from portolan.sources.tables import fresh_dir, read_periods, read_source, store, write_periods
 from portolan.sources.withdrawals import counted_files
 
 log = logging.getLogger("portolan")
@@ -149,10 +149,13 @@ def consolidate_resumable(landed_files: DataFrame, freight_lines: DataFrame, roo
     done = committed_months(spark, root)
     pending = [m for m in wanted if m not in done]
     log.info("resuming consolidation: %d months committed, %d to write", len(wanted) - len(pending), len(pending))
+    if pending:  # the text of all these months is parsed at once, not again for every job
+        rows = store(conform_bound(bind_lines(files.filter(months_filter(pending)), freight_lines, bound=landed_files)), "conformed")
     run_id = f"run-{int(time.time() * 1000)}"
     for start in range(0, len(pending), months_per_job):
         chunk = pending[start:start + months_per_job]
-        write_months(keyed_months(landed_files, freight_lines, chunk, first_year, last_year), root, periods=chunk)
+        keyed = key_rows(rows.filter(months_filter(chunk)), max_batches=len(chunk), partitions=partitions_for(rows), stored=True)
+        write_months(keyed, root, periods=chunk)
         record_commits(spark, root, chunk, run_id)
     return read_periods(spark, root, canonical_schema()).select(*CANONICAL_COLUMNS)
 
