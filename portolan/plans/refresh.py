@@ -154,7 +154,7 @@ def consolidate_resumable(landed_files: DataFrame, freight_lines: DataFrame, roo
     run_id = f"run-{int(time.time() * 1000)}"
     for start in range(0, len(pending), months_per_job):
         chunk = pending[start:start + months_per_job]
-        keyed = key_rows(rows.filter(months_filter(chunk)), max_batches=len(chunk), partitions=partitions_for(rows), stored=True)
+        keyed = key_rows(rows.filter(months_filter(chunk)), max_batches=len(chunk), partitions=partitions_for(rows))
         write_months(keyed, root, periods=chunk)
         record_commits(spark, root, chunk, run_id)
     return read_periods(spark, root, canonical_schema()).select(*CANONICAL_COLUMNS)

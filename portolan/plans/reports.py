@@ -17,7 +17,7 @@ from portolan.operators.joins import fits_broadcast
 from portolan.sources.catalog import current_file_catalog, monthly_files
 from portolan.sources.code_sheets import load_code_sheets
 from portolan.sources.freight_lines import bound_data_lines, conformed_freight_rows, file_layouts
-from portolan.sources.tables import read_source
+from portolan.sources.tables import read_source, store
 
 
 def conformed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -253,7 +253,7 @@ def padded_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def partition_row_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row numbers within each row's own year and month, ordered by INDEX as text."""
     from portolan.operators.keyed import partition_row_numbers as numbered
-    return numbered(_keyed(spark, source_dir))
+    return numbered(store(_keyed(spark, source_dir).select("file_year", "file_month", "INDEX", "YEAR", "MONTH"), "keyed"))
 
 
 def sample_rows_per_month(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fixtures import FILES, landed_and_lines, ts
 from portolan.operators import models
-from portolan.operators.numbering import number_rows
+from portolan.operators.numbering import number_batches, number_rows
 from portolan.plans.consolidate import consolidate
 from portolan.plans.refresh import consolidate_resumable, refresh_periods, upsert_published
+from portolan.sources.tables import names_in, shared_dir
 from portolan.streaming import jobs
 
 
@@ -145,3 +147,23 @@ def test_code_sheets_apply_until_the_next_issue(spark, sf001):
     one = load_code_sheets(lines.filter("version = 3"))
     assert one.exceptAll(rows.filter("version = 3").select(one.columns)).isEmpty()
     assert rows.filter("version = 3").count() == one.count() > 0
+
+
+@pytest.mark.parametrize("most", [1000, 60, 7])
+def test_batches_of_any_size_are_numbered_alike(spark, most):
+    rows = spark.range(300).select(F.when(F.col("id") % 3 > 0, F.least(F.col("id") % 10, F.lit(4))).alias("batch"),
+                                   F.xxhash64("id").alias("v"))
+    order = [F.col("v").asc_nulls_first()]
+    got = number_batches(rows, ["batch"], order, "n", most)
+    want = rows.withColumn("n", F.row_number().over(Window.partitionBy("batch").orderBy(*order)))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    blocks = got.groupBy("batch", F.floor((F.col("n") - 1) / most)).agg(F.collect_set(F.spark_partition_id()).alias("places"))
+    assert all(len(r.places) == 1 for r in blocks.collect())
+
+
+def test_consolidation_writes_no_copy_of_the_rows_beside_the_table(spark, tmp_path):
+    work = f"{shared_dir(spark)}/portolan"
+    before = names_in(spark, work)
+    assert consolidate(*landed_and_lines(spark), str(tmp_path / "canonical")).table.count()
+    made = {n.rpartition("-")[0] for n in names_in(spark, work) - before}
+    assert made == {"layouts", "consolidation-reports"}
