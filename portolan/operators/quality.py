@@ -37,10 +37,15 @@ def column_profile_by_month(rows: DataFrame) -> DataFrame:
         F.count_distinct("value").alias("distinct"))
 
 
-def duplicate_record_report(rows: DataFrame) -> DataFrame:
-    """Groups of identical records within a file period (NULL equal to NULL) with more than one row."""
+def duplicate_record_report(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Groups of identical records within a file period (NULL equal to NULL) with more than one row.
+
+    Nearly every record is its own group, so the rows are shuffled before they are grouped: grouping them where
+    they are read would hold all rows of a task's input. ``partitions`` bounds what a task groups.
+    """
     keys = ["file_year", "file_month", *RECORD_COLUMNS]
-    groups = rows.groupBy(*keys).agg(
+    together = rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
+    groups = together.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct("path").alias("files"))
     return groups.filter(F.col("copies") > 1)
 

@@ -176,7 +176,9 @@ def column_profile_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_record_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records that occur more than once in a month."""
-    return quality.duplicate_record_report(conformed(spark, source_dir))
+    from portolan.operators.numbering import partitions_for
+    partitions = partitions_for(read_source(spark, source_dir, "freight_lines"), rows_per_partition=500_000)
+    return quality.duplicate_record_report(conformed(spark, source_dir), partitions)
 
 
 def misfiled_row_report(spark: SparkSession, source_dir: str) -> DataFrame:

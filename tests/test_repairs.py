@@ -9,10 +9,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fixtures import FILES, landed_and_lines, ts
-from portolan.operators import models
+from portolan.operators import models, quality
 from portolan.operators.numbering import number_batches, number_rows
 from portolan.plans.consolidate import consolidate
 from portolan.plans.refresh import consolidate_resumable, refresh_periods, upsert_published
+from portolan.schema import RECORD_COLUMNS
+from portolan.sources.freight_lines import conformed_freight_rows
 from portolan.sources.tables import names_in, shared_dir
 from portolan.streaming import jobs
 
@@ -167,3 +169,13 @@ def test_consolidation_writes_no_copy_of_the_rows_beside_the_table(spark, tmp_pa
     assert consolidate(*landed_and_lines(spark), str(tmp_path / "canonical")).table.count()
     made = {n.rpartition("-")[0] for n in names_in(spark, work) - before}
     assert made == {"layouts", "consolidation-reports"}
+
+
+def test_copies_are_grouped_after_a_single_shuffle(spark):
+    rows = conformed_freight_rows(*landed_and_lines(spark))
+    twice = rows.unionByName(rows.withColumn("path", F.lit("other")))
+    found = quality.duplicate_record_report(twice, 3)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert found.agg(F.sum("copies")).first()[0] == twice.count()
+    assert {r.files for r in found.collect()} >= {2}
+    assert found.select(*RECORD_COLUMNS, "file_year", "file_month").distinct().count() == found.count()
