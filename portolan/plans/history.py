@@ -10,7 +10,7 @@ from portolan.operators.numbering import partitions_for
 from portolan.plans.consolidate import key_rows
 from portolan.schema import BATCH_COLUMNS
 from portolan.sources.catalog import current_file_catalog, monthly_files
-from portolan.sources.freight_lines import bind_lines, conform_bound
+from portolan.sources.freight_lines import bind_lines, conform_bound, file_layouts
 from portolan.sources.tables import read_source, store
 from portolan.streaming.landing import monthly_versions
 
@@ -22,7 +22,8 @@ def row_lineage(landed_files: DataFrame, freight_lines: DataFrame) -> DataFrame:
     agree in every column, the one on the earlier line has the lower number.
     """
     files = monthly_files(current_file_catalog(landed_files))
-    rows = conform_bound(bind_lines(files, freight_lines, bound=landed_files), keep=("generation", "line_no"))
+    layouts = store(file_layouts(files, freight_lines), "layouts")
+    rows = conform_bound(bind_lines(files, freight_lines, bound=landed_files, layouts=layouts), keep=("generation", "line_no"))
     origin = ("path", "generation", "line_no")
     keyed = key_rows(rows, partitions=partitions_for(freight_lines), keep=origin, ties=("line_no",))
     versions = landed_files.select("generation", "archive", "member", "landed_at")

@@ -23,7 +23,7 @@ from portolan.plans.enrich import enrich_and_publish_table, enrich_with_batches
 from portolan.schema import BATCH_COLUMNS, CANONICAL_COLUMNS, FIRST_YEAR, LAST_YEAR, REPORTING_COLUMNS
 from portolan.sources.catalog import current_file_catalog, monthly_files
 from portolan.sources.code_sheets import load_code_sheets
-from portolan.sources.freight_lines import bind_lines, conform_bound
+from portolan.sources.freight_lines import bind_lines, conform_bound, file_layouts
 from portolan.sources.tables import fresh_dir, read_periods, read_source, store, write_periods
 from portolan.sources.withdrawals import counted_files
 
@@ -100,7 +100,8 @@ def keyed_months(landed_files: DataFrame, freight_lines: DataFrame, months: list
                  first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """Canonical rows of the given months, numbered over all current files of each month."""
     files = monthly_files(current_file_catalog(landed_files, first_year, last_year)).filter(months_filter(months))
-    rows = conform_bound(bind_lines(files, freight_lines, bound=landed_files))
+    layouts = store(file_layouts(files, freight_lines), "layouts")
+    rows = conform_bound(bind_lines(files, freight_lines, bound=landed_files, layouts=layouts))
     return key_rows(rows, max_batches=len(months), partitions=partitions_for(freight_lines))
 
 

@@ -31,7 +31,6 @@ from portolan.functions.text import (
 from portolan.operators.joins import fits_broadcast
 from portolan.schema import FIRST_YEAR, LAST_YEAR, RAW_SCHEMA, RECORD_COLUMNS
 from portolan.sources.catalog import CURRENT_FILE_CATALOG_SQL, current_file_catalog, monthly_files
-from portolan.sources.tables import store
 
 
 def position_column(name: str) -> str:
@@ -101,11 +100,11 @@ def bind_lines(files: DataFrame, freight_lines: DataFrame, schema: StructType =
     the lines out over more tasks, at the price of a shuffle of all text; it is
     only worth it for a table stored as a few large row groups.
     ``layouts`` are the ``file_layouts`` of ``files``. Finding them reads all text, so
-    unless given they are stored here, for rows that are used more than once.
+    store and pass them when the rows are used more than once.
     """
     small = fits_broadcast(bound if bound is not None else files)
     if layouts is None:
-        layouts = store(file_layouts(files, freight_lines, schema, broadcast_files=small), "layouts")
+        layouts = file_layouts(files, freight_lines, schema, broadcast_files=small)
     data = freight_lines.filter(F.col("line_no") >= 2)
     if min_partitions:
         data = data.repartition(min_partitions)

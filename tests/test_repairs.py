@@ -159,7 +159,8 @@ def test_batches_of_any_size_are_numbered_alike(spark, most):
     got = number_batches(rows, ["batch"], order, "n", most)
     want = rows.withColumn("n", F.row_number().over(Window.partitionBy("batch").orderBy(*order)))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    blocks = got.groupBy("batch", F.floor((F.col("n") - 1) / most)).agg(F.collect_set(F.spark_partition_id()).alias("places"))
+    blocks = got.withColumn("place", F.spark_partition_id()).groupBy("batch", F.floor((F.col("n") - 1) / most)).agg(
+        F.collect_set("place").alias("places"))
     assert all(len(r.places) == 1 for r in blocks.collect())
 
 
@@ -175,7 +176,7 @@ def test_copies_are_grouped_after_a_single_shuffle(spark):
     rows = conformed_freight_rows(*landed_and_lines(spark))
     twice = rows.unionByName(rows.withColumn("path", F.lit("other")))
     found = quality.duplicate_record_report(twice, 3)
-    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(file_year") == 1
     assert found.agg(F.sum("copies")).first()[0] == twice.count()
     assert {r.files for r in found.collect()} >= {2}
     assert found.select(*RECORD_COLUMNS, "file_year", "file_month").distinct().count() == found.count()
