@@ -89,9 +89,3 @@ def lenient_int(text: Column | str, data_type: str = "bigint") -> Column:
     ``'1e3'``, ``'1,234'``, ``'N/A'`` and ``''`` give NULL.
     """
     return digits_to_int(integer_part(text), data_type)
-
-
-def csv_values(tokens: Column | str) -> Column:
-    """Field values of raw CSV tokens: unquoted, with empty fields as NULL (one pass per row)."""
-    return F.transform(_col(tokens), lambda t: F.nullif(unquote(t), F.lit("")))
-

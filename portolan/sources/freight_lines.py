@@ -22,7 +22,6 @@ from pyspark.sql.types import StringType, StructType
 from portolan.functions.reference_sql import bom_sql, field_sql, strip_cr_sql, tokens_sql, unquote_sql
 from portolan.functions.text import (
     csv_tokens,
-    csv_values,
     digits_to_int,
     integer_part,
     strip_line,
@@ -124,9 +123,11 @@ def conform_bound(bound: DataFrame, schema: StructType = RAW_SCHEMA, keep: tuple
 
 def raw_fields(bound: DataFrame, schema: StructType = RAW_SCHEMA, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each schema column's field text at its file's position (NULL when absent or empty)."""
-    values = bound.select(*keep, csv_values("tokens").alias("_values"),
+    # Few lines hold a quote; only their fields need unquoting.
+    values = bound.select(*keep, F.when(F.col("line").contains('"'), F.transform("tokens", unquote))
+                          .otherwise(F.col("tokens")).alias("_values"),
                           *[position_column(f.name) for f in schema.fields])
-    return values.select(*keep, *[F.get("_values", F.col(position_column(f.name)) - 1).alias(f.name)
+    return values.select(*keep, *[F.nullif(F.get("_values", F.col(position_column(f.name)) - 1), F.lit("")).alias(f.name)
                                   for f in schema.fields])
 
 

@@ -8,12 +8,14 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from fixtures import FILES, landed_and_lines
+from portolan.functions.text import csv_tokens
 from portolan.operators.numbering import number_rows
 from portolan.plans.consolidate import consolidate, key_rows
 from portolan.sources.catalog import current_file_catalog, file_selection_report
-from portolan.sources.freight_lines import conformed_freight_rows
+from portolan.sources.freight_lines import conformed_freight_rows, raw_fields
 
 
 def conformed(spark):
@@ -150,3 +152,13 @@ def test_reading_one_stored_month_prunes_partitions(spark):
         one.explain()
     assert "PartitionFilters: [" in out.getvalue() and "file_month" in out.getvalue().split("PartitionFilters: [")[1]
     assert {r.file_month for r in one.collect()} == {3}
+
+
+def test_only_lines_with_quotes_are_unquoted(spark):
+    # Made-up fields; the second line has no quote, so its fields are taken as they are.
+    lines = ['"a ""b""",,"7"', "c,,8", '"",x,9']
+    bound = spark.createDataFrame([(t,) for t in lines], "line string").select(
+        "line", csv_tokens("line").alias("tokens"), *[F.lit(i + 1).alias(f"pos_{c}") for i, c in enumerate("xyz")])
+    got = raw_fields(bound, StructType([StructField(c, StringType()) for c in "xyz"]))
+    assert [tuple(r) for r in got.collect()] == [('a "b"', None, "7"), ("c", None, "8"), (None, "x", "9")]
+    assert "when contains(line" in got._jdf.queryExecution().analyzed().toString().lower()
