@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from portolan.functions.keys import pad_month, partition_id, row_key, year_month
-from portolan.functions.text import csv_fields, csv_tokens, integer_part, lenient_int, strip_line
+from portolan.functions.text import csv_fields, csv_tokens, integer_part, joined_text, lenient_int, strip_line
 
 LENIENT_CASES = [
     ("07", 7), (" 5 ", 5), ("+3", 3), ("12.7", 12), ("-12.7", -12), ("12.", 12), (".5", None),
@@ -70,3 +70,11 @@ def test_plain_lines_and_numbers_skip_regular_expressions(spark):
     assert [r[0] for r in lines.select(csv_tokens("line")).collect()] == [["a", "", "7", ""], [""], ["", ""], ["a", '"b,c"', '""'], None]
     numbers = spark.createDataFrame([("007",), ("-7.9",), (" 7 ",), ("7x",), ("",), (None,)], "n string")
     assert [r[0] for r in numbers.select(integer_part("n")).collect()] == ["007", "-7", "7", "", "", None]
+
+
+def test_joined_text_sorts_as_its_parts_do(spark):
+    parts = [None, "", "\0", "\0\1", "\1", "a", "a\0", "a\0b", "a\1", "aa", "b", "\u00e9", "\U0001f600"]
+    rows = spark.createDataFrame([(a, b) for a in parts for b in parts], "a string, b string")
+    got = rows.orderBy(joined_text("a", "b")).collect()
+    assert got == rows.orderBy(F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first()).collect()
+    assert rows.select(joined_text("a", "b")).distinct().count() == len(parts) ** 2

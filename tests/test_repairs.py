@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fixtures import FILES, landed_and_lines, ts
 from portolan.operators import models, quality
 from portolan.operators.numbering import number_batches, number_rows
-from portolan.plans.consolidate import consolidate
+from portolan.plans.consolidate import consolidate, key_rows
 from portolan.plans.refresh import consolidate_resumable, refresh_periods, upsert_published
 from portolan.schema import RECORD_COLUMNS
 from portolan.sources.freight_lines import conformed_freight_rows
@@ -164,6 +164,22 @@ def test_batches_of_any_size_are_numbered_alike(spark, most):
     assert all(len(r.places) == 1 for r in blocks.collect())
 
 
+@pytest.mark.parametrize("most", [1000, 7])
+def test_sort_keys_order_batches_of_any_size_and_are_dropped(spark, most):
+    rows = spark.range(60).select((F.col("id") % 2).alias("batch"), F.xxhash64("id").alias("v"))
+    got = number_batches(rows, ["batch"], [F.col("key").asc()], "n", most, sort_keys={"key": -F.col("v")})
+    want = rows.withColumn("n", F.row_number().over(Window.partitionBy("batch").orderBy(F.col("v").desc())))
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_rows_of_a_month_are_sorted_by_one_key_for_neighbouring_texts(spark):
+    keyed = key_rows(conformed_freight_rows(*landed_and_lines(spark)))
+    sorts = [line for line in keyed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Sort [" in line]
+    assert len(sorts) == 1 and "_key_MONTH" in sorts[0]
+    assert not any(f"{name}#" in sorts[0].replace("_key_MONTH#", "") for name in ("YEAR", "TRDTYPE", "DEPE"))
+
+
 def test_consolidation_writes_no_copy_of_the_rows_beside_the_table(spark, tmp_path):
     work = f"{shared_dir(spark)}/portolan"
     before = names_in(spark, work)
