@@ -70,17 +70,19 @@ SPAN_MONTHS = (LAST_YEAR - FIRST_YEAR + 1) * 12
 
 
 def key_rows(conformed: DataFrame, max_batches: int | None = SPAN_MONTHS,
-             partitions: int | None = None, keep: tuple[str, ...] = (), ties: tuple[str, ...] = ()) -> DataFrame:
+             partitions: int | None = None, keep: tuple[str, ...] = (), ties: tuple[str, ...] = (),
+             sizes: DataFrame | None = None) -> DataFrame:
     """Number each file period's rows 1..N and key them; canonical columns in stored order.
 
     The rows lie together by month, ``ROWS_PER_FILE`` at most, and are computed when used: store them to use them
     more than once. ``max_batches`` bounds the number of file periods (by default the months of
     the default span); ``None`` when no bound is known. ``keep`` columns come
     along at the end, and ``ties`` order rows that agree in all canonical columns and the path.
+    ``sizes`` has the number of rows (``count``) of each file period with rows, if known; else they are counted first.
     """
     order, keys = record_order()
     numbered = number_batches(conformed, BATCH_COLUMNS, order + [F.col(c).asc() for c in ties], name="_number",
-                              most=ROWS_PER_FILE, partitions=partitions, max_batches=max_batches, sort_keys=keys)
+                              most=ROWS_PER_FILE, partitions=partitions, max_batches=max_batches, sort_keys=keys, sizes=sizes)
     return numbered.select(
         *BATCH_COLUMNS,
         row_key(F.col("_number"), F.col("MONTH"), F.col("YEAR")).alias("INDEX"),
@@ -108,12 +110,14 @@ class Consolidation:
 
 def consolidate(landed_files: DataFrame, freight_lines: DataFrame, output_root: str | None = None,
                 first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR,
-                partitions: int | None = None) -> Consolidation:
+                partitions: int | None = None, line_counts: DataFrame | None = None) -> Consolidation:
     """Run the first job. With ``output_root`` the months are written and read back.
 
     A run with ``output_root`` also stores the reports on months without input
     and on columns missing from or added to each file, and prints the months
-    without input, the place of the reports and the final schema.
+    without input, the place of the reports and the final schema. A caller that
+    has stored the ``data_line_counts`` of the lines passes them as
+    ``line_counts``, so that the lines aren't counted again.
     """
     if output_root is not None:
         landed_files = counted_files(landed_files, output_root)
@@ -121,9 +125,13 @@ def consolidate(landed_files: DataFrame, freight_lines: DataFrame, output_root:
     files = monthly_files(catalog)
     layouts = store(file_layouts(files, freight_lines, broadcast_files=fits_broadcast(landed_files)), "layouts")
     conformed = conform_bound(bind_lines(files, freight_lines, bound=landed_files, layouts=layouts))
+    sizes = rows = None
+    if line_counts is not None:
+        sizes = layouts.join(line_counts, "generation").groupBy(*BATCH_COLUMNS).agg(F.sum("data_lines").alias("count"))
+        rows = line_counts.agg(F.sum("data_lines")).first()[0] or 0
     # Monthly files lie in the year span, so there are at most 12 batches per year.
     table = key_rows(conformed, max_batches=(last_year - first_year + 1) * 12,
-                     partitions=partitions or partitions_for(freight_lines))
+                     partitions=partitions or partitions_for(freight_lines, rows=rows), sizes=sizes)
     drift = schema_drift_report(layouts)
     spark = landed_files.sparkSession
     if output_root is not None:

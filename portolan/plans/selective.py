@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from portolan.operators.audit import data_line_counts
 from portolan.operators.joins import checked_broadcast
 from portolan.plans.consolidate import canonical_schema, consolidate, write_months
 from portolan.plans.enrich import ENRICH_WITH_BATCHES_SQL, enrich_with_batches
@@ -53,15 +54,15 @@ def withdraw_archives(landed_files: DataFrame, freight_lines: DataFrame, code_sh
     return read_periods(spark, published_root, published_schema()).select(*published_schema().names)
 
 
-def month_states(landed_files: DataFrame, freight_lines: DataFrame) -> DataFrame:
+def month_states(landed_files: DataFrame, line_counts: DataFrame) -> DataFrame:
     """Per month with monthly files, the latest landing at which it was complete (``as_of``, NULL: never) and the latest of all.
 
-    A month is complete while the current files of each family include one with a data line.
+    A month is complete while the current files of each family include one with a data line, which
+    ``line_counts`` (``data_line_counts`` of the lines) tells.
     Whether it is can change only when one of its files lands, so running sums over its landings tell.
     """
-    filled = freight_lines.filter(F.col("line_no") >= 2).select("generation").distinct()
     family = path_period(F.col("path"))["family"]
-    spans = version_spans(landed_files).join(filled, "generation", "left_semi").withColumn("family", family)
+    spans = version_spans(landed_files).join(line_counts, "generation", "left_semi").withColumn("family", family)
     came = spans.select(*BATCH_COLUMNS, F.col("since").alias("at"), "family", F.lit(1).alias("step"))
     went = spans.filter(F.col("until").isNotNull()).select(*BATCH_COLUMNS, F.col("until").alias("at"), "family", F.lit(-1).alias("step"))
     landings = monthly_versions(landed_files).select(*BATCH_COLUMNS, F.col("landed_at").alias("at"),
@@ -79,14 +80,15 @@ def publish_complete(landed_files: DataFrame, freight_lines: DataFrame, code_she
     Versions that landed later are left out for that month alone, and the two jobs run on what remains.
     Months left out or shown in an earlier state are printed. ``canonical_root`` has to be a new folder.
     """
-    states = store(month_states(landed_files, freight_lines), "month-states")
+    line_counts = store(data_line_counts(freight_lines), "line-counts")  # one row per version
+    states = store(month_states(landed_files, line_counts), "month-states")
     complete = F.broadcast(states.filter(F.col("as_of").isNotNull()).select(*BATCH_COLUMNS, "as_of"))  # one row per month
     for r in states.filter(F.col("as_of").isNull() | (F.col("as_of") < F.col("latest"))).orderBy(*BATCH_COLUMNS).collect():
         print(f"{r.file_year}-{r.file_month:02d}: {f'shown as of {r.as_of}' if r.as_of else 'left out, never complete'}")
     used = monthly_versions(landed_files).join(complete, BATCH_COLUMNS).filter(F.col("landed_at") <= F.col("as_of"))
     files = landed_files.join(checked_broadcast(used.select("generation"), bound=landed_files), "generation", "left_semi")
-    facts = consolidate(files, freight_lines, canonical_root).table
-    rows = enrich_with_batches(facts, load_code_sheets(code_sheet_lines)).join(complete, BATCH_COLUMNS)
+    facts = consolidate(store(files, "complete-files"), freight_lines, canonical_root, line_counts=line_counts).table
+    rows = enrich_with_batches(facts, store(load_code_sheets(code_sheet_lines), "code-sheets")).join(complete, BATCH_COLUMNS)
     columns = [c for c in rows.columns if c not in (*BATCH_COLUMNS, "as_of")]
     publish_table(rows.select(*BATCH_COLUMNS, "as_of", *columns), published)
     return read_published(landed_files.sparkSession, published)

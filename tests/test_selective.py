@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, spark_rows
 from fixtures import landed_and_lines, ts
 from portolan.operators import rerouting
+from portolan.operators.audit import data_line_counts
 from portolan.plans import families, selective
 from portolan.plans.consolidate import consolidate
 from portolan.plans.enrich import enrich_with_batches
@@ -78,6 +79,32 @@ def test_months_show_their_last_complete_state(spark, tmp_path):
     assert got == [(1, 12, may), (1, 21, may), (1, 31, may), (3, 1, june), (3, 1, june), (3, 2, june), (3, 3, june)]
 
 
+def test_complete_months_read_the_lines_three_times(spark, tmp_path):
+    files = {month(k, n): [(10 * n + k, ts(2020, 5, k), [HEADER, f"{n},2020,{k}"])] for k in (1, 2, 3) for n in (1, 2)}
+    landed, lines = landed_and_lines(spark, files)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = selective.publish_complete(landed, lines.mapInArrow(counted, lines.schema), sheets(spark), str(tmp_path / "canonical"), str(tmp_path / "published"))
+    assert rows.count() == 6
+    assert read.value == 3 * lines.count()  # to count them, for the headers and for the data
+
+
+def test_known_line_counts_number_repeated_lines_and_headers_alike(spark, tmp_path):
+    files = {month(1, 1): [(1, ts(2020, 3, 1), [HEADER, "1,2020,5", "", "1,2020,"])], month(2, 1): [(2, ts(2020, 3, 1), [HEADER])],
+             month(1, 2): [(3, ts(2020, 4, 1), [HEADER, "2,2020,7"])], month(2, 2): [(4, ts(2020, 4, 1), [])]}
+    landed, lines = landed_and_lines(spark, files)
+    for name, some in (("once", lines), ("twice", lines.unionAll(lines)), ("none", lines.limit(0))):
+        counted, known = (consolidate(landed, some, str(tmp_path / f"{name}-{kind}"), line_counts=counts).table
+                          for kind, counts in (("counted", None), ("known", data_line_counts(some))))
+        assert spark_rows(known) == spark_rows(counted)
+        assert known.count() == {"once": 4, "twice": 16, "none": 0}[name]
+
+
 def test_complete_months_match_reference_sql(spark, sf001, duck001):
     assert_same_rows(selective.publish_complete_months(spark, sf001), duck001, selective.PUBLISH_COMPLETE_MONTHS_SQL)
 
