@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from portolan.functions.text import lenient_int
 from portolan.operators.decode import decode
 from portolan.operators.joins import fits_broadcast
-from portolan.schema import REPORTING_COLUMNS
+from portolan.schema import BATCH_COLUMNS, REPORTING_COLUMNS
 from portolan.sources.code_sheets import load_code_sheets, lookup_key_audit
 from portolan.sources.tables import fresh_dir, publish_table, read_published, read_source
 
@@ -62,8 +62,15 @@ def enrich(facts: DataFrame, lookups: DataFrame) -> DataFrame:
           for c in REPORTING_COLUMNS])
 
 
-def enrich_with_batches(facts: DataFrame, lookups: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
-    """The reporting table with each row's file_year and file_month in front, and the ``within`` columns."""
+def enrich_with_batches(facts: DataFrame, lookups: DataFrame, within: tuple[str, ...] = (), by_month: bool = True) -> DataFrame:
+    """The reporting table with each row's file_year and file_month in front, and the ``within`` columns.
+
+    With ``by_month`` the rows of a task are in order of their months, as a write partitioned by month needs them.
+    They are sorted while they still hold short codes; Spark would sort them with all labels just before writing.
+    """
+    if by_month:
+        # The optimizer drops a sort right below a join; it leaves one below a row count, which query listeners can read.
+        facts = facts.sortWithinPartitions(*BATCH_COLUMNS).observe(Observation(), F.count(F.lit(1)).alias("rows"))
     decoded = decode_all(facts, lookups, within=within)
     return decoded.select(
         "file_year", "file_month", *within,

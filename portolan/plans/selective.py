@@ -88,7 +88,7 @@ def publish_complete(landed_files: DataFrame, freight_lines: DataFrame, code_she
     used = monthly_versions(landed_files).join(complete, BATCH_COLUMNS).filter(F.col("landed_at") <= F.col("as_of"))
     files = landed_files.join(checked_broadcast(used.select("generation"), bound=landed_files), "generation", "left_semi")
     facts = consolidate(store(files, "complete-files"), freight_lines, canonical_root, line_counts=line_counts).table
-    rows = enrich_with_batches(facts, store(load_code_sheets(code_sheet_lines), "code-sheets")).join(complete, BATCH_COLUMNS)
+    rows = enrich_with_batches(facts, store(load_code_sheets(code_sheet_lines), "code-sheets"), by_month=False).join(complete, BATCH_COLUMNS)
     columns = [c for c in rows.columns if c not in (*BATCH_COLUMNS, "as_of")]
     publish_table(rows.select(*BATCH_COLUMNS, "as_of", *columns), published)
     return read_published(landed_files.sparkSession, published)

@@ -35,7 +35,7 @@ def decode_in_force(facts: DataFrame, code_workbooks: DataFrame, code_workbook_l
     months = versions_in_force(facts.select(*BATCH_COLUMNS).distinct(), code_workbooks)
     lookups = load_code_sheets(code_workbook_lines, by=("version",))
     dated = facts.join(checked_broadcast(store(months, "months-in-force")), BATCH_COLUMNS)
-    return enrich_with_batches(dated, store(lookups, "code-sheets"), within=("version",))
+    return enrich_with_batches(dated, store(lookups, "code-sheets"), within=("version",), by_month=False)
 
 
 def publish_with_codes_in_force(facts: DataFrame, code_workbooks: DataFrame, code_workbook_lines: DataFrame, target: str) -> DataFrame:

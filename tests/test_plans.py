@@ -5,13 +5,18 @@ from __future__ import annotations
 import io
 from contextlib import redirect_stdout
 
+from compare import spark_rows
+from fixtures import landed_and_lines
 from portolan.plans import enrich, reports
+from portolan.plans.consolidate import consolidate
+from portolan.sources.code_sheets import load_code_sheets
+from portolan.sources.tables import read_source, store
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "simple") -> str:
     out = io.StringIO()
     with redirect_stdout(out):
-        df.explain()
+        df.explain(mode)
     return out.getvalue()
 
 
@@ -52,3 +57,16 @@ def test_without_broadcasts_the_same_rows_come_through_shuffle_joins(spark, sf00
         assert spark_rows(shuffled) == broadcast
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_months_are_sorted_before_labels_are_added(spark, sf001, tmp_path):
+    facts = consolidate(*landed_and_lines(spark), str(tmp_path / "canonical")).table
+    sheets = load_code_sheets(read_source(spark, sf001, "code_sheet_lines"))
+    lookups = store(sheets.unionAll(sheets), "code-sheets")  # every code is listed twice
+    decoded = enrich.enrich_with_batches(facts, lookups)
+    plan = plan_text(decoded.sortWithinPartitions("file_year", "file_month"))  # a write by month asks for this order
+    assert plan.count("Sort [file_year") == 1
+    assert plan.count("BroadcastHashJoin") == 7
+    assert plan.index("Sort [file_year") > plan.rindex("BroadcastHashJoin")  # what runs first stands last
+    assert spark_rows(decoded) == spark_rows(enrich.enrich_with_batches(facts, lookups, by_month=False))
+    assert enrich.enrich_with_batches(facts.limit(0), lookups).count() == 0
