resume_consolidation: sort months without columns they can do without

Symptom: One task sorts a whole month, so a month that outgrows the task's memory spills to disk.
Evidence: Each sorted row carried the path, which only orders rows that are equal in the result, and YEAR_MONTH, which follows from the year and the month.
Fix: Both are left out of the shuffle and the sort, unless the path is asked for; YEAR_MONTH is derived again afterwards.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2454 -> 2492 s, shuffle 3.95 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 7.04 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 1208 -> 1208 MB; at 6 GB of input CPU 12848 -> 12999 s, shuffle 23.81 -> 23.14 GB, spill 12.74 -> 6.25 GB, read 41.95 -> 41.95 GB, longest task 60 -> 54 s, peak JVM execution memory of a task 1242 -> 1007 MB; with hot keys, at 1 GB of input CPU 2423 -> 2468 s, shuffle 3.95 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 7.04 GB, longest task 43 -> 39 s, peak JVM execution memory of a task 1208 -> 1208 MB.

@@ -29,7 +29,9 @@ from portolan.schema import (
     RECORD_COLUMNS,
 )
 from portolan.sources.catalog import current_file_catalog, monthly_files
-from portolan.sources.freight_lines import CONFORMED_FREIGHT_ROWS_SQL, bind_lines, conform_bound, conformed_freight_rows, file_layouts
+from portolan.sources.freight_lines import (
+    CONFORMED_FREIGHT_ROWS_SQL, bind_lines, conform_bound, conformed_freight_rows, file_layouts, year_month,
+)
 from portolan.sources.tables import data_files, fresh_dir, read_periods, read_source, store, write_periods
 from portolan.sources.withdrawals import counted_files
 
@@ -44,14 +46,14 @@ def canonical_schema() -> StructType:
     return StructType(fields)
 
 
-def record_order() -> tuple[list, dict]:
-    """The numbering order, every record column ascending with NULLs first, then the path; and the keys it names.
+def record_order(then: tuple[str, ...] = ()) -> tuple[list, dict]:
+    """The numbering order, every record column ascending with NULLs first, ``then`` further ones; and the keys it names.
 
     ``YEAR_MONTH`` is left out: rows that agree in year and month agree in it.
     Neighbouring text columns are compared as one key.
     """
     order, keys = [], {}
-    columns = [c for c in [*RECORD_COLUMNS, "path"] if c != "YEAR_MONTH"]
+    columns = [c for c in [*RECORD_COLUMNS, *then] if c != "YEAR_MONTH"]
     for text, group in groupby(columns, lambda c: c == "path" or isinstance(RAW_SCHEMA[c].dataType, StringType)):
         names = list(group)
         if text and len(names) > 1:
@@ -79,14 +81,18 @@ def key_rows(conformed: DataFrame, max_batches: int | None = SPAN_MONTHS,
     the default span); ``None`` when no bound is known. ``keep`` columns come
     along at the end, and ``ties`` order rows that agree in all canonical columns and the path.
     ``sizes`` has the number of rows (``count``) of each file period with rows, if known; else they are counted first.
+
+    A task sorts a whole month, so rows take along only what it needs: ``YEAR_MONTH`` is derived again afterwards,
+    and without ``keep`` and ``ties`` the path would only order rows that are equal in the result.
     """
-    order, keys = record_order()
-    numbered = number_batches(conformed, BATCH_COLUMNS, order + [F.col(c).asc() for c in ties], name="_number",
+    order, keys = record_order(then=("path",) if keep or ties else ())
+    rows = conformed.drop("YEAR_MONTH") if keep or ties else conformed.drop("YEAR_MONTH", "path")
+    numbered = number_batches(rows, BATCH_COLUMNS, order + [F.col(c).asc() for c in ties], name="_number",
                               most=ROWS_PER_FILE, partitions=partitions, max_batches=max_batches, sort_keys=keys, sizes=sizes)
     return numbered.select(
         *BATCH_COLUMNS,
         row_key(F.col("_number"), F.col("MONTH"), F.col("YEAR")).alias("INDEX"),
-        *RECORD_COLUMNS, *keep,
+        *[year_month(F.col("YEAR"), F.col("MONTH")).alias(c) if c == "YEAR_MONTH" else F.col(c) for c in RECORD_COLUMNS], *keep,
     )
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from compare import spark_rows
-from fixtures import landed_and_lines
+from fixtures import FILES, landed_and_lines, ts
 from portolan.plans import enrich, reports
-from portolan.plans.consolidate import consolidate
+from portolan.plans.consolidate import consolidate, key_rows
 from portolan.sources.code_sheets import load_code_sheets
+from portolan.sources.freight_lines import conformed_freight_rows
 from portolan.sources.tables import read_source, store
 
 
@@ -70,3 +72,15 @@ def test_months_are_sorted_before_labels_are_added(spark, sf001, tmp_path):
     assert plan.index("Sort [file_year") > plan.rindex("BroadcastHashJoin")  # what runs first stands last
     assert spark_rows(decoded) == spark_rows(enrich.enrich_with_batches(facts, lookups, by_month=False))
     assert enrich.enrich_with_batches(facts.limit(0), lookups).count() == 0
+
+
+def test_numbering_sorts_no_columns_that_it_can_do_without(spark):
+    again = {path.replace("dot1", "dot3"): [(g + 1000, at, lines) for g, at, lines in versions]
+             for path, versions in FILES.items() if "dot1" in path}
+    odd = {"raw/csv/2020/dot2_0620.csv": [(2000, ts(2020, 8, 9), ["MONTH,YEAR,VALUE", "", ",2020,1", "6,,1", "6,2020,"])]}
+    rows = conformed_freight_rows(*landed_and_lines(spark, FILES | again | odd))  # with equal rows in two files
+    keyed = key_rows(rows)
+    inputs = re.findall(r"\) Sort\s+Input \[\d+\]: \[(.*_key_MONTH.*)\]", plan_text(keyed, "formatted"))
+    assert inputs and not any("path#" in i or "YEAR_MONTH#" in i for i in inputs)
+    assert spark_rows(keyed) == spark_rows(key_rows(rows, keep=("path",)).drop("path"))
+    assert spark_rows(keyed.drop("INDEX")) == spark_rows(rows.select(keyed.drop("INDEX").columns))
