@@ -48,7 +48,8 @@ def withdraw_archives(landed_files: DataFrame, freight_lines: DataFrame, code_sh
     months = changed(published_root)
     if months:
         facts = read_periods(spark, canonical_root, canonical_schema()).filter(months_filter(months))
-        write_periods(enrich_with_batches(facts, load_code_sheets(code_sheet_lines)), published_root, periods=months)
+        lookups = store(load_code_sheets(code_sheet_lines), "code-sheets")  # seven joins read them
+        write_periods(enrich_with_batches(facts, lookups), published_root, periods=months)
     record_withdrawals(archives, published_root)
     print(f"months published again: {', '.join(f'{y}-{m:02d}' for y, m in months) or 'none'}")
     return read_periods(spark, published_root, published_schema()).select(*published_schema().names)
